@@ -39,6 +39,25 @@ SELECT fr.session_id, fr.frame, fr.frame_ts,
 FROM fr LEFT JOIN near n USING (session_id, frame) LEFT JOIN b USING (session_id, frame)
 """
 
+INTERPOLATED_IMU_SQL = f"""
+WITH {_FRAMES}, v AS {_VALID_IMU},
+a AS (SELECT fr.session_id, fr.frame, arg_max(v, (v.timestamp_ns, v.seq)) AS s
+      FROM fr JOIN v ON v.session_id = fr.session_id AND v.timestamp_ns <= fr.frame_ts GROUP BY 1, 2),
+b AS (SELECT fr.session_id, fr.frame, arg_min(v, (v.timestamp_ns, -v.seq)) AS s
+      FROM fr JOIN v ON v.session_id = fr.session_id AND v.timestamp_ns >= fr.frame_ts GROUP BY 1, 2),
+j AS (SELECT fr.*, a.s AS a, b.s AS b, (fr.frame_ts - a.s.timestamp_ns)::DOUBLE
+                                       / nullif(b.s.timestamp_ns - a.s.timestamp_ns, 0) AS f
+      FROM fr LEFT JOIN a USING (session_id, frame) LEFT JOIN b USING (session_id, frame))
+SELECT session_id, frame, frame_ts,
+       CASE WHEN a.timestamp_ns = b.timestamp_ns THEN a.accel_x ELSE a.accel_x + (b.accel_x - a.accel_x) * f END AS accel_x,
+       CASE WHEN a.timestamp_ns = b.timestamp_ns THEN a.accel_y ELSE a.accel_y + (b.accel_y - a.accel_y) * f END AS accel_y,
+       CASE WHEN a.timestamp_ns = b.timestamp_ns THEN a.accel_z ELSE a.accel_z + (b.accel_z - a.accel_z) * f END AS accel_z,
+       CASE WHEN a.timestamp_ns = b.timestamp_ns THEN a.gyro_x ELSE a.gyro_x + (b.gyro_x - a.gyro_x) * f END AS gyro_x,
+       CASE WHEN a.timestamp_ns = b.timestamp_ns THEN a.gyro_y ELSE a.gyro_y + (b.gyro_y - a.gyro_y) * f END AS gyro_y,
+       CASE WHEN a.timestamp_ns = b.timestamp_ns THEN a.gyro_z ELSE a.gyro_z + (b.gyro_z - a.gyro_z) * f END AS gyro_z
+FROM j
+"""
+
 POINT_CLOUD_STATS_SQL = f"""
 WITH p AS (SELECT *, NOT (x = 0 AND y = 0 AND z = 0) AS ret, sqrt(x * x + y * y + z * z) AS r
            FROM (SELECT DISTINCT * FROM lidar))

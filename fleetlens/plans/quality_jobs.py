@@ -21,6 +21,7 @@ WHERE timestamp_ns - prev > {max_gap}"""
 
 
 SENSOR_DROPOUTS_SQL = " UNION ALL ".join(_gaps_sql(n, diagnostics.MAX_GAP_NS[n]) for n in DROPOUT_TABLES)
+IMU_DROPOUTS_SQL = f"SELECT * EXCLUDE (stream) FROM ({_gaps_sql('imu', diagnostics.MAX_GAP_NS['imu'])})"
 
 
 def _late_sql(name: str) -> str:

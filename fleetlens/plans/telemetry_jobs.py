@@ -122,6 +122,21 @@ SELECT source_file, min(session_id) AS session_id, any_value(file_name) AS file_
 FROM m GROUP BY source_file
 """
 
+EXPORT_PERIOD_SUMMARY_SQL = """
+SELECT session_id, floor(timestamp_ns / 60000000000)::BIGINT AS period, count(DISTINCT timestamp_ns) AS rows_written,
+       min(timestamp_ns) AS first_timestamp_ns, max(timestamp_ns) AS last_timestamp_ns
+FROM fused GROUP BY 1, 2
+"""
+
+FUSED_WITH_FILE_PARTS_SQL = """
+WITH n AS (SELECT *, regexp_extract(source_file, '([^/]*)$', 1) AS file_name FROM fused),
+m AS (SELECT *, regexp_matches(file_name, '^telemetry_(\\d{8})_(\\d{6})_(\\d{4})\\.parquet$') AS ok FROM n)
+SELECT * EXCLUDE (ok),
+       CASE WHEN ok THEN try_strptime(regexp_extract(file_name, '(\\d{8}_\\d{6})', 1), '%Y%m%d_%H%M%S') END AS file_stamp,
+       CASE WHEN ok THEN regexp_extract(file_name, '_(\\d{4})\\.parquet$', 1)::INTEGER END AS file_seq
+FROM m
+"""
+
 MERGED_UPLOADS_SQL = """
 WITH n AS (SELECT *, regexp_extract(source_file, '([^/]*)$', 1) AS fname FROM fused),
 k AS (SELECT *, CASE WHEN regexp_matches(fname, '^telemetry_(\\d{8})_(\\d{6})_(\\d{4})\\.parquet$')
