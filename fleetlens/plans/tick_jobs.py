@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import attitude, ticks
+from fleetlens.operators import attitude, fusion, ingest, ticks
 from fleetlens.plans.sql_snippets import byte_at
 from fleetlens.sources.tables import read_table
 
@@ -158,3 +158,16 @@ def integrate_gyro(spark: SparkSession, data_dir: str) -> DataFrame:
 def complementary_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Onboard complementary-filter attitude for every tick of each session."""
     return attitude.complementary_filter(read_table(spark, data_dir, "imu"))
+
+
+def sensor_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All LiDAR points: Cartesian clips plus polar clips converted (valid rows only)."""
+    cartesian = read_table(spark, data_dir, "lidar").select(*ticks.LIDAR_COLUMNS)
+    polar = ingest.lidar_returns_outcomes(read_table(spark, data_dir, "lidar_returns"))
+    converted = polar.where(polar.outcome == ingest.CLEAN).select(*ticks.LIDAR_COLUMNS)
+    return cartesian.unionByName(converted)
+
+
+def fuse_sensor_clips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fused rows per tick recomputed from raw IMU, LiDAR and CAN clips."""
+    return fusion.fuse(read_table(spark, data_dir, "imu"), sensor_points(spark, data_dir), read_table(spark, data_dir, "can_frames"))
