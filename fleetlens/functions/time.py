@@ -53,3 +53,12 @@ def event_time(boot_epoch_ns: Column | str, ts: Column | str = "timestamp_ns") -
 def utc_day(micros: Column) -> Column:
     """UTC calendar date of epoch microseconds, independent of the session time zone."""
     return F.date_from_unix_date(floor_div(micros, MICROS_PER_DAY).cast("int"))
+
+
+def block_of(c: Column | str, n: int) -> Column:
+    """Scan block of an order value: ``floor(c / n)``, never null.
+
+    Being non-nullable, it adds no inferred null filter when a scan joins its
+    per-block carry back, so both sides of that join share one shuffle.
+    """
+    return F.coalesce(floor_div(c, n), F.lit(0).cast("long"))

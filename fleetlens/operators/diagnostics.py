@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.geometry import is_no_return
-from fleetlens.functions.time import floor_div, frame_of
+from fleetlens.functions.time import block_of, frame_of
 from fleetlens.operators.rows import distinct_rows
 from fleetlens.operators.scans import previous_value, running_max_before
 
@@ -22,56 +22,87 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def _tagged(tables: dict[str, DataFrame], *columns: str) -> DataFrame:
+    """The given columns of every table, stacked, with the table name as ``stream``."""
+    return _union([df.select(F.lit(name).alias("stream"), *columns) for name, df in tables.items()])
+
+
 def dropouts(df: DataFrame, max_gap_ns: int, block_ns: int = SCAN_BLOCK_NS) -> DataFrame:
     """Gaps longer than ``max_gap_ns`` between consecutive distinct timestamps per session."""
-    times = (
-        df.select("session_id", "timestamp_ns")
-        .dropDuplicates()
-        .withColumn("block", floor_div("timestamp_ns", block_ns))
-    )
-    paired = previous_value(times, ["session_id"], ["timestamp_ns"], "block", {"prev_ns": "timestamp_ns"})
+    gaps = stream_dropouts({"rows": df}, {"rows": max_gap_ns}, block_ns)
+    return gaps.drop("stream")
+
+
+def stream_dropouts(tables: dict[str, DataFrame], max_gaps: dict[str, int], block_ns: int = SCAN_BLOCK_NS) -> DataFrame:
+    """Dropouts of several streams in one pass over their stacked timestamps.
+
+    Distinct timestamps are hash-partitioned by ``(stream, session, block)``;
+    the copy removal and the ordered scan inside each block share that one
+    shuffle, and only one row per block travels to carry the last timestamp
+    across block boundaries.
+    """
+    keys = ["stream", "session_id"]
+    times = _tagged(tables, "session_id", "timestamp_ns").withColumn("block", block_of("timestamp_ns", block_ns))
+    times = distinct_rows(times, (*keys, "timestamp_ns"), cluster=(*keys, "block"))
+    paired = previous_value(times, keys, ["timestamp_ns"], "block", {"prev_ns": "timestamp_ns"})
+    limit = F.lit(None).cast("long")
+    for name in reversed(list(tables)):
+        limit = F.when(F.col("stream") == name, F.lit(max_gaps[name])).otherwise(limit)
     gap = F.col("timestamp_ns") - F.col("prev_ns")
-    return paired.where(gap > max_gap_ns).select(
-        "session_id", F.col("prev_ns").alias("gap_start_ns"), F.col("timestamp_ns").alias("gap_end_ns"), gap.alias("gap_ns")
+    return paired.where(gap > limit).select(
+        "stream", "session_id", F.col("prev_ns").alias("gap_start_ns"), F.col("timestamp_ns").alias("gap_end_ns"), gap.alias("gap_ns")
     )
 
 
 def sensor_dropouts(tables: dict[str, DataFrame], max_gaps: dict[str, int] = MAX_GAP_NS) -> DataFrame:
     """Dropouts of every stream, tagged with the stream (table) name."""
-    parts = [dropouts(df, max_gaps[name]).select(F.lit(name).alias("stream"), "*") for name, df in tables.items()]
-    return _union(parts)
+    return stream_dropouts(tables, max_gaps)
 
 
 def late_rows(df: DataFrame, block_seq: int = SCAN_BLOCK_SEQ) -> DataFrame:
     """Per session: rows, rows received after a row with a later timestamp, worst lateness."""
-    rows = distinct_rows(df.select("session_id", "seq", "timestamp_ns"), ("session_id", "seq"))
-    rows = rows.withColumn("block", floor_div("seq", block_seq))
-    scanned = running_max_before(rows, ["session_id"], ["seq"], "block", {"prev_max": "timestamp_ns"})
+    return late_row_report({"rows": df}, block_seq).drop("stream")
+
+
+def late_row_report(tables: dict[str, DataFrame], block_seq: int = SCAN_BLOCK_SEQ) -> DataFrame:
+    """Late rows per stream and session, over the stacked tables in one pass.
+
+    Rows are scanned in receive order (``seq``); a row is late when an earlier
+    received row has a later timestamp, by the greatest such difference.
+    """
+    keys = ["stream", "session_id"]
+    rows = _tagged(tables, "session_id", "seq", "timestamp_ns").withColumn("block", block_of("seq", block_seq))
+    rows = distinct_rows(rows, (*keys, "seq"), cluster=(*keys, "block"))
+    scanned = running_max_before(rows, keys, ["seq"], "block", {"prev_max": "timestamp_ns"})
     lateness = F.when(F.col("prev_max") > F.col("timestamp_ns"), F.col("prev_max") - F.col("timestamp_ns"))
-    return scanned.groupBy("session_id").agg(
+    return scanned.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(lateness).alias("late_rows"),
         F.coalesce(F.max(lateness), F.lit(0)).cast("long").alias("max_lateness_ns"),
     )
 
 
-def late_row_report(tables: dict[str, DataFrame]) -> DataFrame:
-    return _union([late_rows(df).select(F.lit(name).alias("stream"), "*") for name, df in tables.items()])
-
-
 def duplicate_rows(df: DataFrame, identity: tuple[str, ...]) -> DataFrame:
     """Per session: all rows, distinct identities and the repeats between them."""
-    per_identity = df.groupBy(*identity).agg(F.count(F.lit(1)).alias("copies"))
-    per_session = per_identity.groupBy("session_id").agg(
-        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
-    )
-    return per_session.withColumn("repeated", F.col("rows") - F.col("distinct_rows"))
+    return duplicate_row_report({"rows": df}, {"rows": identity}).drop("stream")
 
 
 def duplicate_row_report(tables: dict[str, DataFrame], identities: dict[str, tuple[str, ...]]) -> DataFrame:
-    return _union(
-        [duplicate_rows(df, identities[name]).select(F.lit(name).alias("stream"), "*") for name, df in tables.items()]
+    """Rows, distinct identities and repeats per stream and session, in one pass.
+
+    Each table's identity beyond the session (``seq``, or the tick time for
+    fused rows) is stacked as ``ident``; copies are counted per identity with a
+    map-side partial count, then summed per session.
+    """
+    parts = []
+    for name, df in tables.items():
+        rest = [c for c in identities[name] if c != "session_id"]
+        parts.append(df.select(F.lit(name).alias("stream"), "session_id", F.col(rest[0]).alias("ident")))
+    per_identity = _union(parts).groupBy("stream", "session_id", "ident").agg(F.count(F.lit(1)).alias("copies"))
+    per_session = per_identity.groupBy("stream", "session_id").agg(
+        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     )
+    return per_session.withColumn("repeated", F.col("rows") - F.col("distinct_rows"))
 
 
 def session_inventory(reports: DataFrame, sensors: dict[str, DataFrame], fused: DataFrame) -> DataFrame:
@@ -84,22 +115,17 @@ def session_inventory(reports: DataFrame, sensors: dict[str, DataFrame], fused:
         "metrics_log": "log_rows",
         "fused": "fused_rows",
     }
-    parts = []
-    for name, df in [*sensors.items(), ("fused", fused)]:
-        ident = "timestamp_ns" if name == "fused" else "seq"
-        per_row = df.groupBy("session_id", ident).agg(
-            F.min("vehicle_id").alias("vehicle_id"),
-            F.min("timestamp_ns").alias("lo"),
-            F.max("timestamp_ns").alias("hi"),
-        )
-        per_session = per_row.groupBy("session_id").agg(
-            F.min("vehicle_id").alias("vehicle_id"),
-            F.count(F.lit(1)).alias("n"),
-            F.min("lo").alias("lo"),
-            F.max("hi").alias("hi"),
-        )
-        parts.append(per_session.withColumn("stream", F.lit(name)))
-    rows = _union(parts)
+    parts = [
+        df.select(F.lit(name).alias("stream"), "session_id", "vehicle_id", F.col("seq").alias("ident"), "timestamp_ns")
+        for name, df in sensors.items()
+    ]
+    parts.append(fused.select(F.lit("fused").alias("stream"), "session_id", "vehicle_id", F.col("timestamp_ns").alias("ident"), "timestamp_ns"))
+    per_row = _union(parts).groupBy("stream", "session_id", "ident").agg(
+        F.min("vehicle_id").alias("vehicle_id"), F.min("timestamp_ns").alias("lo"), F.max("timestamp_ns").alias("hi")
+    )
+    rows = per_row.groupBy("stream", "session_id").agg(
+        F.min("vehicle_id").alias("vehicle_id"), F.count(F.lit(1)).alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi")
+    )
     per_session = rows.groupBy("session_id").agg(
         F.min("vehicle_id").alias("row_vehicle"),
         *[F.coalesce(F.sum(F.when(F.col("stream") == s, F.col("n"))), F.lit(0)).cast("long").alias(c) for s, c in count_cols.items()],

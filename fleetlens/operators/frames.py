@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.can import base_id
 from fleetlens.functions.geometry import finite, in_forward_sector, is_no_return, point_range
-from fleetlens.functions.time import FRAME_NS, floor_div, frame_of
+from fleetlens.functions.time import FRAME_NS, block_of, floor_div, frame_of
 from fleetlens.operators.rows import distinct_rows
 from fleetlens.operators.scans import fill_forward
 
@@ -83,7 +83,7 @@ def _timeline(frames: DataFrame, imu: DataFrame, block_ns: int) -> DataFrame:
         F.lit(None).cast("long").alias("frame"),
         sample.alias("sample"),
     )
-    return f.unionByName(s).withColumn("block", floor_div("t", block_ns))
+    return f.unionByName(s).withColumn("block", block_of("t", block_ns))
 
 
 def as_of_before(frames: DataFrame, imu: DataFrame, block_ns: int = SCAN_BLOCK_NS) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.geometry import SECTOR_VOLUME
 from fleetlens.functions.quaternion import GRAVITY, yaw
-from fleetlens.functions.time import TICK_NS, floor_div, tick_of
+from fleetlens.functions.time import TICK_NS, block_of, tick_of
 from fleetlens.operators.attitude import ALPHA, IMU_DT, complementary_filter
 from fleetlens.operators.obd import SIGNALS, decode_obd, tick_spine
 from fleetlens.operators.scans import fill_forward, running_sum
@@ -80,7 +80,7 @@ def fuse(
         .join(motion, keys, "left")
         .join(density, keys, "left")
         .join(held, keys, "left")
-        .withColumn("block", floor_div("tick", BLOCK_TICKS))
+        .withColumn("block", block_of("tick", BLOCK_TICKS))
     )
     filled = fill_forward(joined, ["session_id"], ["tick"], "block", {"q": "q", **{s: s for s in SIGNALS}})
     identity = F.struct(F.lit(1.0).alias("qw"), F.lit(0.0).alias("qx"), F.lit(0.0).alias("qy"), F.lit(0.0).alias("qz"))

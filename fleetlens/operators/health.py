@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.time import REPORT_NS, epoch_micros, floor_div, utc_day
+from fleetlens.functions.time import REPORT_NS, block_of, epoch_micros, floor_div, utc_day
 from fleetlens.operators.obd import tick_spine
 from fleetlens.operators.registry import with_boot_epoch
 from fleetlens.operators.rows import distinct_rows
@@ -130,7 +130,7 @@ def latency_percentiles(
     """
     values = latency_values(log)
     hist = values.groupBy("session_id", "value").agg(F.count(F.lit(1)).alias("cnt"))
-    hist = hist.withColumn("block", floor_div("value", block_ns))
+    hist = hist.withColumn("block", block_of("value", block_ns))
     cum = running_sum(hist, ["session_id"], ["value"], "block", {"upto": "cnt"})
     stats = hist.groupBy("session_id").agg(
         F.sum("cnt").alias("samples"), F.min("value").alias("min_ns"), F.max("value").alias("max_ns")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.geometry import finite
 from fleetlens.functions.quaternion import norm, normalize, yaw
-from fleetlens.functions.time import epoch_micros, event_time, floor_div, utc_day
+from fleetlens.functions.time import block_of, epoch_micros, event_time, utc_day
 from fleetlens.operators.registry import with_boot_epoch
 from fleetlens.operators.rows import distinct_rows
 from fleetlens.operators.scans import previous_value, running_sum
@@ -63,7 +63,7 @@ def dead_reckon(fused: DataFrame, dt: float = ROW_SECONDS, block_ns: int = SCAN_
     steps = rows.select(
         "session_id",
         "timestamp_ns",
-        floor_div("timestamp_ns", block_ns).alias("block"),
+        block_of("timestamp_ns", block_ns).alias("block"),
         yaw(*_q()).alias("__yaw"),
         F.col("speed_mps").cast("double").alias("__v"),
     ).select(
@@ -84,7 +84,7 @@ def acceleration_episodes(
     rows = fused_ticks(fused, "lin_accel_x", "lin_accel_y")
     h = F.hypot(F.col("lin_accel_x").cast("double"), F.col("lin_accel_y").cast("double"))
     flagged = rows.select(
-        "session_id", "timestamp_ns", floor_div("timestamp_ns", block_ns).alias("block"), h.alias("h")
+        "session_id", "timestamp_ns", block_of("timestamp_ns", block_ns).alias("block"), h.alias("h")
     ).withColumn("hot", ~F.isnan("h") & (F.col("h") > threshold))
     with_prev = previous_value(flagged, ["session_id"], ["timestamp_ns"], "block", {"prev_hot": "hot"})
     starts = with_prev.withColumn(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions import can
-from fleetlens.functions.time import floor_div, frame_of, tick_of
+from fleetlens.functions.time import block_of, frame_of, tick_of
 from fleetlens.operators.rows import distinct_rows
 from fleetlens.operators.scans import fill_forward, previous_value
 
@@ -86,7 +86,7 @@ def hold_obd_signals(signals: DataFrame, tick_ns: int = 10_000_000, block_ticks:
         *[F.max_by(F.when(F.col(s) > 0, F.col(s)), F.when(F.col(s) > 0, order)).alias(s) for s in SIGNALS]
     )
     spine = tick_spine(per_tick.groupBy("session_id").agg(F.min("tick").alias("lo"), F.max("tick").alias("hi")))
-    filled = spine.join(per_tick, ["session_id", "tick"], "left").withColumn("block", floor_div("tick", block_ticks))
+    filled = spine.join(per_tick, ["session_id", "tick"], "left").withColumn("block", block_of("tick", block_ticks))
     filled = fill_forward(filled, ["session_id"], ["tick"], "block", {s: s for s in SIGNALS})
     return filled.select("session_id", "tick", *[F.coalesce(F.col(s), F.lit(0.0)).alias(s) for s in SIGNALS])
 
@@ -140,7 +140,7 @@ def signal_staleness(signals: DataFrame, block_ns: int = 60_000_000_000) -> Data
         valued.where("valid")
         .select("session_id", "pid", "timestamp_ns")
         .dropDuplicates()
-        .withColumn("block", floor_div("timestamp_ns", block_ns))
+        .withColumn("block", block_of("timestamp_ns", block_ns))
     )
     times = previous_value(times, ["session_id", "pid"], ["timestamp_ns"], "block", {"prev_ns": "timestamp_ns"})
     gaps = times.groupBy("session_id", "pid").agg(F.max(F.col("timestamp_ns") - F.col("prev_ns")).alias("longest_gap_ns"))
