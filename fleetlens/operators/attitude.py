@@ -57,7 +57,8 @@ def _tick_rotation(dt: float) -> F.Column:
 
 def tick_inputs(imu: DataFrame, dt: float = IMU_DT, tick_ns: int = TICK_NS) -> DataFrame:
     """One row per session and tick with samples: the tick's gyro rotation
-    (``dw..dz``, ``used`` = samples with finite gyro) and the tilt target."""
+    (``dw..dz``, ``used`` = samples with finite gyro), the tilt target, and the
+    sample count ``n`` with the mean rotation rate and seeded mean acceleration."""
     samples = ticked_distinct(imu, ["session_id", "seq", "timestamp_ns", *ACCEL, *GYRO], tick_ns).withColumn(
         "__gyro_ok", finite("gyro_x") & finite("gyro_y") & finite("gyro_z")
     )
@@ -67,23 +68,34 @@ def tick_inputs(imu: DataFrame, dt: float = IMU_DT, tick_ns: int = TICK_NS) -> D
         F.avg(F.col("accel_x").cast("double")).alias("mx"),
         F.avg(F.col("accel_y").cast("double")).alias("my"),
         ((F.lit(GRAVITY) + F.sum(F.col("accel_z").cast("double"))) / F.count(F.lit(1))).alias("mz"),
+        *[F.avg(F.col(f"gyro_{a}").cast("double")).alias(f"omega_{a}") for a in "xyz"],
         _tick_rotation(dt).alias("d"),
     )
     angles = per_tick.select(
-        "session_id", "tick", "used", "d", *[v.alias(k) for k, v in tilt(F.col("mx"), F.col("my"), F.col("mz")).items()]
+        "*", *[v.alias(k) for k, v in tilt(F.col("mx"), F.col("my"), F.col("mz")).items()]
     )
     return angles.select(
         "session_id",
         "tick",
+        "n",
         "used",
         F.col("d.w").alias("dw"),
         F.col("d.x").alias("dx"),
         F.col("d.y").alias("dy"),
         F.col("d.z").alias("dz"),
         *[v.alias(k) for k, v in tilt_target(F.col("pitch"), F.col("roll")).items()],
+        "omega_x",
+        "omega_y",
+        "omega_z",
+        "mx",
+        "my",
+        "mz",
     )
 
 
+SCAN_COLUMNS = ("session_id", "tick", "used", "dw", "dx", "dy", "dz", "tw", "tx", "ty", "tz")
+
+
 def _normalized(w: float, x: float, y: float, z: float) -> tuple[float, float, float, float]:
     n = math.sqrt(w * w + x * x + y * y + z * z)
     if n < DEGENERATE_NORM:
@@ -160,10 +172,15 @@ def _scan_sessions(inputs: DataFrame, alpha: float, fill_gaps: bool) -> DataFram
     # Hash by session and sort by tick once: the grouped scan needs exactly this
     # clustering and ordering, so no further shuffle or sort is planned, and each
     # session's rows reach Python in tick order.
-    ordered = inputs.repartition("session_id").sortWithinPartitions("session_id", "tick")
+    ordered = inputs.select(*SCAN_COLUMNS).repartition("session_id").sortWithinPartitions("session_id", "tick")
     return ordered.groupBy("session_id").applyInPandas(attitude_scan(alpha, fill_gaps), ATTITUDE_SCHEMA)
 
 
+def attitude_from_ticks(inputs: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """Complementary-filter attitude for every tick, from ``tick_inputs`` rows."""
+    return _scan_sessions(inputs, alpha, fill_gaps=True)
+
+
 def integrate_gyro(imu: DataFrame, dt: float = IMU_DT, tick_ns: int = TICK_NS) -> DataFrame:
     """Attitude from gyro integration alone, at the end of each tick with used samples."""
     inputs = tick_inputs(imu, dt, tick_ns).where(F.col("used") > 0)

@@ -171,21 +171,26 @@ def lidar_ring_health(lidar: DataFrame, frame_ns: int = 100_000_000) -> DataFram
     )
 
 
+# Upload file names: telemetry_YYYYMMDD_HHMMSS_NNNN.parquet (unit local time).
+FILE_NAME_PATTERN = r"^telemetry_[0-9]{8}_[0-9]{6}_[0-9]{4}[.]parquet$"
+
+
 def file_name_parts(source_file: str = "source_file") -> dict[str, F.Column]:
     """``file_name`` after the last '/', and the stamp and sequence it encodes.
 
-    Names look like ``telemetry_YYYYMMDD_HHMMSS_NNNN.parquet``; the stamp is the
-    unit's local time with no zone.  Other names give nulls.
+    The stamp is the unit's local time with no zone.  Names of another form
+    give nulls.  A matching name has a fixed layout, so the fields are cut out
+    by position after one pattern test.
     """
-    name = F.regexp_extract(F.col(source_file), r"([^/]*)$", 1)
-    pattern = r"^telemetry_(\d{8})_(\d{6})_(\d{4})\.parquet$"
-    matches = name.rlike(pattern)
-    stamp_text = F.concat(F.regexp_extract(name, pattern, 1), F.regexp_extract(name, pattern, 2))
+    name = F.substring_index(F.col(source_file), "/", -1)
+    matches = name.rlike(FILE_NAME_PATTERN)
+    stamp_text = F.concat(F.substring(name, 11, 8), F.substring(name, 20, 6))
     stamp = F.try_to_timestamp(stamp_text, F.lit("yyyyMMddHHmmss")).cast("timestamp_ntz")
     return {
         "file_name": name,
         "file_stamp": F.when(matches, stamp),
-        "file_seq": F.when(matches, F.regexp_extract(name, pattern, 3).cast("int")),
+        "file_seq": F.when(matches, F.substring(name, 27, 4).cast("int")),
+        "stamp_text": F.when(matches, stamp_text),
     }
 
 

@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.geometry import SECTOR_VOLUME
+from fleetlens.functions.geometry import SECTOR_VOLUME, in_forward_sector
 from fleetlens.functions.quaternion import GRAVITY, yaw
 from fleetlens.functions.time import TICK_NS, block_of, tick_of
-from fleetlens.operators.attitude import ALPHA, IMU_DT, complementary_filter
+from fleetlens.operators.attitude import ALPHA, IMU_DT, attitude_from_ticks, tick_inputs
 from fleetlens.operators.obd import SIGNALS, decode_obd, tick_spine
 from fleetlens.operators.scans import fill_forward, running_sum
-from fleetlens.operators.ticks import MAX_POINTS_PER_TICK, imu_tick_sums, lidar_forward_density, stream_tick_counts
+from fleetlens.operators.ticks import MAX_POINTS_PER_TICK, ranked_points
 
 FUSED_TYPES = {
     "qw": "float", "qx": "float", "qy": "float", "qz": "float",
@@ -49,30 +49,39 @@ def fuse(
     along this tick's heading for a fixed ``tick_ns``.
     """
     dt = tick_ns / 1e9
-    counts = stream_tick_counts(imu, points, frames, tick_ns)
-    bounds = counts.groupBy("session_id").agg(F.min("tick").alias("lo"), F.max("tick").alias("hi"))
-    spine = tick_spine(bounds)
-
-    attitude = complementary_filter(imu, alpha, imu_dt, tick_ns).select(
-        "session_id", "tick", F.struct("qw", "qx", "qy", "qz").alias("q")
-    )
-    sums = imu_tick_sums(imu, tick_ns)
-    motion = sums.select(
-        "session_id",
-        "tick",
-        *[(F.col(f"sum_gyro_{a}") / F.col("n")).alias(f"omega_{a}") for a in "xyz"],
-        (F.col("sum_accel_x") / F.col("n")).alias("lin_accel_x"),
-        (F.col("sum_accel_y") / F.col("n")).alias("lin_accel_y"),
-        ((F.lit(GRAVITY) + F.col("sum_accel_z")) / F.col("n") - GRAVITY).alias("lin_accel_z"),
-    )
-    density = lidar_forward_density(points, max_points, volume, tick_ns).select(
-        "session_id", "tick", F.col("density").alias("lidar_density_fwd")
+    # Each stream is reduced to ticks once; counts, attitude, motion, density
+    # and signals all come from these three per-tick tables.
+    imu_ticks = tick_inputs(imu, imu_dt, tick_ns)
+    ranked = ranked_points(points, tick_ns)
+    point_ticks = ranked.groupBy("session_id", "tick").agg(
+        F.count(F.lit(1)).alias("points"),
+        F.count_if((F.col("rank") <= max_points) & in_forward_sector()).alias("forward"),
     )
     signals = decode_obd(frames).withColumn("tick", tick_of("timestamp_ns", tick_ns))
     order = F.struct("timestamp_ns", "seq")
     held = signals.groupBy("session_id", "tick").agg(
         *[F.max_by(F.when(F.col(s) > 0, F.col(s)), F.when(F.col(s) > 0, order)).alias(s) for s in SIGNALS]
     )
+    ticked = (
+        imu_ticks.select("session_id", "tick")
+        .unionByName(point_ticks.select("session_id", "tick"))
+        .unionByName(held.select("session_id", "tick"))
+    )
+    bounds = ticked.groupBy("session_id").agg(F.min("tick").alias("lo"), F.max("tick").alias("hi"))
+    spine = tick_spine(bounds)
+
+    attitude = attitude_from_ticks(imu_ticks, alpha).select("session_id", "tick", F.struct("qw", "qx", "qy", "qz").alias("q"))
+    motion = imu_ticks.select(
+        "session_id",
+        "tick",
+        "omega_x",
+        "omega_y",
+        "omega_z",
+        F.col("mx").alias("lin_accel_x"),
+        F.col("my").alias("lin_accel_y"),
+        (F.col("mz") - GRAVITY).alias("lin_accel_z"),
+    )
+    density = point_ticks.select("session_id", "tick", (F.col("forward") / F.lit(volume)).alias("lidar_density_fwd"))
 
     keys = ["session_id", "tick"]
     joined = (

@@ -24,7 +24,7 @@ def read_fused_telemetry(spark: SparkSession, path: str) -> DataFrame:
 
 def with_file_parts(fused: DataFrame) -> DataFrame:
     parts = file_name_parts()
-    return fused.select("*", *[c.alias(n) for n, c in parts.items()])
+    return fused.select("*", *[parts[n].alias(n) for n in ("file_name", "file_stamp", "file_seq")])
 
 
 def write_telemetry(
@@ -62,9 +62,10 @@ def period_summary(written: DataFrame) -> DataFrame:
 
 def upload_rank() -> F.Column:
     """Order of precedence between copies of a row: file stamp, then file
-    sequence, then the full path; greatest wins, names that do not parse lose."""
+    sequence, then the full path; greatest wins, names that do not parse lose.
+    The stamp compares as its ``YYYYMMDDHHMMSS`` text, which orders as the time."""
     parts = file_name_parts()
-    return F.struct(parts["file_stamp"].alias("stamp"), parts["file_seq"].alias("seq"), F.col("source_file"))
+    return F.struct(parts["stamp_text"].alias("stamp"), parts["file_seq"].alias("seq"), F.col("source_file"))
 
 
 def merge_uploads(existing: DataFrame | None, uploads: DataFrame) -> DataFrame:
