@@ -32,19 +32,20 @@ def yaw(w: Column, x: Column, y: Column, z: Column) -> Column:
     return F.atan2(F.lit(2.0) * (w * z + x * y), F.lit(1.0) - F.lit(2.0) * (y * y + z * z))
 
 
-def tilt(mx: Column, my: Column, mz: Column) -> dict[str, Column]:
+def tilt(mx: Column, my: Column, mz: Column, exact_roll: bool = False) -> dict[str, Column]:
     """Pitch and roll from a mean acceleration, as the onboard filter derives them.
 
-    Defined only when the vector's norm is finite and above 0.5.  Roll uses
-    ``sqrt(1 - ax^2)`` rather than ``az``: it ignores the sign of the vertical
-    axis and saturates at 45 degrees for a sideways vector.
+    Defined only when the vector's norm is finite and above 0.5.  Onboard, roll
+    uses ``sqrt(1 - ax^2)`` rather than ``az``: it ignores the sign of the
+    vertical axis and saturates at 45 degrees for a sideways vector;
+    ``exact_roll=True`` uses ``atan2(ay, az)`` instead.
     """
     n = F.sqrt(mx * mx + my * my + mz * mz)
     defined = (~F.isnan(n)) & (n != F.lit(math.inf)) & (n > 0.5)
     ax = F.least(F.greatest(mx / n, F.lit(-1.0)), F.lit(1.0))
     ay = my / n
     pitch = F.asin(-ax)
-    roll = F.atan2(ay, F.sqrt(F.lit(1.0) - ax * ax))
+    roll = F.atan2(ay, mz / n) if exact_roll else F.atan2(ay, F.sqrt(F.lit(1.0) - ax * ax))
     return {
         "pitch": F.when(defined, pitch),
         "roll": F.when(defined, roll),

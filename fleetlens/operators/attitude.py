@@ -55,7 +55,13 @@ def _tick_rotation(dt: float) -> F.Column:
     )
 
 
-def tick_inputs(imu: DataFrame, dt: float = IMU_DT, tick_ns: int = TICK_NS) -> DataFrame:
+def tick_inputs(
+    imu: DataFrame,
+    dt: float = IMU_DT,
+    tick_ns: int = TICK_NS,
+    seed_gravity: bool = True,
+    exact_roll: bool = False,
+) -> DataFrame:
     """One row per session and tick with samples: the tick's gyro rotation
     (``dw..dz``, ``used`` = samples with finite gyro), the tilt target, and the
     sample count ``n`` with the mean rotation rate and seeded mean acceleration."""
@@ -67,12 +73,14 @@ def tick_inputs(imu: DataFrame, dt: float = IMU_DT, tick_ns: int = TICK_NS) -> D
         F.count_if("__gyro_ok").alias("used"),
         F.avg(F.col("accel_x").cast("double")).alias("mx"),
         F.avg(F.col("accel_y").cast("double")).alias("my"),
-        ((F.lit(GRAVITY) + F.sum(F.col("accel_z").cast("double"))) / F.count(F.lit(1))).alias("mz"),
+        ((F.lit(GRAVITY if seed_gravity else 0.0) + F.sum(F.col("accel_z").cast("double"))) / F.count(F.lit(1))).alias(
+            "mz"
+        ),
         *[F.avg(F.col(f"gyro_{a}").cast("double")).alias(f"omega_{a}") for a in "xyz"],
         _tick_rotation(dt).alias("d"),
     )
     angles = per_tick.select(
-        "*", *[v.alias(k) for k, v in tilt(F.col("mx"), F.col("my"), F.col("mz")).items()]
+        "*", *[v.alias(k) for k, v in tilt(F.col("mx"), F.col("my"), F.col("mz"), exact_roll).items()]
     )
     return angles.select(
         "session_id",
@@ -103,11 +111,13 @@ def _normalized(w: float, x: float, y: float, z: float) -> tuple[float, float, f
     return w / n, x / n, y / n, z / n
 
 
-def attitude_scan(alpha: float, fill_gaps: bool):
+def attitude_scan(alpha: float, fill_gaps: bool, preserve_yaw: bool = False):
     """Grouped-map function stepping one session's ticks in order.
 
     ``alpha`` < 1 blends toward the tilt target after each tick's rotation;
     ``fill_gaps`` also emits the ticks without samples, which keep the attitude.
+    Onboard, the target has zero yaw, so heading decays toward zero;
+    ``preserve_yaw`` turns the target to the current heading first.
     """
 
     def scan(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -136,11 +146,16 @@ def attitude_scan(alpha: float, fill_gaps: bool):
                         aw * bz + ax * by - ay * bx + az * bw,
                     )
                 if beta > 0.0 and not math.isnan(t[i, 0]):
+                    tw, tx, ty, tz = t[i]
+                    if preserve_yaw:
+                        half = 0.5 * math.atan2(2 * (q[0] * q[3] + q[1] * q[2]), 1 - 2 * (q[2] * q[2] + q[3] * q[3]))
+                        c, s = math.cos(half), math.sin(half)
+                        tw, tx, ty, tz = c * tw - s * tz, c * tx - s * ty, c * ty + s * tx, c * tz + s * tw
                     q = _normalized(
-                        alpha * q[0] + beta * t[i, 0],
-                        alpha * q[1] + beta * t[i, 1],
-                        alpha * q[2] + beta * t[i, 2],
-                        alpha * q[3] + beta * t[i, 3],
+                        alpha * q[0] + beta * tw,
+                        alpha * q[1] + beta * tx,
+                        alpha * q[2] + beta * ty,
+                        alpha * q[3] + beta * tz,
                     )
                 states[i] = q
             if fill_gaps:
@@ -168,17 +183,17 @@ def attitude_scan(alpha: float, fill_gaps: bool):
     return scan
 
 
-def _scan_sessions(inputs: DataFrame, alpha: float, fill_gaps: bool) -> DataFrame:
+def _scan_sessions(inputs: DataFrame, alpha: float, fill_gaps: bool, preserve_yaw: bool = False) -> DataFrame:
     # Hash by session and sort by tick once: the grouped scan needs exactly this
     # clustering and ordering, so no further shuffle or sort is planned, and each
     # session's rows reach Python in tick order.
     ordered = inputs.select(*SCAN_COLUMNS).repartition("session_id").sortWithinPartitions("session_id", "tick")
-    return ordered.groupBy("session_id").applyInPandas(attitude_scan(alpha, fill_gaps), ATTITUDE_SCHEMA)
+    return ordered.groupBy("session_id").applyInPandas(attitude_scan(alpha, fill_gaps, preserve_yaw), ATTITUDE_SCHEMA)
 
 
-def attitude_from_ticks(inputs: DataFrame, alpha: float = ALPHA) -> DataFrame:
+def attitude_from_ticks(inputs: DataFrame, alpha: float = ALPHA, preserve_yaw: bool = False) -> DataFrame:
     """Complementary-filter attitude for every tick, from ``tick_inputs`` rows."""
-    return _scan_sessions(inputs, alpha, fill_gaps=True)
+    return _scan_sessions(inputs, alpha, fill_gaps=True, preserve_yaw=preserve_yaw)
 
 
 def integrate_gyro(imu: DataFrame, dt: float = IMU_DT, tick_ns: int = TICK_NS) -> DataFrame:
@@ -188,12 +203,20 @@ def integrate_gyro(imu: DataFrame, dt: float = IMU_DT, tick_ns: int = TICK_NS) -
 
 
 def complementary_filter(
-    imu: DataFrame, alpha: float = ALPHA, dt: float = IMU_DT, tick_ns: int = TICK_NS
+    imu: DataFrame,
+    alpha: float = ALPHA,
+    dt: float = IMU_DT,
+    tick_ns: int = TICK_NS,
+    preserve_yaw: bool = False,
+    exact_roll: bool = False,
+    seed_gravity: bool = True,
 ) -> DataFrame:
     """Onboard attitude per tick, every tick from the session's first to last IMU tick.
 
     As onboard, the tilt target has zero yaw and all four components are
     blended without a sign check, so heading decays toward zero by ``1 - alpha``
-    per tick.
+    per tick.  ``preserve_yaw``, ``exact_roll`` and ``seed_gravity=False`` give
+    the corrected filter for real trajectories.
     """
-    return _scan_sessions(tick_inputs(imu, dt, tick_ns), alpha, fill_gaps=True)
+    inputs = tick_inputs(imu, dt, tick_ns, seed_gravity, exact_roll)
+    return _scan_sessions(inputs, alpha, fill_gaps=True, preserve_yaw=preserve_yaw)

@@ -55,12 +55,17 @@ def filter_can_ids(frames: DataFrame, ids: Iterable[int]) -> DataFrame:
     return distinct_rows(kept, ("session_id", "seq"))
 
 
-def decode_obd(frames: DataFrame, distinct: bool = True) -> DataFrame:
+def decode_obd(frames: DataFrame, distinct: bool = True, strict: bool = False) -> DataFrame:
     """One signal row per accepted response: speed, rpm or throttle, the others 0.
 
-    Payloads shorter than the fields read as zero-padded, as onboard.
+    Onboard, ``dlc >= 3`` admits payloads shorter than the value bytes, which
+    then read as zero; ``strict=True`` drops frames whose ``dlc`` or stored
+    payload does not reach the last byte the PID needs.
     """
     fields = can.obd_fields(frames).where(can.is_decodable())
+    if strict:
+        needed = F.when(F.col("pid") == can.PID_RPM, F.lit(5)).otherwise(F.lit(4))
+        fields = fields.where((F.col("dlc") >= needed) & (F.length("data") >= needed))
     decoded = fields.select(
         "session_id",
         "vehicle_id",
@@ -74,16 +79,25 @@ def decode_obd(frames: DataFrame, distinct: bool = True) -> DataFrame:
     return distinct_rows(decoded, ("session_id", "seq")) if distinct else decoded
 
 
-def hold_obd_signals(signals: DataFrame, tick_ns: int = 10_000_000, block_ticks: int = 6000) -> DataFrame:
+def hold_obd_signals(
+    signals: DataFrame, tick_ns: int = 10_000_000, block_ticks: int = 6000, zero_is_missing: bool = True
+) -> DataFrame:
     """Per session and tick, each signal's last value above zero so far (0 before any).
 
     Zero counts as missing, as onboard: a stopped vehicle keeps its last speed.
-    Ticks run from the session's first to its last accepted frame, gaps included.
+    With ``zero_is_missing=False`` each signal holds the last value decoded for
+    its own PID, zero included.  Ticks run from the session's first to its last
+    accepted frame, gaps included.
     """
     ticked = signals.withColumn("tick", tick_of("timestamp_ns", tick_ns))
     order = F.struct("timestamp_ns", "seq")
+    own_pid = {"speed_mps": can.PID_SPEED, "rpm": can.PID_RPM, "throttle_pct": can.PID_THROTTLE}
+
+    def valid(s: str):
+        return (F.col(s) > 0) if zero_is_missing else (F.col("pid") == own_pid[s])
+
     per_tick = ticked.groupBy("session_id", "tick").agg(
-        *[F.max_by(F.when(F.col(s) > 0, F.col(s)), F.when(F.col(s) > 0, order)).alias(s) for s in SIGNALS]
+        *[F.max_by(F.when(valid(s), F.col(s)), F.when(valid(s), order)).alias(s) for s in SIGNALS]
     )
     spine = tick_spine(per_tick.groupBy("session_id").agg(F.min("tick").alias("lo"), F.max("tick").alias("hi")))
     filled = spine.join(per_tick, ["session_id", "tick"], "left").withColumn("block", block_of("tick", block_ticks))

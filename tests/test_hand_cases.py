@@ -193,3 +193,30 @@ def test_row_groups_of_a_thousand(spark, tmp_path):
     meta = pq.ParquetFile(files[0]).metadata
     assert [meta.row_group(i).num_rows for i in range(meta.num_row_groups)] == [1000, 1000, 1000, 500]
     assert meta.row_group(0).column(0).compression == "SNAPPY"
+
+
+def test_named_corrections(spark):
+    df = spark.createDataFrame([(0.0, G, 0.0), (0.0, 0.0, -G)], "ax double, ay double, az double")
+    exact = tilt(F.col("ax"), F.col("ay"), F.col("az"), exact_roll=True)
+    rows = df.select(exact["roll"].alias("r")).collect()
+    assert rows[0].r == pytest.approx(math.pi / 2) and rows[1].r == pytest.approx(math.pi)
+
+    signals = spark.createDataFrame(
+        [(1, 1, 1, 1 * MS, 13, 20.0, 0.0, 0.0), (1, 1, 2, 2 * MS, 13, 0.0, 0.0, 0.0), (1, 1, 3, 3 * MS, 13, 10.0, 0.0, 0.0),
+         (1, 1, 4, 0, 12, 0.0, 0.0, 0.0)],
+        "session_id long, vehicle_id long, seq long, timestamp_ns long, pid int, speed_mps double, rpm double, throttle_pct double",
+    )
+    held = [r.speed_mps for r in obd.hold_obd_signals(signals, zero_is_missing=False).orderBy("tick").collect()]
+    assert held == [0.0, 20.0, 0.0, 10.0]
+
+    frames = table(spark, "can_frames", [frame(1, 0x7E8, [0x03, 0x41, 0x0C, 0x1A], dlc=4), frame(2, 0x7E8, [0x03, 0x41, 0x0D, 0x48])])
+    assert sorted(r.seq for r in obd.decode_obd(frames).collect()) == [1, 2]
+    assert [r.seq for r in obd.decode_obd(frames, strict=True).collect()] == [2]
+
+
+def test_preserved_yaw_follows_the_turn(spark):
+    rate = math.radians(5.0)
+    imu = table(spark, "imu", [{"seq": i, "timestamp_ns": i * 1_000_000, "gyro_z": rate} for i in range(2000)])
+    q = attitude.complementary_filter(imu, preserve_yaw=True).orderBy(F.col("tick").desc()).first()
+    yaw = math.degrees(math.atan2(2 * (q.qw * q.qz + q.qx * q.qy), 1 - 2 * (q.qy ** 2 + q.qz ** 2)))
+    assert yaw == pytest.approx(10.0, abs=0.05)
