@@ -18,7 +18,8 @@ from fleetlens.functions.time import TICK_NS, block_of, tick_of
 from fleetlens.operators.attitude import ALPHA, IMU_DT, attitude_from_ticks, tick_inputs
 from fleetlens.operators.obd import SIGNALS, decode_obd, tick_spine
 from fleetlens.operators.scans import fill_forward, running_sum
-from fleetlens.operators.ticks import MAX_POINTS_PER_TICK, ranked_points
+from fleetlens.operators.ingest import CLEAN, lidar_returns_outcomes
+from fleetlens.operators.ticks import LIDAR_COLUMNS, MAX_POINTS_PER_TICK, ranked_points
 
 FUSED_TYPES = {
     "qw": "float", "qx": "float", "qy": "float", "qz": "float",
@@ -135,6 +136,13 @@ def fuse(
     return out.select("session_id", "vehicle_id", "timestamp_ns", *[F.col(c).cast(t).alias(c) for c, t in FUSED_TYPES.items()])
 
 
+def sensor_points(lidar: DataFrame, returns: DataFrame) -> DataFrame:
+    """All LiDAR points: Cartesian clips plus valid polar returns converted."""
+    polar = lidar_returns_outcomes(returns)
+    converted = polar.where(F.col("outcome") == CLEAN).select(*LIDAR_COLUMNS)
+    return lidar.select(*LIDAR_COLUMNS).unionByName(converted)
+
+
 def _session_vehicles(*tables: DataFrame) -> DataFrame:
     parts = [t.select("session_id", "vehicle_id") for t in tables]
     union = parts[0]

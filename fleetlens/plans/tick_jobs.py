@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import attitude, fusion, ingest, ticks
+from fleetlens.operators import attitude, fusion, ticks
 from fleetlens.plans.sql_snippets import byte_at
 from fleetlens.sources.tables import read_table
 
@@ -162,10 +162,7 @@ def complementary_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """All LiDAR points: Cartesian clips plus polar clips converted (valid rows only)."""
-    cartesian = read_table(spark, data_dir, "lidar").select(*ticks.LIDAR_COLUMNS)
-    polar = ingest.lidar_returns_outcomes(read_table(spark, data_dir, "lidar_returns"))
-    converted = polar.where(polar.outcome == ingest.CLEAN).select(*ticks.LIDAR_COLUMNS)
-    return cartesian.unionByName(converted)
+    return fusion.sensor_points(read_table(spark, data_dir, "lidar"), read_table(spark, data_dir, "lidar_returns"))
 
 
 def fuse_sensor_clips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,14 +27,14 @@ def read_table_stream(
     name: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Streaming scan of one table: new Parquet files named ``<name>*.parquet``
-    in ``data_dir`` (or under ``data_dir/<name>.parquet/``) become micro-batches."""
+    """Streaming scan of one table: Parquet files in ``data_dir`` named
+    ``<name>.parquet`` or ``<name>_<digits>...parquet`` become micro-batches as
+    they arrive (so ``lidar_000.parquet`` belongs to ``lidar`` and not to
+    ``lidar_returns``)."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").option("recursiveFileLookup", "true").parquet(
-        data_dir
-    )
+    return reader.option("pathGlobFilter", f"{name}{{,_[0-9]*}}.parquet").parquet(data_dir)
 
 
 def read_sensor_log(spark: SparkSession, path: str, kind: str, streaming: bool = False) -> DataFrame:

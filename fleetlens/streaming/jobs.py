@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.time import PERIOD_NS, event_time, floor_div
-from fleetlens.operators import diagnostics, health, ingest, motion, obd
+from fleetlens.operators import diagnostics, fusion, health, ingest, motion, obd
 from fleetlens.operators.registry import boot_epochs
 from fleetlens.operators.rows import with_reject_reason
 from fleetlens.session import new_run_dir
 from fleetlens.sources import telemetry_files as files
-from fleetlens.sources.schemas import FUSED, IMU, METRICS_LOG
+from fleetlens.sources.schemas import CAN_FRAMES, FUSED, IMU, LIDAR, LIDAR_RETURNS, METRICS_LOG
 from fleetlens.sources.tables import read_table, read_table_stream
 
 DECODED_SCHEMA = (
@@ -252,3 +252,29 @@ def stream_sudden_acceleration(
         watermark,
     )
     return motion.acceleration_episodes(spark.read.schema(FUSED).parquet(data))
+
+
+def stream_fuse_sensor_clips(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    watermark: str | None = None,
+) -> DataFrame:
+    """Fused rows per tick over continuously ingested IMU, LiDAR and CAN clips.
+
+    One streaming job per sensor table keeps its deduplicated rows current;
+    the fusion, whose attitude and held signals depend on every earlier tick of
+    the session, is then computed over those tables, so a late row lands in
+    its own tick exactly as in batch.
+    """
+    base = out_dir or new_run_dir(spark, "stream_fuse_sensor_clips")
+    tables = {}
+    for name, schema in (("imu", IMU), ("lidar", LIDAR), ("lidar_returns", LIDAR_RETURNS), ("can_frames", CAN_FRAMES)):
+        path = _ingest_distinct(
+            spark, data_dir, name, ["session_id", "seq"], "stream_fuse_sensor_clips", f"{base}/{name}",
+            max_files_per_trigger, watermark,
+        )
+        tables[name] = spark.read.schema(schema).parquet(path)
+    points = fusion.sensor_points(tables["lidar"], tables["lidar_returns"])
+    return fusion.fuse(tables["imu"], points, tables["can_frames"])

@@ -5,11 +5,13 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from fleetlens.operators.fusion import fuse, sensor_points
 from fleetlens.plans import health_jobs, ingest_jobs, obd_jobs, quality_jobs, telemetry_jobs
+from fleetlens.sources.tables import read_table
 from fleetlens.streaming import jobs as stream_jobs
 from tests.compare import assert_same
 
-TABLES = ("boot_sessions", "imu", "can_frames", "fused", "metrics_log")
+TABLES = ("boot_sessions", "imu", "lidar", "lidar_returns", "can_frames", "fused", "metrics_log")
 
 
 def _split_table(src_dir: str, dst_dir: str, name: str, parts: int) -> list[str]:
@@ -89,3 +91,15 @@ def test_exported_stream_files_have_small_row_groups(spark, sf001, tmp_path):
         meta = pq.ParquetFile(f).metadata
         assert all(meta.row_group(i).num_rows <= 1000 for i in range(meta.num_row_groups))
         assert "source_file" not in pq.read_schema(f).names
+
+
+def test_stream_fusion_equals_batch_after_restart(spark, sf001, tmp_path, landing):
+    land, deliver = landing
+    out = str(tmp_path / "out")
+    deliver(0)
+    stream_jobs.stream_fuse_sensor_clips(spark, land, out_dir=out, max_files_per_trigger=1)
+    deliver(1)
+    final = stream_jobs.stream_fuse_sensor_clips(spark, land, out_dir=out, max_files_per_trigger=1).toPandas()
+    t = {n: read_table(spark, sf001, n) for n in ("imu", "lidar", "lidar_returns", "can_frames")}
+    expected = fuse(t["imu"], sensor_points(t["lidar"], t["lidar_returns"]), t["can_frames"]).toPandas()
+    assert_same(final, expected)
