@@ -28,8 +28,9 @@ def normalize(w: Column, x: Column, y: Column, z: Column, n: Column) -> list[Col
 
 
 def yaw(w: Column, x: Column, y: Column, z: Column) -> Column:
-    """Heading about the vertical axis, in (-pi, pi]."""
-    return F.atan2(F.lit(2.0) * (w * z + x * y), F.lit(1.0) - F.lit(2.0) * (y * y + z * z))
+    """Heading about the vertical axis, in (-pi, pi] (a signed zero never gives -pi)."""
+    angle = F.atan2(F.lit(2.0) * (w * z + x * y), F.lit(1.0) - F.lit(2.0) * (y * y + z * z))
+    return F.when(angle == -math.pi, F.lit(math.pi)).otherwise(angle)
 
 
 def tilt(mx: Column, my: Column, mz: Column, exact_roll: bool = False) -> dict[str, Column]:

@@ -63,8 +63,7 @@ a AS (SELECT session_id, min(vehicle_id) AS row_vehicle,
              count(DISTINCT k) FILTER (WHERE t = 'can_frames') AS can_rows,
              count(DISTINCT k) FILTER (WHERE t = 'fused') AS fused_rows,
              count(DISTINCT k) FILTER (WHERE t = 'metrics_log') AS log_rows,
-             min(timestamp_ns) FILTER (WHERE t <> 'fused') AS first_ns,
-             max(timestamp_ns) FILTER (WHERE t <> 'fused') AS last_ns
+             min(timestamp_ns) AS first_ns, max(timestamp_ns) AS last_ns
       FROM s GROUP BY 1),
 r AS (SELECT session_id, arg_max(vehicle_id, reported_at) AS reg_vehicle FROM boot_sessions GROUP BY 1)
 SELECT session_id, coalesce(reg_vehicle, row_vehicle) AS vehicle_id, reg_vehicle IS NOT NULL AS registered,

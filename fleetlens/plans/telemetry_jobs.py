@@ -92,9 +92,10 @@ FROM e WHERE hot GROUP BY 1, 2
 """
 
 QUAT_YAW_SQL = f"""
-SELECT session_id, timestamp_ns, source_file,
-       atan2(2 * (qw::DOUBLE * qz + qx::DOUBLE * qy), 1 - 2 * (qy::DOUBLE * qy + qz::DOUBLE * qz)) AS yaw
-FROM {_FUSED_ROWS}
+WITH a AS (SELECT session_id, timestamp_ns, source_file,
+                  atan2(2 * (qw::DOUBLE * qz + qx::DOUBLE * qy), 1 - 2 * (qy::DOUBLE * qy + qz::DOUBLE * qz)) AS yaw
+           FROM {_FUSED_ROWS})
+SELECT session_id, timestamp_ns, source_file, CASE WHEN yaw = -pi() THEN pi() ELSE yaw END AS yaw FROM a
 """
 
 QUAT_NORMALIZE_SQL = f"""

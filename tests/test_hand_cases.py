@@ -220,3 +220,11 @@ def test_preserved_yaw_follows_the_turn(spark):
     q = attitude.complementary_filter(imu, preserve_yaw=True).orderBy(F.col("tick").desc()).first()
     yaw = math.degrees(math.atan2(2 * (q.qw * q.qz + q.qx * q.qy), 1 - 2 * (q.qy ** 2 + q.qz ** 2)))
     assert yaw == pytest.approx(10.0, abs=0.05)
+
+
+def test_yaw_of_a_half_turn_is_plus_pi(spark):
+    # qz = -0.0 with qw = 0 makes atan2 see a signed zero
+    fused = table(spark, "fused", [{"timestamp_ns": 1, "qw": 0.0, "qx": 0.0, "qy": -1.0, "qz": -0.0},
+                                   {"timestamp_ns": 2, "qw": 0.0, "qz": 1.0}])
+    yaws = sorted(r.yaw for r in motion.quat_yaw(fused).collect())
+    assert yaws == [pytest.approx(math.pi), pytest.approx(math.pi)]
