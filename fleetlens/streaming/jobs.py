@@ -176,7 +176,7 @@ def current_windows(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _ingest_distinct(
+def _distinct_writer(
     spark: SparkSession,
     data_dir: str,
     name: str,
@@ -185,13 +185,39 @@ def _ingest_distinct(
     out_dir: str | None,
     max_files_per_trigger: int | None,
     watermark: str | None,
-) -> str:
-    """Continuously append the distinct rows of a table to a Parquet folder; returns it."""
+):
+    """A streaming writer appending the distinct rows of a table to a Parquet
+    folder, and that folder."""
     data, checkpoint = _dirs(spark, job, out_dir)
     rows = read_table_stream(spark, data_dir, name, max_files_per_trigger)
     reports = read_table(spark, data_dir, "boot_sessions") if watermark else None
     distinct = _deduplicate(rows, identity, watermark, reports)
-    _run(distinct.writeStream.format("parquet").option("checkpointLocation", checkpoint), data)
+    return distinct.writeStream.format("parquet").option("checkpointLocation", checkpoint), data
+
+
+def _run_together(writers: list[tuple[object, str]]) -> None:
+    """Start independent streaming queries at once and wait for all of them."""
+    queries = [w.trigger(availableNow=True).start(path) for w, path in writers]
+    for q in queries:
+        q.awaitTermination()
+    for q in queries:
+        if q.exception() is not None:
+            raise q.exception()
+
+
+def _ingest_distinct(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    identity: list[str],
+    job: str,
+    out_dir: str | None,
+    max_files_per_trigger: int | None,
+    watermark: str | None,
+) -> str:
+    """Continuously append the distinct rows of a table to a Parquet folder; returns it."""
+    writer, data = _distinct_writer(spark, data_dir, name, identity, job, out_dir, max_files_per_trigger, watermark)
+    _run_together([(writer, data)])
     return data
 
 
@@ -269,12 +295,15 @@ def stream_fuse_sensor_clips(
     its own tick exactly as in batch.
     """
     base = out_dir or new_run_dir(spark, "stream_fuse_sensor_clips")
-    tables = {}
-    for name, schema in (("imu", IMU), ("lidar", LIDAR), ("lidar_returns", LIDAR_RETURNS), ("can_frames", CAN_FRAMES)):
-        path = _ingest_distinct(
+    schemas = {"imu": IMU, "lidar": LIDAR, "lidar_returns": LIDAR_RETURNS, "can_frames": CAN_FRAMES}
+    writers = {
+        name: _distinct_writer(
             spark, data_dir, name, ["session_id", "seq"], "stream_fuse_sensor_clips", f"{base}/{name}",
             max_files_per_trigger, watermark,
         )
-        tables[name] = spark.read.schema(schema).parquet(path)
+        for name in schemas
+    }
+    _run_together(list(writers.values()))
+    tables = {name: spark.read.schema(schemas[name]).parquet(path) for name, (_, path) in writers.items()}
     points = fusion.sensor_points(tables["lidar"], tables["lidar_returns"])
     return fusion.fuse(tables["imu"], points, tables["can_frames"])
