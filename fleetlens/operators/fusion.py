@@ -18,7 +18,7 @@ from fleetlens.functions.time import TICK_NS, block_of, tick_of
 from fleetlens.operators.attitude import ALPHA, IMU_DT, attitude_from_ticks, tick_inputs
 from fleetlens.operators.obd import SIGNALS, decode_obd, tick_spine
 from fleetlens.operators.scans import fill_forward, running_sum
-from fleetlens.operators.ingest import CLEAN, lidar_returns_outcomes
+from fleetlens.operators.ingest import lidar_to_cartesian
 from fleetlens.operators.ticks import LIDAR_COLUMNS, MAX_POINTS_PER_TICK, ranked_points
 
 FUSED_TYPES = {
@@ -138,9 +138,7 @@ def fuse(
 
 def sensor_points(lidar: DataFrame, returns: DataFrame) -> DataFrame:
     """All LiDAR points: Cartesian clips plus valid polar returns converted."""
-    polar = lidar_returns_outcomes(returns)
-    converted = polar.where(F.col("outcome") == CLEAN).select(*LIDAR_COLUMNS)
-    return lidar.select(*LIDAR_COLUMNS).unionByName(converted)
+    return lidar.select(*LIDAR_COLUMNS).unionByName(lidar_to_cartesian(returns).select(*LIDAR_COLUMNS))
 
 
 def _session_vehicles(*tables: DataFrame) -> DataFrame:

@@ -94,6 +94,12 @@ def lidar_returns_outcomes(returns: DataFrame) -> DataFrame:
     )
 
 
+def lidar_to_cartesian(returns: DataFrame) -> DataFrame:
+    """Polar returns as Cartesian points in the point table's layout (valid rows only)."""
+    converted = lidar_returns_outcomes(returns)
+    return converted.where(F.col("outcome") == CLEAN).select(*[f.name for f in LIDAR.fields])
+
+
 def can_outcomes(frames: DataFrame) -> DataFrame:
     """Frames with flag bits split off the identifier; bad ``dlc`` is quarantined."""
     checked = split_outcome(frames.select(*CAN_COLUMNS), can_rules())
