@@ -53,7 +53,7 @@ def write_telemetry(
 
 def period_summary(written: DataFrame) -> DataFrame:
     """Per session and period of a written folder: rows, first and last tick time."""
-    return written.groupBy("session_id", "period").agg(
+    return written.groupBy("session_id", F.col("period").cast("long").alias("period")).agg(
         F.count_distinct("timestamp_ns").alias("rows_written"),
         F.min("timestamp_ns").alias("first_timestamp_ns"),
         F.max("timestamp_ns").alias("last_timestamp_ns"),

@@ -44,11 +44,8 @@ def _sortable(s: pd.Series) -> pd.Series:
 
 
 def assert_same(actual: pd.DataFrame, expected: pd.DataFrame, keys=None, rel=1e-6, abs_tol=1e-9) -> None:
-    """Same columns (by name), same rows in any order; floats within tolerance."""
-    assert list(actual.columns) == list(expected.columns[: len(actual.columns)]) or set(actual.columns) == set(
-        expected.columns
-    ), f"columns differ: {list(actual.columns)} vs {list(expected.columns)}"
-    expected = expected[list(actual.columns)]
+    """Same columns in the same order, same rows in any order; floats within tolerance."""
+    assert list(actual.columns) == list(expected.columns), f"columns differ: {list(actual.columns)} vs {list(expected.columns)}"
     assert len(actual) == len(expected), f"row count {len(actual)} vs {len(expected)}"
     a = actual.apply(_normalize)
     e = expected.apply(_normalize)
