@@ -114,6 +114,18 @@ def latest_gauges(log: DataFrame) -> DataFrame:
     return latest.select("session_id", "stream", F.col("last.value").alias("depth"), F.col("last.timestamp_ns").alias("as_of_ns"))
 
 
+def queue_depth_report(log: DataFrame) -> DataFrame:
+    """Per session and queue: gauge samples, mean and maximum depth, last depth."""
+    depths = log.where((F.col("metric") == "depth") & F.col("value").isNotNull())
+    depths = distinct_log(depths.select("session_id", "seq", "timestamp_ns", "stream", "value"))
+    return depths.groupBy("session_id", "stream").agg(
+        F.count(F.lit(1)).alias("samples"),
+        F.avg("value").alias("mean_depth"),
+        F.max("value").alias("max_depth"),
+        F.max_by("value", F.struct("timestamp_ns", "seq")).alias("last_depth"),
+    )
+
+
 def latency_values(log: DataFrame) -> DataFrame:
     rows = log.where((F.col("metric") == "latency_ns") & F.col("value").isNotNull())
     return distinct_log(rows.select("session_id", "seq", "value"))

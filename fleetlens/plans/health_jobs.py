@@ -52,6 +52,12 @@ SELECT session_id, stream, arg_max(value, (timestamp_ns, seq)) AS depth, max(tim
 FROM {_LOG} WHERE metric = 'depth' AND value IS NOT NULL GROUP BY 1, 2
 """
 
+QUEUE_DEPTH_REPORT_SQL = f"""
+SELECT session_id, stream, count(*) AS samples, avg(value) AS mean_depth, max(value) AS max_depth,
+       arg_max(value, (timestamp_ns, seq)) AS last_depth
+FROM {_LOG} WHERE metric = 'depth' AND value IS NOT NULL GROUP BY 1, 2
+"""
+
 LATENCY_PERCENTILES_SQL = f"""
 SELECT session_id, count(*) AS samples, min(value) AS min_ns,
        quantile_cont(value, 0.5) AS p50_ns, quantile_cont(value, 0.95) AS p95_ns, quantile_cont(value, 0.99) AS p99_ns,
@@ -113,6 +119,11 @@ def latest_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.latest_gauges(_log(spark, data_dir))
 
 
+def queue_depth_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, maximum and last depth of each onboard queue per session."""
+    return health.queue_depth_report(_log(spark, data_dir))
+
+
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact fusion latency percentiles per session and the 10 ms budget check."""
     return health.latency_percentiles(_log(spark, data_dir))

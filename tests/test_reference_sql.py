@@ -50,6 +50,7 @@ CASES = [
     (health_jobs.latency_stats, health_jobs.LATENCY_STATS_SQL),
     (health_jobs.latest_gauges, health_jobs.LATEST_GAUGES_SQL),
     (health_jobs.latency_percentiles, health_jobs.LATENCY_PERCENTILES_SQL),
+    (health_jobs.queue_depth_report, health_jobs.QUEUE_DEPTH_REPORT_SQL),
     (health_jobs.delivery_summary, health_jobs.DELIVERY_SUMMARY_SQL),
     (health_jobs.fleet_drop_rate_daily, health_jobs.FLEET_DROP_RATE_DAILY_SQL),
     (quality_jobs.sensor_dropouts, quality_jobs.SENSOR_DROPOUTS_SQL),
