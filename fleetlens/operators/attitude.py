@@ -65,10 +65,11 @@ def tick_inputs(
     """One row per session and tick with samples: the tick's gyro rotation
     (``dw..dz``, ``used`` = samples with finite gyro), the tilt target, and the
     sample count ``n`` with the mean rotation rate and seeded mean acceleration."""
-    samples = ticked_distinct(imu, ["session_id", "seq", "timestamp_ns", *ACCEL, *GYRO], tick_ns).withColumn(
+    samples = ticked_distinct(imu, ["session_id", "vehicle_id", "seq", "timestamp_ns", *ACCEL, *GYRO], tick_ns).withColumn(
         "__gyro_ok", finite("gyro_x") & finite("gyro_y") & finite("gyro_z")
     )
     per_tick = samples.groupBy("session_id", "tick").agg(
+        F.min("vehicle_id").alias("vehicle_id"),
         F.count(F.lit(1)).alias("n"),
         F.count_if("__gyro_ok").alias("used"),
         F.avg(F.col("accel_x").cast("double")).alias("mx"),
@@ -85,6 +86,7 @@ def tick_inputs(
     return angles.select(
         "session_id",
         "tick",
+        "vehicle_id",
         "n",
         "used",
         F.col("d.w").alias("dw"),

@@ -55,20 +55,24 @@ def fuse(
     imu_ticks = tick_inputs(imu, imu_dt, tick_ns)
     ranked = ranked_points(points, tick_ns)
     point_ticks = ranked.groupBy("session_id", "tick").agg(
+        F.min("vehicle_id").alias("vehicle_id"),
         F.count(F.lit(1)).alias("points"),
         F.count_if((F.col("rank") <= max_points) & in_forward_sector()).alias("forward"),
     )
     signals = decode_obd(frames).withColumn("tick", tick_of("timestamp_ns", tick_ns))
     order = F.struct("timestamp_ns", "seq")
     held = signals.groupBy("session_id", "tick").agg(
+        F.min("vehicle_id").alias("vehicle_id"),
         *[F.max_by(F.when(F.col(s) > 0, F.col(s)), F.when(F.col(s) > 0, order)).alias(s) for s in SIGNALS]
     )
     ticked = (
-        imu_ticks.select("session_id", "tick")
-        .unionByName(point_ticks.select("session_id", "tick"))
-        .unionByName(held.select("session_id", "tick"))
+        imu_ticks.select("session_id", "tick", "vehicle_id")
+        .unionByName(point_ticks.select("session_id", "tick", "vehicle_id"))
+        .unionByName(held.select("session_id", "tick", "vehicle_id"))
+    )
+    bounds = ticked.groupBy("session_id").agg(
+        F.min("tick").alias("lo"), F.max("tick").alias("hi"), F.min("vehicle_id").alias("vehicle_id")
     )
-    bounds = ticked.groupBy("session_id").agg(F.min("tick").alias("lo"), F.max("tick").alias("hi"))
     spine = tick_spine(bounds)
 
     attitude = attitude_from_ticks(imu_ticks, alpha).select("session_id", "tick", F.struct("qw", "qx", "qy", "qz").alias("q"))
@@ -89,7 +93,7 @@ def fuse(
         spine.join(attitude, keys, "left")
         .join(motion, keys, "left")
         .join(density, keys, "left")
-        .join(held, keys, "left")
+        .join(held.drop("vehicle_id"), keys, "left")
         .withColumn("block", block_of("tick", BLOCK_TICKS))
     )
     filled = fill_forward(joined, ["session_id"], ["tick"], "block", {"q": "q", **{s: s for s in SIGNALS}})
@@ -112,7 +116,7 @@ def fuse(
         }
     )
     placed = running_sum(steps, ["session_id"], ["tick"], "block", {"pos_x": "__dx", "pos_y": "__dy"})
-    vehicles = _session_vehicles(imu, points, frames)
+    vehicles = bounds.select("session_id", "vehicle_id")
     out = placed.join(vehicles, "session_id", "left").select(
         "session_id",
         "vehicle_id",
@@ -137,13 +141,8 @@ def fuse(
 
 
 def sensor_points(lidar: DataFrame, returns: DataFrame) -> DataFrame:
-    """All LiDAR points: Cartesian clips plus valid polar returns converted."""
-    return lidar.select(*LIDAR_COLUMNS).unionByName(lidar_to_cartesian(returns).select(*LIDAR_COLUMNS))
-
+    """All LiDAR points: Cartesian clips plus valid polar returns converted.
 
-def _session_vehicles(*tables: DataFrame) -> DataFrame:
-    parts = [t.select("session_id", "vehicle_id") for t in tables]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy("session_id").agg(F.min("vehicle_id").alias("vehicle_id"))
+    Copies are left in; the per-tick reduction removes them.
+    """
+    return lidar.select(*LIDAR_COLUMNS).unionByName(lidar_to_cartesian(returns, distinct=False).select(*LIDAR_COLUMNS))

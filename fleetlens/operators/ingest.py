@@ -94,10 +94,22 @@ def lidar_returns_outcomes(returns: DataFrame) -> DataFrame:
     )
 
 
-def lidar_to_cartesian(returns: DataFrame) -> DataFrame:
-    """Polar returns as Cartesian points in the point table's layout (valid rows only)."""
-    converted = lidar_returns_outcomes(returns)
-    return converted.where(F.col("outcome") == CLEAN).select(*[f.name for f in LIDAR.fields])
+def lidar_to_cartesian(returns: DataFrame, distinct: bool = True) -> DataFrame:
+    """Polar returns as Cartesian points in the point table's layout (valid rows only).
+
+    With ``distinct=False`` copies are kept, for callers that remove them later
+    in a shuffle they need anyway.
+    """
+    valid = F.lit(True)
+    for _, rule in return_rules():
+        valid = valid & F.coalesce(rule, F.lit(False))
+    rows = returns.where(valid)
+    if distinct:
+        rows = distinct_rows(rows, ("session_id", "seq"))
+    xyz = polar_to_cartesian(F.col("range_m"), F.col("azimuth_rad"), ring_elevation_rad("ring_id"))
+    return rows.select(
+        "session_id", "vehicle_id", "seq", "timestamp_ns", *[v.alias(k) for k, v in xyz.items()], "intensity", "ring_id"
+    )
 
 
 def can_outcomes(frames: DataFrame) -> DataFrame:
