@@ -1,4 +1,4 @@
-"""Fragments shared by the reference SQL (DuckDB dialect) of the query jobs."""
+"""Fragments shared by the equivalent SQL (DuckDB dialect) of the query jobs."""
 
 
 def byte_at(i: int, data: str = "data") -> str:

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with DuckDB's answer to the reference SQL."""
+"""Comparing a Spark result with DuckDB's answer to the equivalent SQL."""
 
 from __future__ import annotations
 

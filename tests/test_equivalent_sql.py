@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns what DuckDB computes from the same tables."""
+"""Every job with equivalent SQL returns what DuckDB computes from the same tables."""
 
 import os
 
@@ -74,7 +74,7 @@ CASES = [
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[f.__name__ for f, _ in CASES])
-def test_job_matches_reference_sql(spark, data_root, dataset, job, sql):
+def test_job_matches_equivalent_sql(spark, data_root, dataset, job, sql):
     data_dir = os.path.join(data_root, dataset)
     actual = job(spark, data_dir).toPandas()
     expected = duckdb_result(data_dir, sql)
