@@ -28,7 +28,8 @@ def running_sum(
 ) -> DataFrame:
     """Adds ``out = sum(value)`` over all rows of the key up to and including this one.
 
-    ``sums`` maps output column to input column.
+    ``sums`` maps output column to input column.  Nulls are skipped, as by
+    ``sum``; the result is null only while every value so far is null.
     """
     keys = list(keys)
     inside = Window.partitionBy(*keys, block).orderBy(*_order(order, False))
@@ -40,10 +41,16 @@ def running_sum(
     carry = (
         scanned.select(*keys, block, *tmp.keys())
         .dropDuplicates([*keys, block])
-        .select(*keys, block, *[F.coalesce(F.sum(t).over(before), F.lit(0)).alias(f"__carry_{o}") for o, t in zip(sums, tmp)])
+        .select(*keys, block, *[F.sum(t).over(before).alias(f"__carry_{o}") for o, t in zip(sums, tmp)])
     )
     out = scanned.drop(*tmp.keys()).join(carry, [*keys, block])
-    return out.withColumns({o: F.col(o) + F.col(f"__carry_{o}") for o in sums}).drop(*[f"__carry_{o}" for o in sums])
+
+    def total(o: str) -> Column:
+        run, carried = F.col(o), F.col(f"__carry_{o}")
+        both_null = run.isNull() & carried.isNull()
+        return F.when(~both_null, F.coalesce(run, F.lit(0)) + F.coalesce(carried, F.lit(0)))
+
+    return out.withColumns({o: total(o) for o in sums}).drop(*[f"__carry_{o}" for o in sums])
 
 
 def fill_forward(
