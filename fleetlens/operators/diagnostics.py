@@ -185,7 +185,12 @@ def file_name_parts(source_file: str = "source_file") -> dict[str, F.Column]:
     name = F.substring_index(F.col(source_file), "/", -1)
     matches = name.rlike(FILE_NAME_PATTERN)
     stamp_text = F.concat(F.substring(name, 11, 8), F.substring(name, 20, 6))
-    stamp = F.try_to_timestamp(stamp_text, F.lit("yyyyMMddHHmmss")).cast("timestamp_ntz")
+
+    def field(start: int, length: int) -> F.Column:
+        return F.substring(stamp_text, start, length).cast("int")
+
+    # Built from its fields with no zone, so the session time zone plays no part.
+    stamp = F.try_make_timestamp_ntz(field(1, 4), field(5, 2), field(7, 2), field(9, 2), field(11, 2), field(13, 2))
     return {
         "file_name": name,
         "file_stamp": F.when(matches, stamp),

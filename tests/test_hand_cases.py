@@ -228,3 +228,21 @@ def test_yaw_of_a_half_turn_is_plus_pi(spark):
                                    {"timestamp_ns": 2, "qw": 0.0, "qz": 1.0}])
     yaws = sorted(r.yaw for r in motion.quat_yaw(fused).collect())
     assert yaws == [pytest.approx(math.pi), pytest.approx(math.pi)]
+
+
+def test_file_stamps_ignore_the_session_time_zone(spark):
+    from fleetlens.operators.diagnostics import file_name_parts
+
+    # made-up upload paths; 02:30 on 2026-03-08 does not exist in New York
+    df = spark.createDataFrame(
+        [("/up/telemetry_20260308_023000_0001.parquet",), ("/up/telemetry_20261340_120000_0002.parquet",), ("/up/x.parquet",)],
+        "source_file string",
+    )
+    parts = file_name_parts()
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = df.select(parts["file_stamp"].cast("string").alias("s"), parts["file_seq"].alias("n")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [(r.s, r.n) for r in rows] == [("2026-03-08 02:30:00", 1), (None, 2), (None, None)]
