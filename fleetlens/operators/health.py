@@ -147,32 +147,34 @@ def latency_percentiles(
     stats = hist.groupBy("session_id").agg(
         F.sum("cnt").alias("samples"), F.min("value").alias("min_ns"), F.max("value").alias("max_ns")
     )
-    ranks = []
-    for p in (0.5, 0.95, 0.99):
-        h = F.lit(p) * (F.col("samples") - 1)
-        ranks.append((p, F.floor(h).cast("long"), F.ceil(h).cast("long"), h))
-    # Value at 0-based rank r: the smallest value whose cumulative count exceeds r.
+    levels = (0.5, 0.95, 0.99)
+    h = {p: F.lit(p) * (F.col("samples") - 1) for p in levels}
+    lo = {p: F.floor(h[p]).cast("long") for p in levels}
+    hi = {p: F.ceil(h[p]).cast("long") for p in levels}
+    # Each histogram row covers 0-based ranks [upto - cnt, upto); it meets its
+    # session's single stats row and keeps the wanted ranks inside that range,
+    # so every wanted rank is found exactly once and nothing is paired up.
     wanted = stats.select(
-        "session_id",
-        "samples",
-        *[F.array(lo, hi).alias(f"r{int(p * 100)}") for p, lo, hi, _ in ranks],
-    )
-    need = wanted.select(
-        "session_id",
-        F.explode(F.array_distinct(F.flatten(F.array(*[F.col(f"r{int(p * 100)}") for p, *_ in ranks])))).alias("rank"),
+        "session_id", F.array_distinct(F.array(*[r[p] for p in levels for r in (lo, hi)])).alias("ranks")
     )
     located = (
-        cum.join(need, "session_id")
-        .where((F.col("upto") - F.col("cnt") <= F.col("rank")) & (F.col("rank") < F.col("upto")))
+        cum.join(wanted, "session_id")
+        .select(
+            "session_id",
+            "value",
+            F.filter("ranks", lambda r: (r >= F.col("upto") - F.col("cnt")) & (r < F.col("upto"))).alias("hits"),
+        )
+        .where(F.size("hits") > 0)
+        .select("session_id", F.explode(F.transform("hits", lambda r: F.struct(r.alias("rank"), F.col("value").alias("value")))).alias("at"))
         .groupBy("session_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("rank", "value"))).alias("at"))
+        .agg(F.map_from_entries(F.collect_list("at")).alias("at"))
     )
     out = stats.join(located, "session_id")
     cols = []
-    for p, lo, hi, h in ranks:
-        v_lo = F.element_at(F.col("at"), lo).cast("double")
-        v_hi = F.element_at(F.col("at"), hi).cast("double")
-        cols.append((v_lo + (v_hi - v_lo) * (h - lo)).alias(f"p{int(p * 100)}_ns"))
+    for p in levels:
+        v_lo = F.element_at(F.col("at"), lo[p]).cast("double")
+        v_hi = F.element_at(F.col("at"), hi[p]).cast("double")
+        cols.append((v_lo + (v_hi - v_lo) * (h[p] - lo[p])).alias(f"p{int(p * 100)}_ns"))
     result = out.select("session_id", "samples", "min_ns", *cols, "max_ns")
     return result.withColumn("p99_in_budget", F.col("p99_ns") <= budget_ns)
 
