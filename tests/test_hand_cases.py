@@ -1,4 +1,4 @@
-"""Cases worked out by hand from the onboard formulas."""
+"""Cases worked out by hand from the onboard formulas (all rows are made up for the tests)."""
 
 import math
 

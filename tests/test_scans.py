@@ -1,4 +1,4 @@
-"""Blocked ordered scans equal plain per-key scans, whatever the block size."""
+"""Blocked ordered scans equal plain per-key scans, whatever the block size (generated rows)."""
 
 import math
 
