@@ -15,6 +15,9 @@ from fleetlens.operators.scans import previous_value, running_max_before
 # Longest normal spacing per stream (ns); a longer gap is a dropout.
 MAX_GAP_NS = {"imu": 5_000_000, "lidar": 500_000_000, "can_frames": 100_000_000, "fused": 50_000_000}
 SCAN_BLOCK_NS = 60_000_000_000
+# Scan block length per stream, so a block holds a similar number of distinct
+# timestamps whatever the stream's rate (LiDAR points arrive at ~300 kHz).
+DROPOUT_BLOCK_NS = {"lidar": 1_000_000_000, "imu": 10_000_000_000}
 SCAN_BLOCK_SEQ = 1 << 16
 
 
@@ -29,11 +32,13 @@ def _tagged(tables: dict[str, DataFrame], *columns: str) -> DataFrame:
 
 def dropouts(df: DataFrame, max_gap_ns: int, block_ns: int = SCAN_BLOCK_NS) -> DataFrame:
     """Gaps longer than ``max_gap_ns`` between consecutive distinct timestamps per session."""
-    gaps = stream_dropouts({"rows": df}, {"rows": max_gap_ns}, block_ns)
+    gaps = stream_dropouts({"rows": df}, {"rows": max_gap_ns}, {"rows": block_ns})
     return gaps.drop("stream")
 
 
-def stream_dropouts(tables: dict[str, DataFrame], max_gaps: dict[str, int], block_ns: int = SCAN_BLOCK_NS) -> DataFrame:
+def stream_dropouts(
+    tables: dict[str, DataFrame], max_gaps: dict[str, int], block_ns: dict[str, int] | None = None
+) -> DataFrame:
     """Dropouts of several streams in one pass over their stacked timestamps.
 
     Distinct timestamps are hash-partitioned by ``(stream, session, block)``;
@@ -42,7 +47,12 @@ def stream_dropouts(tables: dict[str, DataFrame], max_gaps: dict[str, int], bloc
     across block boundaries.
     """
     keys = ["stream", "session_id"]
-    times = _tagged(tables, "session_id", "timestamp_ns").withColumn("block", block_of("timestamp_ns", block_ns))
+    sizes = {**DROPOUT_BLOCK_NS, **(block_ns or {})}
+    block = block_of("timestamp_ns", SCAN_BLOCK_NS)
+    for name in tables:
+        if name in sizes:
+            block = F.when(F.col("stream") == name, block_of("timestamp_ns", sizes[name])).otherwise(block)
+    times = _tagged(tables, "session_id", "timestamp_ns").withColumn("block", block)
     times = distinct_rows(times, (*keys, "timestamp_ns"), cluster=(*keys, "block"))
     paired = previous_value(times, keys, ["timestamp_ns"], "block", {"prev_ns": "timestamp_ns"})
     limit = F.lit(None).cast("long")
