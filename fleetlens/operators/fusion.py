@@ -16,8 +16,8 @@ from fleetlens.functions.geometry import SECTOR_VOLUME, in_forward_sector
 from fleetlens.functions.quaternion import GRAVITY, yaw
 from fleetlens.functions.time import TICK_NS, block_of, tick_of
 from fleetlens.operators.attitude import ALPHA, IMU_DT, attitude_from_ticks, tick_inputs
-from fleetlens.operators.obd import SIGNALS, decode_obd, tick_spine
-from fleetlens.operators.scans import fill_forward, running_sum
+from fleetlens.operators.obd import SIGNALS, decode_obd
+from fleetlens.operators.scans import fill_forward, running_sum, tick_spine
 from fleetlens.operators.ingest import lidar_to_cartesian
 from fleetlens.operators.ticks import LIDAR_COLUMNS, MAX_POINTS_PER_TICK, ranked_points
 

@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.time import REPORT_NS, block_of, epoch_micros, floor_div, utc_day
-from fleetlens.operators.obd import tick_spine
 from fleetlens.operators.registry import with_boot_epoch
 from fleetlens.operators.rows import distinct_rows
-from fleetlens.operators.scans import running_sum
+from fleetlens.operators.scans import running_sum, tick_spine
 
 # Frame latency budget: the 99th percentile must stay within 10 ms.
 LATENCY_BUDGET_NS = 10_000_000

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions import can
 from fleetlens.functions.time import block_of, frame_of, tick_of
 from fleetlens.operators.rows import distinct_rows
-from fleetlens.operators.scans import fill_forward, previous_value
+from fleetlens.operators.scans import fill_forward, previous_value, tick_spine
 
 FRAME_COLUMNS = ("session_id", "vehicle_id", "seq", "timestamp_ns", "can_id", "dlc", "data")
 SIGNALS = ("speed_mps", "rpm", "throttle_pct")
@@ -105,23 +105,6 @@ def hold_obd_signals(
     return filled.select("session_id", "tick", *[F.coalesce(F.col(s), F.lit(0.0)).alias(s) for s in SIGNALS])
 
 
-def tick_spine(bounds: DataFrame, block_ticks: int = 4096) -> DataFrame:
-    """Every tick from ``lo`` to ``hi`` per session, generated in bounded blocks.
-
-    Block starts are exploded first and repartitioned, so a very long session is
-    expanded by many tasks rather than one.
-    """
-    starts = bounds.select(
-        "session_id",
-        F.explode(F.sequence(F.col("lo"), F.col("hi"), F.lit(block_ticks).cast("long"))).alias("start"),
-        "hi",
-    ).repartition("session_id", "start")
-    return starts.select(
-        "session_id",
-        F.explode(F.sequence(F.col("start"), F.least(F.col("start") + (block_ticks - 1), F.col("hi")))).alias("tick"),
-    )
-
-
 def decode_rejects(frames: DataFrame) -> DataFrame:
     """Every engine-unit frame classified by the first reason it is rejected, or accepted."""
     fields = can.obd_fields(frames.where(can.base_id("can_id") == can.OBD_RESPONSE_ID))

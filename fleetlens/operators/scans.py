@@ -5,6 +5,8 @@ into one task.  Instead each session is cut into blocks of consecutive order
 values (``block`` column, e.g. ``timestamp_ns div 60 s``): the scan runs inside
 each ``(keys, block)`` partition, and a small per-block summary, scanned per
 session, carries the state across block boundaries.  Results are exact.
+
+``tick_spine`` likewise expands each key's range of ticks block by block.
 """
 
 from __future__ import annotations
@@ -134,3 +136,20 @@ def running_max_before(
     return out.withColumns({o: F.greatest(F.col(o), F.col(f"__carry_{o}")) for o in maxes}).drop(
         *[f"__carry_{o}" for o in maxes]
     )
+
+
+def tick_spine(bounds: DataFrame, block_ticks: int = 4096) -> DataFrame:
+    """Every tick from ``lo`` to ``hi`` per session, generated in bounded blocks.
+
+    Block starts are exploded first and repartitioned, so a very long session is
+    expanded by many tasks rather than one.
+    """
+    starts = bounds.select(
+        "session_id",
+        F.explode(F.sequence(F.col("lo"), F.col("hi"), F.lit(block_ticks).cast("long"))).alias("start"),
+        "hi",
+    ).repartition("session_id", "start")
+    return starts.select(
+        "session_id",
+        F.explode(F.sequence(F.col("start"), F.least(F.col("start") + (block_ticks - 1), F.col("hi")))).alias("tick"),
+    )

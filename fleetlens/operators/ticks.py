@@ -14,7 +14,7 @@ from fleetlens.functions import can
 from fleetlens.functions.geometry import SECTOR_VOLUME, in_forward_sector
 from fleetlens.functions.quaternion import GRAVITY, tilt, tilt_target
 from fleetlens.functions.time import TICK_NS, tick_of
-from fleetlens.operators.obd import tick_spine
+from fleetlens.operators.scans import tick_spine
 from fleetlens.operators.rows import distinct_rows
 
 # Points per tick the onboard fusion consumes; samples in a full 1 kHz tick.
