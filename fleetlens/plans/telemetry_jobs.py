@@ -8,7 +8,6 @@ from fleetlens.operators import diagnostics, motion, registry
 from fleetlens.plans.sql_snippets import BOOT_EPOCH_CTE
 from fleetlens.session import new_run_dir
 from fleetlens.sources import telemetry_files as files
-from fleetlens.sources.schemas import FUSED
 from fleetlens.sources.tables import read_table, table_path
 
 _FUSED_TICKS = "(SELECT * FROM fused QUALIFY row_number() OVER (PARTITION BY session_id, timestamp_ns) = 1)"
@@ -181,14 +180,14 @@ def upsert_fused_uploads(spark: SparkSession, data_dir: str, out_dir: str | None
     """Merge the uploads into a telemetry table keyed by session and tick time,
     then merge the same uploads again, which must leave the table unchanged.
 
-    Each merge writes a new version of the table under ``out_dir``.
+    The table lives under ``out_dir/table``; each merge stages its rewritten
+    buckets in its own folder first.
     """
     path = out_dir or new_run_dir(spark, "upsert_fused_uploads")
     uploads = _fused(spark, data_dir)
-    files.merge_uploads(None, uploads).write.mode("errorifexists").parquet(f"{path}/version=1")
-    current = spark.read.schema(FUSED).parquet(f"{path}/version=1")
-    files.merge_uploads(current, uploads).write.mode("errorifexists").parquet(f"{path}/version=2")
-    return spark.read.schema(FUSED).parquet(f"{path}/version=2")
+    files.upsert_into(spark, f"{path}/table", uploads, f"{path}/staging/1")
+    files.upsert_into(spark, f"{path}/table", uploads, f"{path}/staging/2")
+    return files.read_merged(spark, f"{path}/table")
 
 
 def merge_session_registry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

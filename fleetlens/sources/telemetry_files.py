@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,3 +81,47 @@ def merge_uploads(existing: DataFrame | None, uploads: DataFrame) -> DataFrame:
         rows = existing.select(*columns).unionByName(rows)
     best = rows.groupBy("session_id", "timestamp_ns").agg(F.max_by(F.struct(*columns), upload_rank()).alias("r"))
     return best.select(*[F.col(f"r.{c}").alias(c) for c in columns])
+
+
+# Buckets of the merged telemetry table: rows hash by session and hour of
+# uptime, so one upload touches few buckets and a long session spreads out.
+MERGE_BUCKETS = 256
+HOUR_NS = 3_600_000_000_000
+
+
+def merge_bucket(buckets: int = MERGE_BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64("session_id", floor_div("timestamp_ns", HOUR_NS)), F.lit(buckets)).cast("int")
+
+
+def upsert_into(
+    spark: SparkSession, table_path: str, uploads: DataFrame, staging_path: str, buckets: int = MERGE_BUCKETS
+) -> None:
+    """Merge uploads into the bucketed telemetry table at ``table_path``.
+
+    Only the buckets the uploads touch are read (a semi-join on the bucket
+    column prunes the rest at run time), merged with the uploads, written to a
+    fresh staging folder, and then swapped in with a dynamic partition
+    overwrite that replaces exactly those buckets.  Rerunning the same uploads
+    rewrites the same buckets with the same rows.
+    """
+    columns = [f.name for f in FUSED.fields]
+    batch = uploads.select(*columns)
+    touched = batch.select(merge_bucket(buckets).alias("bucket")).distinct()
+    try:
+        existing = spark.read.parquet(table_path).join(touched, "bucket", "left_semi").select(*columns)
+    except AnalysisException:
+        existing = None
+    merged = merge_uploads(existing, batch).withColumn("bucket", merge_bucket(buckets))
+    merged.write.mode("errorifexists").partitionBy("bucket").parquet(staging_path)
+    (
+        spark.read.parquet(staging_path)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(table_path)
+    )
+
+
+def read_merged(spark: SparkSession, table_path: str) -> DataFrame:
+    """The merged telemetry table without its bucket column."""
+    return spark.read.parquet(table_path).select(*[f.name for f in FUSED.fields])

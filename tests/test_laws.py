@@ -66,3 +66,15 @@ def test_streaming_dedup_with_a_watermark(spark, sf001, tmp_path):
     got = stream_jobs.stream_decode_obd(spark, sf001, out_dir=str(tmp_path / "s"), watermark="3650 days").toPandas()
     expected = duckdb_result(sf001, f"WITH {DECODED_OBD_CTE} SELECT * FROM signals")
     assert_same(got, expected)
+
+
+def test_partial_merges_equal_one_merge(spark, sf001, tmp_path):
+    from fleetlens.sources.telemetry_files import merge_uploads, read_merged, upsert_into
+
+    fused = read_table(spark, sf001, "fused")
+    first, second = fused.randomSplit([0.6, 0.4], seed=9)
+    table = str(tmp_path / "table")
+    upsert_into(spark, table, second, str(tmp_path / "s1"))
+    upsert_into(spark, table, first, str(tmp_path / "s2"))
+    upsert_into(spark, table, second, str(tmp_path / "s3"))
+    _same_rows(read_merged(spark, table), merge_uploads(None, fused))
