@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from fleetlens.functions import can
 from fleetlens.functions.geometry import RING_COUNT, finite, polar_to_cartesian, ring_elevation_rad
 from fleetlens.operators.rows import distinct_rows, with_reject_reason
+from pyspark.sql.types import StructType
+
 from fleetlens.sources.schemas import CAN_FRAMES, IMU, LIDAR
 
 CLEAN = "clean"
@@ -137,10 +139,13 @@ def write_outcomes(df: DataFrame, path: str, mode: str = "errorifexists") -> Non
     df.write.mode(mode).partitionBy("outcome").parquet(path)
 
 
-def read_clean(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """The clean table of an ingest folder (the ``outcome=clean`` sub-folder)."""
-    return spark.read.parquet(path).where(F.col("outcome") == CLEAN).select(*columns)
+def read_clean(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The clean table of an ingest folder (the ``outcome=clean`` sub-folder),
+    read with the schema the outcomes were written with."""
+    rows = spark.read.schema(schema).parquet(path).where(F.col("outcome") == CLEAN)
+    return rows.drop("reject_reason", "outcome")
 
 
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).where(F.col("outcome") == QUARANTINED).drop("outcome")
+def read_quarantine(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path).where(F.col("outcome") == QUARANTINED).drop("outcome")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import frames
 from fleetlens.session import new_run_dir
-from fleetlens.sources.tables import read_table
+from fleetlens.sources.tables import read_table, write_and_read
 
 _FRAME = "floor(timestamp_ns / 100000000)::BIGINT"
 _VALID_IMU = """(SELECT DISTINCT session_id, seq, timestamp_ns, accel_x, accel_y, accel_z, gyro_x, gyro_y, gyro_z FROM imu
@@ -96,8 +96,7 @@ def assemble_frames(spark: SparkSession, data_dir: str, out_dir: str | None = No
     assembled = frames.assemble_frames(
         read_table(spark, data_dir, "lidar"), read_table(spark, data_dir, "imu"), read_table(spark, data_dir, "can_frames")
     )
-    assembled.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return write_and_read(assembled, path)
 
 
 def point_cloud_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ FROM can_frames WHERE dlc BETWEEN 0 AND 8
 def _ingest(spark: SparkSession, outcomes: DataFrame, job: str, columns: list[str], out_dir: str | None) -> DataFrame:
     path = out_dir or new_run_dir(spark, job)
     ingest.write_outcomes(outcomes, path)
-    return ingest.read_clean(spark, path, columns)
+    return ingest.read_clean(spark, path, outcomes.schema).select(*columns)
 
 
 def ingest_imu_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

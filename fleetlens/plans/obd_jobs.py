@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.operators import obd
 from fleetlens.plans.sql_snippets import DECODED_OBD_CTE, byte_at
 from fleetlens.session import new_run_dir
-from fleetlens.sources.tables import read_table
+from fleetlens.sources.tables import read_table, write_and_read
 
 # Identifiers kept by the allow-list job by default: OBD request, engine and
 # transmission responses, and one J1939 broadcast id.
@@ -86,8 +86,7 @@ LEFT JOIN (SELECT session_id, pid, max(gap) AS longest_gap_ns FROM g GROUP BY 1,
 def decode_obd_signals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decoded speed, rpm and throttle responses of the whole fleet, written as a signal table."""
     path = out_dir or new_run_dir(spark, "decode_obd_signals")
-    obd.decode_obd(read_table(spark, data_dir, "can_frames")).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return write_and_read(obd.decode_obd(read_table(spark, data_dir, "can_frames")), path)
 
 
 def filter_obd_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from fleetlens.operators import diagnostics, motion, registry
 from fleetlens.plans.sql_snippets import BOOT_EPOCH_CTE
 from fleetlens.session import new_run_dir
 from fleetlens.sources import telemetry_files as files
-from fleetlens.sources.tables import read_table, table_path
+from fleetlens.sources.tables import read_table, table_path, write_and_read
 
 _FUSED_TICKS = "(SELECT * FROM fused QUALIFY row_number() OVER (PARTITION BY session_id, timestamp_ns) = 1)"
 _FUSED_ROWS = "(SELECT * FROM fused QUALIFY row_number() OVER (PARTITION BY session_id, timestamp_ns, source_file) = 1)"
@@ -173,7 +173,7 @@ def export_fused_telemetry(spark: SparkSession, data_dir: str, out_dir: str | No
     """Export distinct fused ticks into per-period Parquet folders; report what was written."""
     path = out_dir or new_run_dir(spark, "export_fused_telemetry")
     files.write_telemetry(motion.fused_ticks(_fused(spark, data_dir), *files.EXPORT_COLUMNS), path)
-    return files.period_summary(spark.read.parquet(path))
+    return files.period_summary(files.read_exported(spark, path))
 
 
 def upsert_fused_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -193,8 +193,7 @@ def upsert_fused_uploads(spark: SparkSession, data_dir: str, out_dir: str | None
 def merge_session_registry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Current registry row per session, written as the session registry table."""
     path = out_dir or new_run_dir(spark, "merge_session_registry")
-    registry.merge_session_registry(_reports(spark, data_dir)).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return write_and_read(registry.merge_session_registry(_reports(spark, data_dir)), path)
 
 
 def attach_event_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,3 +41,16 @@ def read_sensor_log(spark: SparkSession, path: str, kind: str, streaming: bool =
     """Typed scan of a folder of recorded rows of one kind (``imu``, ``lidar``, ...)."""
     reader = spark.readStream if streaming else spark.read
     return reader.schema(SCHEMAS[kind]).parquet(path)
+
+
+def write_and_read(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), **options: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new ``path`` (failing if it exists) and
+    return the written table, read with ``df``'s own schema so that an empty
+    result reads back as an empty table."""
+    writer = df.write.mode("errorifexists")
+    for key, value in options.items():
+        writer = writer.option(key, value)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

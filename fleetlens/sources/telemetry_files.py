@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.time import PERIOD_NS, floor_div
 from fleetlens.operators.diagnostics import file_name_parts
+from pyspark.sql.types import LongType, StructField, StructType
+
 from fleetlens.sources.schemas import FUSED, FUSED_COLUMNS
 
 EXPORT_COLUMNS = ("session_id", "vehicle_id", *FUSED_COLUMNS)
@@ -52,6 +54,12 @@ def write_telemetry(
     )
 
 
+def read_exported(spark: SparkSession, path: str) -> DataFrame:
+    """An exported folder: the typed columns plus the ``period`` of each sub-folder."""
+    schema = StructType([*[FUSED[c] for c in EXPORT_COLUMNS], StructField("period", LongType())])
+    return spark.read.schema(schema).parquet(path)
+
+
 def period_summary(written: DataFrame) -> DataFrame:
     """Per session and period of a written folder: rows, first and last tick time."""
     return written.groupBy("session_id", F.col("period").cast("long").alias("period")).agg(

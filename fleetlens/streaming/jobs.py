@@ -88,7 +88,7 @@ def stream_ingest_imu_log(
     )
     writer = checked.writeStream.format("parquet").option("checkpointLocation", checkpoint).partitionBy("outcome")
     _run(writer, data)
-    return ingest.read_clean(spark, data, [f.name for f in IMU.fields])
+    return ingest.read_clean(spark, data, checked.schema).select(*[f.name for f in IMU.fields])
 
 
 def export_fused_stream(
@@ -113,7 +113,7 @@ def export_fused_stream(
         .partitionBy("period")
     )
     _run(writer, data)
-    return files.period_summary(spark.read.parquet(data))
+    return files.period_summary(files.read_exported(spark, data))
 
 
 def stream_speed_rpm_per_second(

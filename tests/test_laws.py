@@ -78,3 +78,17 @@ def test_partial_merges_equal_one_merge(spark, sf001, tmp_path):
     upsert_into(spark, table, first, str(tmp_path / "s2"))
     upsert_into(spark, table, second, str(tmp_path / "s3"))
     _same_rows(read_merged(spark, table), merge_uploads(None, fused))
+
+
+def test_written_tables_read_back_when_empty(spark, sf001, tmp_path):
+    import shutil
+
+    from fleetlens.plans import obd_jobs
+
+    # a data folder whose CAN log has no rows at all
+    empty = tmp_path / "empty"
+    empty.mkdir()
+    read_table(spark, sf001, "can_frames").limit(0).write.parquet(str(empty / "can_frames.parquet"))
+    shutil.copy(os.path.join(sf001, "imu.parquet"), empty / "imu.parquet")
+    assert obd_jobs.decode_obd_signals(spark, str(empty), out_dir=str(tmp_path / "dec")).count() == 0
+    assert ingest_jobs.ingest_can_log(spark, str(empty), out_dir=str(tmp_path / "can")).count() == 0
