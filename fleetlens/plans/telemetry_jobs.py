@@ -180,13 +180,13 @@ def upsert_fused_uploads(spark: SparkSession, data_dir: str, out_dir: str | None
     """Merge the uploads into a telemetry table keyed by session and tick time,
     then merge the same uploads again, which must leave the table unchanged.
 
-    The table lives under ``out_dir/table``; each merge stages its rewritten
-    buckets in its own folder first.
+    The table lives under ``out_dir/table``, bucketed so that a merge rewrites
+    only the buckets its uploads touch.
     """
     path = out_dir or new_run_dir(spark, "upsert_fused_uploads")
     uploads = _fused(spark, data_dir)
-    files.upsert_into(spark, f"{path}/table", uploads, f"{path}/staging/1")
-    files.upsert_into(spark, f"{path}/table", uploads, f"{path}/staging/2")
+    files.upsert_into(spark, f"{path}/table", uploads)
+    files.upsert_into(spark, f"{path}/table", uploads)
     return files.read_merged(spark, f"{path}/table")
 
 

@@ -93,7 +93,7 @@ def merge_uploads(existing: DataFrame | None, uploads: DataFrame) -> DataFrame:
 
 # Buckets of the merged telemetry table: rows hash by session and hour of
 # uptime, so one upload touches few buckets and a long session spreads out.
-MERGE_BUCKETS = 256
+MERGE_BUCKETS = 64
 HOUR_NS = 3_600_000_000_000
 
 
@@ -101,15 +101,14 @@ def merge_bucket(buckets: int = MERGE_BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64("session_id", floor_div("timestamp_ns", HOUR_NS)), F.lit(buckets)).cast("int")
 
 
-def upsert_into(
-    spark: SparkSession, table_path: str, uploads: DataFrame, staging_path: str, buckets: int = MERGE_BUCKETS
-) -> None:
+def upsert_into(spark: SparkSession, table_path: str, uploads: DataFrame, buckets: int = MERGE_BUCKETS) -> None:
     """Merge uploads into the bucketed telemetry table at ``table_path``.
 
     Only the buckets the uploads touch are read (a semi-join on the bucket
-    column prunes the rest at run time), merged with the uploads, written to a
-    fresh staging folder, and then swapped in with a dynamic partition
-    overwrite that replaces exactly those buckets.  Rerunning the same uploads
+    column prunes the rest at run time) and merged with the uploads; a dynamic
+    partition overwrite then replaces exactly those buckets.  Spark stages the
+    new files and swaps the buckets in only when the whole job commits, so a
+    failed merge leaves the table as it was, and rerunning the same uploads
     rewrites the same buckets with the same rows.
     """
     columns = [f.name for f in FUSED.fields]
@@ -120,10 +119,8 @@ def upsert_into(
     except AnalysisException:
         existing = None
     merged = merge_uploads(existing, batch).withColumn("bucket", merge_bucket(buckets))
-    merged.write.mode("errorifexists").partitionBy("bucket").parquet(staging_path)
     (
-        spark.read.parquet(staging_path)
-        .write.mode("overwrite")
+        merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
         .parquet(table_path)

@@ -74,9 +74,9 @@ def test_partial_merges_equal_one_merge(spark, sf001, tmp_path):
     fused = read_table(spark, sf001, "fused")
     first, second = fused.randomSplit([0.6, 0.4], seed=9)
     table = str(tmp_path / "table")
-    upsert_into(spark, table, second, str(tmp_path / "s1"))
-    upsert_into(spark, table, first, str(tmp_path / "s2"))
-    upsert_into(spark, table, second, str(tmp_path / "s3"))
+    upsert_into(spark, table, second)
+    upsert_into(spark, table, first)
+    upsert_into(spark, table, second)
     _same_rows(read_merged(spark, table), merge_uploads(None, fused))
 
 
