@@ -135,13 +135,15 @@ def stream_speed_rpm_per_second(
     fused = read_table_stream(spark, data_dir, "fused", max_files_per_trigger).select(
         "session_id", "timestamp_ns", "speed_mps", "rpm"
     )
-    distinct = _deduplicate(fused, ["session_id", "timestamp_ns"], watermark, reports)
     epochs = boot_epochs(reports)
-    timed = distinct.join(epochs, "session_id", "left").withColumn(
+    timed = fused.join(epochs, "session_id", "left").withColumn(
         "event_time", event_time(F.coalesce(F.col("boot_epoch_ns"), F.lit(0)))
     )
-    if watermark is not None:
-        timed = timed.withWatermark("event_time", watermark)
+    # One event-time watermark serves both the copy removal and the windows.
+    if watermark is None:
+        timed = timed.dropDuplicates(["session_id", "timestamp_ns"])
+    else:
+        timed = timed.withWatermark("event_time", watermark).dropDuplicatesWithinWatermark(["session_id", "timestamp_ns"])
     windows = timed.groupBy("session_id", F.window("event_time", "1 second").alias("w")).agg(
         F.sum(F.col("speed_mps").cast("double")).alias("speed_sum"),
         F.sum(F.col("rpm").cast("double")).alias("rpm_sum"),

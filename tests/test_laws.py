@@ -92,3 +92,11 @@ def test_written_tables_read_back_when_empty(spark, sf001, tmp_path):
     shutil.copy(os.path.join(sf001, "imu.parquet"), empty / "imu.parquet")
     assert obd_jobs.decode_obd_signals(spark, str(empty), out_dir=str(tmp_path / "dec")).count() == 0
     assert ingest_jobs.ingest_can_log(spark, str(empty), out_dir=str(tmp_path / "can")).count() == 0
+
+
+def test_streaming_windows_with_a_watermark(spark, sf001, tmp_path):
+    from fleetlens.plans import telemetry_jobs
+
+    got = stream_jobs.stream_speed_rpm_per_second(spark, sf001, out_dir=str(tmp_path / "w"), watermark="3650 days")
+    expected = telemetry_jobs.speed_rpm_per_second(spark, sf001)
+    assert_same(got.toPandas(), expected.toPandas())
