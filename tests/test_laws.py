@@ -100,3 +100,16 @@ def test_streaming_windows_with_a_watermark(spark, sf001, tmp_path):
     got = stream_jobs.stream_speed_rpm_per_second(spark, sf001, out_dir=str(tmp_path / "w"), watermark="3650 days")
     expected = telemetry_jobs.speed_rpm_per_second(spark, sf001)
     assert_same(got.toPandas(), expected.toPandas())
+
+
+def test_other_streams_with_a_watermark(spark, sf001, tmp_path):
+    from fleetlens.plans import health_jobs
+
+    cases = [
+        (stream_jobs.stream_ingest_imu_log, ingest_jobs.ingest_imu_log),
+        (stream_jobs.export_fused_stream, telemetry_jobs.export_fused_telemetry),
+        (stream_jobs.stream_metrics_report, health_jobs.metrics_report),
+    ]
+    for i, (stream_job, batch_job) in enumerate(cases):
+        got = stream_job(spark, sf001, out_dir=str(tmp_path / f"s{i}"), watermark="3650 days").toPandas()
+        assert_same(got, batch_job(spark, sf001).toPandas())
