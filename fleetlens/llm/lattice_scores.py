@@ -6,7 +6,7 @@ import math
 from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.tables import WORD_BREAK, ascii_lower, stored
@@ -72,30 +72,35 @@ def word_scorer(scores: Mapping[str, float]) -> Callable[[str], float]:
 
 
 def tokens(text: Column) -> Column:
-    """Lower-case words and the end of the text."""
-    words = F.split(ascii_lower(F.coalesce(text, F.lit(""))), WORD_BREAK)
-    return F.concat(F.filter(words, lambda w: w != ""), F.array(F.lit(END)))
+    """Words as written, and the end of the text."""
+    inner = F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\x0b\f\r"))
+    return F.when(inner == "", F.array(F.lit(END))).otherwise(F.concat(F.split(inner, WORD_BREAK), F.array(F.lit(END))))
 
 
 def learn_words(docs: DataFrame, training: Column, text: str, scores: Mapping[str, float]) -> tuple[DataFrame, int]:
-    """All words of ``docs`` with what each adds to a text's scores, and the number of
-    training tokens.
+    """All words of ``docs``, as written, with what each adds to a text's scores, and the
+    number of training tokens.  Words that differ only in the case of A-Z score alike.
 
     ``known``: whether rows for which ``training`` holds have the word.  ``base``: log10 of
     its chance with one added to all counts.  ``model``: log10 of the lattice's chance,
     in which the whole word is one more arc, weighted by its count, beside its pieces.
     """
     words = docs.select(training.cast("long").alias("n"), F.explode(tokens(F.col(text))).alias("word"))
-    counts = stored(words.groupBy("word").agg(F.sum("n").alias("seen"), F.count("*").alias("uses")), "word_counts")
-    total, distinct = counts.agg(F.sum("seen"), F.count_if(F.col("seen") > 0)).first()
-    total, distinct = total or 0, distinct or 0
+    written = words.groupBy("word").agg(F.sum("n").alias("n"), F.count("*").alias("uses"))
+    alike = Window.partitionBy("lower")
+    counts = written.withColumn("lower", ascii_lower(F.col("word"))).select(
+        "word", "lower", "uses", F.sum("n").over(alike).alias("seen"), (F.min("word").over(alike) == F.col("word")).alias("first")
+    )
+    counts = stored(counts, "word_counts")
+    total, distinct = counts.where("first and seen > 0").agg(F.sum("seen"), F.count("*")).first()
+    total = total or 0
     scores = dict(scores)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         score = word_scorer(scores)
         spread = distinct + 1
         for batch in batches:
-            words, seen = batch.column("word").to_pylist(), batch.column("seen").to_pylist()
+            words, seen = batch.column("lower").to_pylist(), batch.column("seen").to_pylist()
             pieces = [score(w) if w else math.log(WORD_ENDS) for w in words]
             model = [
                 math.log10((c + spread * math.exp(p)) / (total + spread)) if c or p > -600 else (p + math.log(spread / (total + spread))) / math.log(10)
