@@ -11,8 +11,8 @@ from fleetlens.llm.tables import WORD_BREAK, stored
 
 SAMPLES = 64
 # Terms are dealt by hash into this many parts (a power of two), and a sample
-# looks at one part only: as many samples for a sixteenth of the draws.
-PARTS = 16
+# looks at one part only: as many samples for an eighth of the draws.
+PARTS = 8
 
 # A sample's smallest value is kept as one long: ln(a), moved above 0 and
 # scaled to 40 bits, above 23 bits that name the term and its step.
