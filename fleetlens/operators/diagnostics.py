@@ -69,11 +69,6 @@ def sensor_dropouts(tables: dict[str, DataFrame], max_gaps: dict[str, int] = MAX
     return stream_dropouts(tables, max_gaps)
 
 
-def late_rows(df: DataFrame, block_seq: int = SCAN_BLOCK_SEQ) -> DataFrame:
-    """Per session: rows, rows received after a row with a later timestamp, worst lateness."""
-    return late_row_report({"rows": df}, block_seq).drop("stream")
-
-
 def late_row_report(tables: dict[str, DataFrame], block_seq: int = SCAN_BLOCK_SEQ) -> DataFrame:
     """Late rows per stream and session, over the stacked tables in one pass.
 
@@ -92,11 +87,6 @@ def late_row_report(tables: dict[str, DataFrame], block_seq: int = SCAN_BLOCK_SE
     )
 
 
-def duplicate_rows(df: DataFrame, identity: tuple[str, ...]) -> DataFrame:
-    """Per session: all rows, distinct identities and the repeats between them."""
-    return duplicate_row_report({"rows": df}, {"rows": identity}).drop("stream")
-
-
 def duplicate_row_report(tables: dict[str, DataFrame], identities: dict[str, tuple[str, ...]]) -> DataFrame:
     """Rows, distinct identities and repeats per stream and session, in one pass.
 

@@ -76,24 +76,10 @@ def lidar_outcomes(lidar: DataFrame) -> DataFrame:
     return split_outcome(lidar.select(*[f.name for f in LIDAR.fields]), lidar_rules())
 
 
-def lidar_returns_outcomes(returns: DataFrame) -> DataFrame:
-    """Polar returns converted to the Cartesian point layout; a zero range gives
-    the (0, 0, 0) no-return point, unknown rings are quarantined."""
-    checked = split_outcome(returns, return_rules())
-    xyz = polar_to_cartesian(F.col("range_m"), F.col("azimuth_rad"), ring_elevation_rad("ring_id"))
-    return checked.select(
-        "session_id",
-        "vehicle_id",
-        "seq",
-        "timestamp_ns",
-        *[F.when(F.col("outcome") == CLEAN, v).alias(k) for k, v in xyz.items()],
-        "intensity",
-        "ring_id",
-        "range_m",
-        "azimuth_rad",
-        "reject_reason",
-        "outcome",
-    )
+def rejected_returns(returns: DataFrame) -> DataFrame:
+    """Distinct polar returns that have no place among the points, with the reason."""
+    rejected = with_reject_reason(returns, return_rules()).where("reject_reason is not null")
+    return distinct_rows(rejected, ("session_id", "seq"))
 
 
 def lidar_to_cartesian(returns: DataFrame, distinct: bool = True) -> DataFrame:

@@ -14,9 +14,6 @@ from fleetlens.operators.scans import fill_forward, previous_value, tick_spine
 
 FRAME_COLUMNS = ("session_id", "vehicle_id", "seq", "timestamp_ns", "can_id", "dlc", "data")
 SIGNALS = ("speed_mps", "rpm", "throttle_pct")
-# Allow-list sizes up to which a literal IN list is used; larger lists become a
-# broadcast semi-join (the list itself is the proven size bound).
-INLINE_ID_LIMIT = 1000
 
 
 def normalize_can_frames(frames: DataFrame) -> DataFrame:
@@ -43,15 +40,9 @@ def filter_obd_responses(frames: DataFrame) -> DataFrame:
 
 def filter_can_ids(frames: DataFrame, ids: Iterable[int]) -> DataFrame:
     """Frames whose identifier (without flags) is on the allow-list."""
-    ids = sorted({int(i) for i in ids})
+    allowed = frames.sparkSession.createDataFrame([(i,) for i in sorted({int(i) for i in ids})], "can_id long")
     masked = frames.select(*FRAME_COLUMNS).withColumn("can_id", can.base_id("can_id"))
-    if not ids:
-        kept = masked.where(F.lit(False))
-    elif len(ids) <= INLINE_ID_LIMIT:
-        kept = masked.where(F.col("can_id").isin(*ids))
-    else:
-        allow = frames.sparkSession.createDataFrame([(i,) for i in ids], "can_id long")
-        kept = masked.join(F.broadcast(allow), "can_id", "left_semi").select(*FRAME_COLUMNS)
+    kept = masked.join(allowed, "can_id", "left_semi").select(*FRAME_COLUMNS)
     return distinct_rows(kept, ("session_id", "seq"))
 
 

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.time import event_time
 
+# Buckets of the registry table, by session.
+REGISTRY_BUCKETS = 16
 REPORT_COLUMNS = ("vehicle_id", "firmware", "clock_source", "unit_serial")
 
 
+def registry_bucket() -> Column:
+    return F.pmod(F.xxhash64("session_id"), F.lit(REGISTRY_BUCKETS)).cast("int")
+
+
 def merge_session_registry(reports: DataFrame) -> DataFrame:
     """One current row per session from repeated, possibly corrected, reports.
 

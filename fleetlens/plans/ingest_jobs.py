@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.operators import ingest
 from fleetlens.session import new_run_dir
 from fleetlens.sources.schemas import IMU, LIDAR
-from fleetlens.sources.tables import read_table
+from fleetlens.sources.tables import read_table, write_and_read
 
 IMU_COLUMNS = [f.name for f in IMU.fields]
 POINT_COLUMNS = [f.name for f in LIDAR.fields]
@@ -60,9 +60,15 @@ def ingest_lidar_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def convert_lidar_returns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Polar returns converted to Cartesian points in the point table's layout."""
-    outcomes = ingest.lidar_returns_outcomes(read_table(spark, data_dir, "lidar_returns"))
-    return _ingest(spark, outcomes, "convert_lidar_returns", POINT_COLUMNS, out_dir)
+    """Polar returns converted to Cartesian points in the point table's layout.
+
+    The clean folder holds exactly the columns of the point table; returns that
+    cannot be converted keep their raw values in the quarantine folder.
+    """
+    path = out_dir or new_run_dir(spark, "convert_lidar_returns")
+    returns = read_table(spark, data_dir, "lidar_returns")
+    ingest.rejected_returns(returns).write.parquet(f"{path}/outcome={ingest.QUARANTINED}")
+    return write_and_read(ingest.lidar_to_cartesian(returns).select(*POINT_COLUMNS), f"{path}/outcome={ingest.CLEAN}")
 
 
 def ingest_can_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

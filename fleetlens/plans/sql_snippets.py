@@ -6,10 +6,6 @@ def byte_at(i: int, data: str = "data") -> str:
     return f"coalesce(try_cast('0x' || nullif(substr(hex({data}), {2 * i + 1}, 2), '') AS INTEGER), 0)"
 
 
-def floor_div(expr: str, n: int) -> str:
-    return f"(({expr}) - ((({expr}) % {n}) + {n}) % {n}) // {n}"
-
-
 DECODED_OBD_CTE = f"""
 decoded AS (
   SELECT session_id, vehicle_id, seq, timestamp_ns,

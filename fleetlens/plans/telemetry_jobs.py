@@ -8,7 +8,9 @@ from fleetlens.operators import diagnostics, motion, registry
 from fleetlens.plans.sql_snippets import BOOT_EPOCH_CTE
 from fleetlens.session import new_run_dir
 from fleetlens.sources import telemetry_files as files
-from fleetlens.sources.tables import read_table, table_path, write_and_read
+from fleetlens.sources.bucketed import merge_into, read_bucketed
+from fleetlens.sources.schemas import BOOT_SESSIONS
+from fleetlens.sources.tables import read_table, table_path
 
 _FUSED_TICKS = "(SELECT * FROM fused QUALIFY row_number() OVER (PARTITION BY session_id, timestamp_ns) = 1)"
 _FUSED_ROWS = "(SELECT * FROM fused QUALIFY row_number() OVER (PARTITION BY session_id, timestamp_ns, source_file) = 1)"
@@ -148,13 +150,6 @@ QUALIFY row_number() OVER (PARTITION BY session_id, timestamp_ns
                            ORDER BY stamp DESC NULLS LAST, fseq DESC NULLS LAST, source_file DESC) = 1
 """
 
-APPROX_SPEED_QUANTILES_EXACT_SQL = f"""
-SELECT vehicle_id, count(*) AS samples,
-       quantile_disc(speed_mps::DOUBLE, 0.5) AS p50_mps, quantile_disc(speed_mps::DOUBLE, 0.9) AS p90_mps,
-       quantile_disc(speed_mps::DOUBLE, 0.99) AS p99_mps
-FROM {_FUSED_TICKS} GROUP BY 1
-"""
-
 
 def _fused(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fused")
@@ -191,9 +186,28 @@ def upsert_fused_uploads(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def merge_session_registry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Current registry row per session, written as the session registry table."""
+    """Merge boot reports into the session registry table: one current row per session.
+
+    Run again on the same ``out_dir`` with newer reports, it replaces older ones.  All
+    distinct reports are kept beside the registry, since a session's boot clock and
+    number of reports depend on them.
+    """
     path = out_dir or new_run_dir(spark, "merge_session_registry")
-    return write_and_read(registry.merge_session_registry(_reports(spark, data_dir)), path)
+    reports, bucket = _reports(spark, data_dir), registry.registry_bucket()
+
+    def all_distinct(known: DataFrame | None, new: DataFrame) -> DataFrame:
+        return (new if known is None else known.unionByName(new)).dropDuplicates()
+
+    merge_into(spark, f"{path}/reports", BOOT_SESSIONS, reports, bucket, all_distinct)
+    touched = reports.select("session_id").distinct()
+    known = read_bucketed(spark, f"{path}/reports", BOOT_SESSIONS)
+    rows = registry.merge_session_registry(known.join(touched, "session_id", "left_semi"))
+
+    def newest(old: DataFrame | None, new: DataFrame) -> DataFrame:
+        return new if old is None else old.join(touched, "session_id", "left_anti").unionByName(new)
+
+    merge_into(spark, f"{path}/registry", rows.schema, rows, bucket, newest)
+    return read_bucketed(spark, f"{path}/registry", rows.schema)
 
 
 def attach_event_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,12 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Streaming deduplication and window state can grow large: keep it in
-    # RocksDB on executor disks, checkpointed as changelogs, not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Lets a join whose result is grouped by the same key still split a hot session.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 

@@ -21,28 +21,36 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def path_status(spark: SparkSession, path: str) -> str | None:
+    """``"file"``, ``"folder"`` or None if nothing is there, in any store that Spark reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not store.exists(target):
+        return None
+    return "folder" if store.getFileStatus(target).isDirectory() else "file"
+
+
 def read_table_stream(
     spark: SparkSession,
     data_dir: str,
     name: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Streaming scan of one table: Parquet files in ``data_dir`` named
-    ``<name>.parquet`` or ``<name>_<digits>...parquet`` become micro-batches as
-    they arrive (so ``lidar_000.parquet`` belongs to ``lidar`` and not to
-    ``lidar_returns``)."""
+    """Streaming scan of one table, whose files become micro-batches as they arrive.
+
+    If ``<name>.parquet`` is a folder, all Parquet files in it belong to the table.
+    Otherwise those in ``data_dir`` named ``<name>.parquet`` or
+    ``<name>_<digits>...parquet`` do (so ``lidar_000.parquet`` belongs to ``lidar``
+    and not to ``lidar_returns``)."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    folder = table_path(data_dir, name)
+    if path_status(spark, folder) == "folder":
+        return reader.parquet(folder)
     return reader.option("pathGlobFilter", f"{name}{{,_[0-9]*}}.parquet").parquet(data_dir)
 
 
-def read_sensor_log(spark: SparkSession, path: str, kind: str, streaming: bool = False) -> DataFrame:
-    """Typed scan of a folder of recorded rows of one kind (``imu``, ``lidar``, ...)."""
-    reader = spark.readStream if streaming else spark.read
-    return reader.schema(SCHEMAS[kind]).parquet(path)
-
-
 def write_and_read(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), **options: str) -> DataFrame:
     """Write ``df`` as Parquet to a new ``path`` (failing if it exists) and
     return the written table, read with ``df``'s own schema so that an empty

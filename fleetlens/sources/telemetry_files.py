@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from fleetlens.functions.time import PERIOD_NS, floor_div
 from fleetlens.operators.diagnostics import file_name_parts
-from pyspark.sql.types import LongType, StructField, StructType
-
 from fleetlens.sources.schemas import FUSED, FUSED_COLUMNS
+from fleetlens.sources.bucketed import merge_into, read_bucketed
 
 EXPORT_COLUMNS = ("session_id", "vehicle_id", *FUSED_COLUMNS)
 # Row-group size and codec of exported files, as onboard.
 ROWS_PER_GROUP = 1000
 COMPRESSION = "snappy"
+# A write makes at most this many files for each period.
+FILES_PER_PERIOD = 8
 
 
 def read_fused_telemetry(spark: SparkSession, path: str) -> DataFrame:
@@ -42,9 +43,7 @@ def write_telemetry(
     sub-folder per ``period`` of uptime, schema embedded, with row groups of at
     most ``rows_per_group`` rows.  Any write error fails the job."""
     out = df.select(*EXPORT_COLUMNS).withColumn("period", floor_div("timestamp_ns", period_ns))
-    # Cluster rows of one (period, session) together so each task writes few,
-    # time-ordered files per period instead of one file per period per task.
-    out = out.repartition("period", "session_id").sortWithinPartitions("period", "session_id", "timestamp_ns")
+    out = by_period_files(out)
     (
         out.write.mode(mode)
         .option("compression", compression)
@@ -54,6 +53,13 @@ def write_telemetry(
     )
 
 
+def by_period_files(rows: DataFrame) -> DataFrame:
+    """Rows with a ``period``, dealt so that a write partitioned by it makes at most
+    FILES_PER_PERIOD time-ordered files for each, however many sessions and tasks there are."""
+    file = F.pmod(F.xxhash64("session_id"), F.lit(FILES_PER_PERIOD))
+    return rows.repartition("period", file).sortWithinPartitions("period", "session_id", "timestamp_ns")
+
+
 def read_exported(spark: SparkSession, path: str) -> DataFrame:
     """An exported folder: the typed columns plus the ``period`` of each sub-folder."""
     schema = StructType([*[FUSED[c] for c in EXPORT_COLUMNS], StructField("period", LongType())])
@@ -102,31 +108,11 @@ def merge_bucket(buckets: int = MERGE_BUCKETS) -> F.Column:
 
 
 def upsert_into(spark: SparkSession, table_path: str, uploads: DataFrame, buckets: int = MERGE_BUCKETS) -> None:
-    """Merge uploads into the bucketed telemetry table at ``table_path``.
-
-    Only the buckets the uploads touch are read (a semi-join on the bucket
-    column prunes the rest at run time) and merged with the uploads; a dynamic
-    partition overwrite then replaces exactly those buckets.  Spark stages the
-    new files and swaps the buckets in only when the whole job commits, so a
-    failed merge leaves the table as it was, and rerunning the same uploads
-    rewrites the same buckets with the same rows.
-    """
-    columns = [f.name for f in FUSED.fields]
-    batch = uploads.select(*columns)
-    touched = batch.select(merge_bucket(buckets).alias("bucket")).distinct()
-    try:
-        existing = spark.read.parquet(table_path).join(touched, "bucket", "left_semi").select(*columns)
-    except AnalysisException:
-        existing = None
-    merged = merge_uploads(existing, batch).withColumn("bucket", merge_bucket(buckets))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table_path)
-    )
+    """Merge uploads into the bucketed telemetry table at ``table_path``; merging the
+    same uploads again leaves it as it is (see :func:`merge_into`)."""
+    merge_into(spark, table_path, FUSED, uploads.select(*FUSED.fieldNames()), merge_bucket(buckets), merge_uploads)
 
 
 def read_merged(spark: SparkSession, table_path: str) -> DataFrame:
     """The merged telemetry table without its bucket column."""
-    return spark.read.parquet(table_path).select(*[f.name for f in FUSED.fields])
+    return read_bucketed(spark, table_path, FUSED)

@@ -1,94 +1,178 @@
 """Streaming jobs over arriving telemetry files.
 
-Copies of a row can arrive in different micro-batches or after a restart; they
-are removed by streaming deduplication on the row identity, whose state lives
-in the checkpoint.  Without a watermark that state keeps every identity seen;
-``watermark`` (a delay such as ``"1 hour"`` on wall-clock event time) bounds it,
-at the price of ignoring copies and rows that arrive later than the delay.
+Copies of a row can arrive in different micro-batches or after a restart.  Each
+micro-batch is therefore compared with the rows already stored in the partitions
+it touches, and only rows that are new are added.  No row is ever too late, and
+there is no streaming state that grows: what has been seen is the table itself.
+
+Reports are kept current with the data: every micro-batch recomputes the sessions
+it has new rows of, and only those.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fleetlens.functions.time import PERIOD_NS, event_time, floor_div
+from fleetlens.functions.time import PERIOD_NS, floor_div
 from fleetlens.operators import diagnostics, fusion, health, ingest, motion, obd
-from fleetlens.operators.registry import boot_epochs
 from fleetlens.operators.rows import with_reject_reason
 from fleetlens.session import new_run_dir
 from fleetlens.sources import telemetry_files as files
 from fleetlens.sources.schemas import CAN_FRAMES, FUSED, IMU, LIDAR, LIDAR_RETURNS, METRICS_LOG
-from fleetlens.sources.tables import read_table, read_table_stream
+from fleetlens.sources.tables import path_status, read_table, read_table_stream
 
-DECODED_SCHEMA = (
-    "session_id long, vehicle_id long, seq long, timestamp_ns long, pid int, "
-    "speed_mps double, rpm double, throttle_pct double"
-)
-WINDOW_UPDATE_SCHEMA = (
-    "session_id long, window_start timestamp, window_end timestamp, speed_sum double, rpm_sum double, "
-    "samples long, batch_id long"
-)
+# Partitions of stored rows and reports, by session.
+SESSION_PARTS = 32
 
+Prepare = Callable[[DataFrame], DataFrame]
 
-def _dirs(spark: SparkSession, job: str, out_dir: str | None) -> tuple[str, str]:
-    base = out_dir or new_run_dir(spark, job)
-    return f"{base}/data", f"{base}/checkpoint"
 
+def _session_part() -> Column:
+    return F.pmod(F.xxhash64("session_id"), F.lit(SESSION_PARTS)).cast("int")
 
-def _run(writer, path: str | None = None) -> None:
-    """Process everything available now, in as many micro-batches as needed, then stop."""
-    query = writer.trigger(availableNow=True).start(path) if path else writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
 
+def add_new_rows(
+    batch: DataFrame,
+    batch_id: int,
+    path: str,
+    identity: Sequence[str],
+    partitions: Sequence[str],
+    options: dict[str, str] | None = None,
+) -> None:
+    """Adds those rows of a micro-batch that the table at ``path`` does not hold yet.
 
-def _deduplicate(df: DataFrame, identity: list[str], watermark: str | None, reports: DataFrame | None = None) -> DataFrame:
-    if watermark is None:
-        return df.dropDuplicates(identity)
-    epochs = boot_epochs(reports)
-    timed = df.join(epochs, "session_id", "left").withColumn(
-        "__event_time", event_time(F.coalesce(F.col("boot_epoch_ns"), F.lit(0)))
-    ).drop("boot_epoch_ns")
-    return timed.withWatermark("__event_time", watermark).dropDuplicatesWithinWatermark(identity).drop("__event_time")
+    ``partitions`` are columns that depend on ``identity`` alone: only the partitions that
+    the batch touches are read.  Every batch writes folders of its own, and replaces
+    them if it runs again after a failure.
+    """
+    spark, rows = batch.sparkSession, batch.dropDuplicates([*identity])
+    if path_status(spark, path) is not None:
+        stored = spark.read.schema(_with_partitions(batch, partitions)).parquet(path).where(F.col("batch_id") != batch_id)
+        touched = batch.select(*partitions).distinct()
+        known = stored.join(touched, [*partitions], "left_semi").select(*identity)
+        rows = rows.join(known, [*identity], "left_anti").select(*batch.columns)
+    # Bounds the files that a batch adds to a partition, and keeps them in time order.
+    file = F.pmod(F.xxhash64("session_id"), F.lit(files.FILES_PER_PERIOD))
+    rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long")).repartition(*partitions, file)
+    writer = rows.sortWithinPartitions(*partitions, *identity).write.mode("overwrite").options(**(options or {}))
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partitions, "batch_id").parquet(path)
+
+
+def _with_partitions(batch: DataFrame, partitions: Sequence[str]) -> StructType:
+    own = [f for f in batch.schema.fields if f.name not in partitions]
+    return StructType([*own, *[batch.schema[p] for p in partitions]]).add("batch_id", "long")
+
+
+def refresh_sessions(batch: DataFrame, rows: str, results: str, compute: Prepare) -> None:
+    """Recomputes the results of all sessions in a micro-batch from their stored rows.
+
+    Results lie in parts by session.  A part is rewritten as a whole, with the results
+    of its other sessions as they were, and with an empty row, so that it is replaced
+    even when its sessions have no results any more.
+    """
+    spark = batch.sparkSession
+    sessions = batch.select("session_id").distinct().withColumn("part", _session_part())
+    parts = sessions.select("part").distinct()
+    source = StructType([f for f in batch.schema.fields if f.name != "part"]).add("part", "integer")
+    stored = spark.read.schema(source).parquet(rows).join(sessions, ["session_id", "part"], "left_semi")
+    fresh = compute(stored.drop("part", "batch_id"))
+    current = fresh.withColumn("part", _session_part())
+    if path_status(spark, results) is not None:
+        before = spark.read.schema(current.schema).parquet(results).where("session_id is not null")
+        others = before.join(parts, "part", "left_semi").join(sessions, "session_id", "left_anti")
+        current = current.unionByName(others)
+    current = current.unionByName(parts, allowMissingColumns=True).repartition("part")
+    current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(results)
+
+
+def _start(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    base: str,
+    identity: Sequence[str],
+    prepare: Prepare = lambda rows: rows.withColumn("part", _session_part()),
+    partitions: Sequence[str] = ("part",),
+    report: Prepare | None = None,
+    max_files_per_trigger: int | None = None,
+    options: dict[str, str] | None = None,
+):
+    """Starts a query that stores the distinct rows of a table in ``base/data`` and keeps
+    ``report`` of them current in ``base/report``, for all files that are there now."""
 
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        add_new_rows(prepare(batch), batch_id, f"{base}/data", identity, partitions, options)
+        if report is not None:
+            refresh_sessions(prepare(batch), f"{base}/data", f"{base}/report", report)
 
-def stream_decode_obd(
+    stream = read_table_stream(spark, data_dir, name, max_files_per_trigger)
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{base}/checkpoint")
+    return writer.trigger(availableNow=True).start()
+
+
+def _finish(*queries) -> None:
+    for query in queries:
+        query.awaitTermination()
+    for query in queries:
+        if query.exception() is not None:
+            raise query.exception()
+
+
+def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A stored table's own columns; empty if no file has arrived yet."""
+    if path_status(spark, path) is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def _report(
     spark: SparkSession,
     data_dir: str,
-    out_dir: str | None = None,
-    max_files_per_trigger: int | None = None,
-    watermark: str | None = None,
+    job: str,
+    name: str,
+    schema: StructType,
+    identity: Sequence[str],
+    compute: Prepare,
+    out_dir: str | None,
+    max_files_per_trigger: int | None,
+) -> DataFrame:
+    base = out_dir or new_run_dir(spark, job)
+    _finish(_start(spark, data_dir, name, base, identity, report=compute, max_files_per_trigger=max_files_per_trigger))
+    result = compute(spark.createDataFrame([], schema)).schema
+    return _read(spark, f"{base}/report", result).where("session_id is not null")
+
+
+def stream_decode_obd(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Continuously decode OBD-II responses into the signal table."""
-    data, checkpoint = _dirs(spark, "stream_decode_obd", out_dir)
-    frames = read_table_stream(spark, data_dir, "can_frames", max_files_per_trigger)
-    decoded = obd.decode_obd(frames, distinct=False)
-    reports = read_table(spark, data_dir, "boot_sessions") if watermark else None
-    decoded = _deduplicate(decoded, ["session_id", "seq"], watermark, reports)
-    _run(decoded.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append"), data)
-    return spark.read.schema(DECODED_SCHEMA).parquet(data)
+    base = out_dir or new_run_dir(spark, "stream_decode_obd")
+
+    def decode(frames: DataFrame) -> DataFrame:
+        return obd.decode_obd(frames, distinct=False).withColumn("part", _session_part())
+
+    _finish(_start(spark, data_dir, "can_frames", base, ["session_id", "seq"], decode, max_files_per_trigger=max_files_per_trigger))
+    return _read(spark, f"{base}/data", obd.decode_obd(spark.createDataFrame([], CAN_FRAMES), distinct=False).schema)
 
 
 def stream_ingest_imu_log(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    max_files_per_trigger: int | None = None,
-    watermark: str | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Continuously ingest IMU samples into the clean table, quarantining invalid ones."""
-    data, checkpoint = _dirs(spark, "stream_ingest_imu_log", out_dir)
-    samples = read_table_stream(spark, data_dir, "imu", max_files_per_trigger)
-    reports = read_table(spark, data_dir, "boot_sessions") if watermark else None
-    distinct = _deduplicate(samples, ["session_id", "seq"], watermark, reports)
-    checked = with_reject_reason(distinct, ingest.imu_rules()).withColumn(
-        "outcome", F.when(F.col("reject_reason").isNull(), ingest.CLEAN).otherwise(ingest.QUARANTINED)
-    )
-    writer = checked.writeStream.format("parquet").option("checkpointLocation", checkpoint).partitionBy("outcome")
-    _run(writer, data)
-    return ingest.read_clean(spark, data, checked.schema).select(*[f.name for f in IMU.fields])
+    base = out_dir or new_run_dir(spark, "stream_ingest_imu_log")
+
+    def check(samples: DataFrame) -> DataFrame:
+        checked = with_reject_reason(samples, ingest.imu_rules())
+        outcome = F.when(F.col("reject_reason").isNull(), ingest.CLEAN).otherwise(ingest.QUARANTINED)
+        return checked.withColumns({"outcome": outcome, "part": _session_part()})
+
+    identity, partitions = ["session_id", "seq"], ["outcome", "part"]
+    _finish(_start(spark, data_dir, "imu", base, identity, check, partitions, max_files_per_trigger=max_files_per_trigger))
+    return _read(spark, f"{base}/data", StructType([*IMU.fields]).add("outcome", "string")).where(F.col("outcome") == ingest.CLEAN).drop("outcome")
 
 
 def export_fused_stream(
@@ -96,216 +180,85 @@ def export_fused_stream(
     data_dir: str,
     out_dir: str | None = None,
     max_files_per_trigger: int | None = None,
-    watermark: str | None = None,
     rows_per_group: int = files.ROWS_PER_GROUP,
 ) -> DataFrame:
     """Continuously append distinct fused ticks to per-period Parquet folders."""
-    data, checkpoint = _dirs(spark, "export_fused_stream", out_dir)
-    fused = read_table_stream(spark, data_dir, "fused", max_files_per_trigger)
-    reports = read_table(spark, data_dir, "boot_sessions") if watermark else None
-    distinct = _deduplicate(fused.select(*files.EXPORT_COLUMNS), ["session_id", "timestamp_ns"], watermark, reports)
-    out = distinct.withColumn("period", floor_div("timestamp_ns", PERIOD_NS))
-    writer = (
-        out.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .option("compression", files.COMPRESSION)
-        .option("parquet.block.row.count.limit", str(rows_per_group))
-        .partitionBy("period")
+    base = out_dir or new_run_dir(spark, "export_fused_stream")
+    options = {"compression": files.COMPRESSION, "parquet.block.row.count.limit": str(rows_per_group)}
+
+    def by_period(rows: DataFrame) -> DataFrame:
+        return rows.select(*files.EXPORT_COLUMNS).withColumn("period", floor_div("timestamp_ns", PERIOD_NS))
+
+    identity = ["session_id", "timestamp_ns"]
+    _finish(
+        _start(
+            spark, data_dir, "fused", base, identity, by_period, ["period"],
+            max_files_per_trigger=max_files_per_trigger, options=options,
+        )
     )
-    _run(writer, data)
-    return files.period_summary(files.read_exported(spark, data))
+    return files.period_summary(files.read_exported(spark, f"{base}/data"))
 
 
 def stream_speed_rpm_per_second(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    max_files_per_trigger: int | None = None,
-    watermark: str | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Streaming one-second windows of mean speed and rpm per session.
-
-    The windowed aggregate is kept in streaming state; each micro-batch writes
-    the windows it changed, tagged with its batch id, and each batch's folder is
-    overwritten if the batch is replayed after a failure.  The current value of
-    a window is its row from the latest batch.
-    """
-    data, checkpoint = _dirs(spark, "stream_speed_rpm_per_second", out_dir)
+    """One-second windows of mean speed and rpm per session, each stored once and
+    replaced when a later file adds to it."""
     reports = read_table(spark, data_dir, "boot_sessions")
-    fused = read_table_stream(spark, data_dir, "fused", max_files_per_trigger).select(
-        "session_id", "timestamp_ns", "speed_mps", "rpm"
-    )
-    epochs = boot_epochs(reports)
-    timed = fused.join(epochs, "session_id", "left").withColumn(
-        "event_time", event_time(F.coalesce(F.col("boot_epoch_ns"), F.lit(0)))
-    )
-    # One event-time watermark serves both the copy removal and the windows.
-    if watermark is None:
-        timed = timed.dropDuplicates(["session_id", "timestamp_ns"])
-    else:
-        timed = timed.withWatermark("event_time", watermark).dropDuplicatesWithinWatermark(["session_id", "timestamp_ns"])
-    windows = timed.groupBy("session_id", F.window("event_time", "1 second").alias("w")).agg(
-        F.sum(F.col("speed_mps").cast("double")).alias("speed_sum"),
-        F.sum(F.col("rpm").cast("double")).alias("rpm_sum"),
-        F.count(F.lit(1)).alias("samples"),
-    )
-    updates = windows.select(
-        "session_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "speed_sum", "rpm_sum", "samples"
-    )
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{data}/batch={batch_id}"
-        )
-
-    _run(updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch))
-    return current_windows(spark, data)
 
+    def windows(ticks: DataFrame) -> DataFrame:
+        return motion.speed_rpm_by_window(ticks, reports)
 
-def current_windows(spark: SparkSession, path: str) -> DataFrame:
-    """Latest state of every window from a folder of per-batch window updates."""
-    updates = spark.read.schema(WINDOW_UPDATE_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
-    latest = updates.groupBy("session_id", "window_start").agg(
-        F.max_by(F.struct("window_end", "speed_sum", "rpm_sum", "samples"), "batch_id").alias("s")
-    )
-    return latest.select(
-        "session_id",
-        "window_start",
-        F.col("s.window_end").alias("window_end"),
-        (F.col("s.speed_sum") / F.col("s.samples")).alias("avg_speed_mps"),
-        (F.col("s.rpm_sum") / F.col("s.samples")).alias("avg_rpm"),
-        F.col("s.samples").alias("samples"),
+    return _report(
+        spark, data_dir, "stream_speed_rpm_per_second", "fused", FUSED, ["session_id", "timestamp_ns"], windows, out_dir, max_files_per_trigger
     )
 
 
-def _distinct_writer(
-    spark: SparkSession,
-    data_dir: str,
-    name: str,
-    identity: list[str],
-    job: str,
-    out_dir: str | None,
-    max_files_per_trigger: int | None,
-    watermark: str | None,
-):
-    """A streaming writer appending the distinct rows of a table to a Parquet
-    folder, and that folder."""
-    data, checkpoint = _dirs(spark, job, out_dir)
-    rows = read_table_stream(spark, data_dir, name, max_files_per_trigger)
-    reports = read_table(spark, data_dir, "boot_sessions") if watermark else None
-    distinct = _deduplicate(rows, identity, watermark, reports)
-    return distinct.writeStream.format("parquet").option("checkpointLocation", checkpoint), data
-
-
-def _run_together(writers: list[tuple[object, str]]) -> None:
-    """Start independent streaming queries at once and wait for all of them."""
-    queries = [w.trigger(availableNow=True).start(path) for w, path in writers]
-    for q in queries:
-        q.awaitTermination()
-    for q in queries:
-        if q.exception() is not None:
-            raise q.exception()
-
-
-def _ingest_distinct(
-    spark: SparkSession,
-    data_dir: str,
-    name: str,
-    identity: list[str],
-    job: str,
-    out_dir: str | None,
-    max_files_per_trigger: int | None,
-    watermark: str | None,
-) -> str:
-    """Continuously append the distinct rows of a table to a Parquet folder; returns it."""
-    writer, data = _distinct_writer(spark, data_dir, name, identity, job, out_dir, max_files_per_trigger, watermark)
-    _run_together([(writer, data)])
-    return data
-
-
 def stream_metrics_report(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    max_files_per_trigger: int | None = None,
-    watermark: str | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Five-second metrics reports over the continuously ingested metrics log.
-
-    A report's window is anchored at the session's first row, which is known
-    only once the earliest row has arrived, so reports are derived from the
-    deduplicated log table that the stream keeps up to date.
-    """
-    data = _ingest_distinct(
-        spark, data_dir, "metrics_log", ["session_id", "seq"], "stream_metrics_report", out_dir, max_files_per_trigger, watermark
+    """Five-second metrics reports of each session, current after every micro-batch."""
+    return _report(
+        spark, data_dir, "stream_metrics_report", "metrics_log", METRICS_LOG, ["session_id", "seq"], health.metrics_report, out_dir, max_files_per_trigger
     )
-    return health.metrics_report(spark.read.schema(METRICS_LOG).parquet(data))
 
 
 def stream_dropout_alerts(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    max_files_per_trigger: int | None = None,
-    watermark: str | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """IMU dropouts longer than 5 ms over the continuously ingested samples.
+    """IMU dropouts longer than 5 ms, current after every micro-batch: a late sample
+    that fills a gap takes its alert back."""
 
-    A late sample can fill a gap seen earlier, so alerts are derived from the
-    deduplicated sample table rather than emitted from partial order.
-    """
-    data = _ingest_distinct(
-        spark, data_dir, "imu", ["session_id", "seq"], "stream_dropout_alerts", out_dir, max_files_per_trigger, watermark
-    )
-    gaps = diagnostics.dropouts(spark.read.schema(IMU).parquet(data), diagnostics.MAX_GAP_NS["imu"])
-    return gaps
+    def gaps(samples: DataFrame) -> DataFrame:
+        return diagnostics.dropouts(samples, diagnostics.MAX_GAP_NS["imu"])
+
+    return _report(spark, data_dir, "stream_dropout_alerts", "imu", IMU, ["session_id", "seq"], gaps, out_dir, max_files_per_trigger)
 
 
 def stream_sudden_acceleration(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    max_files_per_trigger: int | None = None,
-    watermark: str | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Sudden-acceleration episodes over the continuously ingested fused ticks."""
-    data = _ingest_distinct(
-        spark,
-        data_dir,
-        "fused",
-        ["session_id", "timestamp_ns"],
-        "stream_sudden_acceleration",
-        out_dir,
+    """Sudden-acceleration episodes, current after every micro-batch."""
+    return _report(
+        spark, data_dir, "stream_sudden_acceleration", "fused", FUSED, ["session_id", "timestamp_ns"], motion.acceleration_episodes, out_dir,
         max_files_per_trigger,
-        watermark,
     )
-    return motion.acceleration_episodes(spark.read.schema(FUSED).parquet(data))
 
 
 def stream_fuse_sensor_clips(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    max_files_per_trigger: int | None = None,
-    watermark: str | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Fused rows per tick over continuously ingested IMU, LiDAR and CAN clips.
 
-    One streaming job per sensor table keeps its deduplicated rows current;
-    the fusion, whose attitude and held signals depend on every earlier tick of
-    the session, is then computed over those tables, so a late row lands in
-    its own tick exactly as in batch.
+    One streaming query per sensor table keeps its distinct rows; the fusion,
+    whose attitude and held signals depend on every earlier tick of the
+    session, is then computed over those tables, so a late row lands in its own
+    tick exactly as in batch.
     """
     base = out_dir or new_run_dir(spark, "stream_fuse_sensor_clips")
     schemas = {"imu": IMU, "lidar": LIDAR, "lidar_returns": LIDAR_RETURNS, "can_frames": CAN_FRAMES}
-    writers = {
-        name: _distinct_writer(
-            spark, data_dir, name, ["session_id", "seq"], "stream_fuse_sensor_clips", f"{base}/{name}",
-            max_files_per_trigger, watermark,
-        )
-        for name in schemas
-    }
-    _run_together(list(writers.values()))
-    tables = {name: spark.read.schema(schemas[name]).parquet(path) for name, (_, path) in writers.items()}
+    identity = ["session_id", "seq"]
+    _finish(*[_start(spark, data_dir, n, f"{base}/{n}", identity, max_files_per_trigger=max_files_per_trigger) for n in schemas])
+    tables = {name: _read(spark, f"{base}/{name}/data", schema) for name, schema in schemas.items()}
     points = fusion.sensor_points(tables["lidar"], tables["lidar_returns"])
     return fusion.fuse(tables["imu"], points, tables["can_frames"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.geometry import in_forward_sector
 from fleetlens.functions.quaternion import GRAVITY, tilt
 from fleetlens.operators import attitude, health, motion, obd, ticks
-from fleetlens.operators.ingest import lidar_returns_outcomes
+from fleetlens.operators.ingest import lidar_to_cartesian, rejected_returns
 from fleetlens.sources.telemetry_files import write_telemetry
 from tests.builders import table
 
@@ -67,10 +67,10 @@ def test_ring_zero_return_to_cartesian(spark):
         {"seq": 2, "timestamp_ns": 0, "range_m": 0.0, "azimuth_rad": 1.0, "ring_id": 5},
         {"seq": 3, "timestamp_ns": 0, "range_m": 5.0, "azimuth_rad": 0.0, "ring_id": 16},
     ])
-    out = {r.seq: r for r in lidar_returns_outcomes(returns).collect()}
+    out = {r.seq: r for r in lidar_to_cartesian(returns).collect()}
     assert (out[1].x, out[1].y, out[1].z) == pytest.approx((9.659258, 0.0, -2.588190), abs=1e-6)
-    assert (out[2].x, out[2].y, out[2].z) == (0.0, 0.0, 0.0) and out[2].outcome == "clean"
-    assert out[3].outcome == "quarantined" and out[3].reject_reason == "unknown_ring"
+    assert (out[2].x, out[2].y, out[2].z) == (0.0, 0.0, 0.0) and set(out) == {1, 2}
+    assert [(r.seq, r.range_m, r.reject_reason) for r in rejected_returns(returns).collect()] == [(3, 5.0, "unknown_ring")]
 
 
 def test_forward_sector_bounds(spark):

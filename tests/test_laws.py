@@ -3,12 +3,12 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.operators import ingest, obd
 from fleetlens.plans import ingest_jobs, telemetry_jobs
-from fleetlens.plans.sql_snippets import DECODED_OBD_CTE
-from fleetlens.sources.schemas import FUSED_COLUMNS
+from fleetlens.sources.schemas import FUSED, FUSED_COLUMNS
 from fleetlens.sources.tables import read_table
 from fleetlens.streaming import jobs as stream_jobs
 from tests.compare import assert_same, duckdb_result
@@ -62,12 +62,6 @@ def test_quarantine_keeps_invalid_rows_with_reasons(spark, odd, tmp_path):
     assert clean.count() + len(quarantined) == read_table(spark, odd, "imu").dropDuplicates(["session_id", "seq"]).count()
 
 
-def test_streaming_dedup_with_a_watermark(spark, sf001, tmp_path):
-    got = stream_jobs.stream_decode_obd(spark, sf001, out_dir=str(tmp_path / "s"), watermark="3650 days").toPandas()
-    expected = duckdb_result(sf001, f"WITH {DECODED_OBD_CTE} SELECT * FROM signals")
-    assert_same(got, expected)
-
-
 def test_partial_merges_equal_one_merge(spark, sf001, tmp_path):
     from fleetlens.sources.telemetry_files import merge_uploads, read_merged, upsert_into
 
@@ -94,22 +88,46 @@ def test_written_tables_read_back_when_empty(spark, sf001, tmp_path):
     assert ingest_jobs.ingest_can_log(spark, str(empty), out_dir=str(tmp_path / "can")).count() == 0
 
 
-def test_streaming_windows_with_a_watermark(spark, sf001, tmp_path):
+def test_a_merge_keeps_rows_of_a_table_without_a_column(spark, sf001, tmp_path):
+    from fleetlens.sources.telemetry_files import merge_bucket, read_merged, upsert_into
+
+    fused = read_table(spark, sf001, "fused")
+    old = fused.dropDuplicates(["session_id", "timestamp_ns"]).drop("rpm").withColumn("bucket", merge_bucket())
+    table = str(tmp_path / "table")
+    old.write.partitionBy("bucket").parquet(table)
+    upsert_into(spark, table, fused.limit(50))
+    assert read_merged(spark, table).count() == old.count()
+
+
+def test_a_merge_fails_on_a_table_that_cannot_be_read(spark, sf001, tmp_path):
+    from fleetlens.sources.telemetry_files import upsert_into
+
+    table = tmp_path / "table"
+    (table / "bucket=0").mkdir(parents=True)
+    (table / "bucket=0" / "part-0.parquet").write_text("made up for the test: no Parquet file")
+    with pytest.raises(Exception, match="(?i)parquet|bucket"):
+        upsert_into(spark, str(table), read_table(spark, sf001, "fused"))
+    assert (table / "bucket=0" / "part-0.parquet").exists()
+
+
+def test_registry_takes_newer_reports(spark, sf001, tmp_path):
+    from fleetlens.operators.registry import merge_session_registry
     from fleetlens.plans import telemetry_jobs
 
-    got = stream_jobs.stream_speed_rpm_per_second(spark, sf001, out_dir=str(tmp_path / "w"), watermark="3650 days")
-    expected = telemetry_jobs.speed_rpm_per_second(spark, sf001)
-    assert_same(got.toPandas(), expected.toPandas())
+    reports = read_table(spark, sf001, "boot_sessions")
+    halves = reports.randomSplit([0.5, 0.5], seed=4)
+    out = str(tmp_path / "registry")
+    for i, part in enumerate([halves[0], halves[1], halves[1]]):
+        part.write.parquet(str(tmp_path / f"in{i}" / "boot_sessions.parquet"))
+        found = telemetry_jobs.merge_session_registry(spark, str(tmp_path / f"in{i}"), out_dir=out)
+    assert_same(found.toPandas(), merge_session_registry(reports).toPandas())
 
 
-def test_other_streams_with_a_watermark(spark, sf001, tmp_path):
-    from fleetlens.plans import health_jobs
+def test_exports_make_few_files(spark, tmp_path):
+    from fleetlens.sources import telemetry_files as files
 
-    cases = [
-        (stream_jobs.stream_ingest_imu_log, ingest_jobs.ingest_imu_log),
-        (stream_jobs.export_fused_stream, telemetry_jobs.export_fused_telemetry),
-        (stream_jobs.stream_metrics_report, health_jobs.metrics_report),
-    ]
-    for i, (stream_job, batch_job) in enumerate(cases):
-        got = stream_job(spark, sf001, out_dir=str(tmp_path / f"s{i}"), watermark="3650 days").toPandas()
-        assert_same(got, batch_job(spark, sf001).toPandas())
+    columns = [f"cast(0 as {FUSED[c].dataType.simpleString()}) as {c}" for c in files.EXPORT_COLUMNS if c not in ("session_id", "timestamp_ns")]
+    rows = spark.range(0, 20_000, 1, 40).selectExpr("id % 500 as session_id", "(id div 500) * 3000000000 as timestamp_ns", *columns)
+    files.write_telemetry(rows, str(tmp_path / "out"))
+    for folder in (tmp_path / "out").glob("period=*"):
+        assert 0 < len(list(folder.glob("*.parquet"))) <= files.FILES_PER_PERIOD

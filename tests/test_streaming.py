@@ -9,6 +9,7 @@ from fleetlens.operators.fusion import fuse, sensor_points
 from fleetlens.plans import health_jobs, ingest_jobs, obd_jobs, quality_jobs, telemetry_jobs
 from fleetlens.sources.tables import read_table
 from fleetlens.streaming import jobs as stream_jobs
+from tests.builders import table
 from tests.compare import assert_same
 
 TABLES = ("boot_sessions", "imu", "lidar", "lidar_returns", "can_frames", "fused", "metrics_log")
@@ -103,3 +104,30 @@ def test_stream_fusion_equals_batch_after_restart(spark, sf001, tmp_path, landin
     t = {n: read_table(spark, sf001, n) for n in ("imu", "lidar", "lidar_returns", "can_frames")}
     expected = fuse(t["imu"], sensor_points(t["lidar"], t["lidar_returns"]), t["can_frames"]).toPandas()
     assert_same(final, expected)
+
+
+@pytest.mark.parametrize("stream_job,batch_job", CASES, ids=[c[0].__name__ for c in CASES])
+def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path, stream_job, batch_job):
+    for name in ("boot_sessions", "imu", "can_frames", "fused", "metrics_log"):
+        read_table(spark, sf001, name).repartition(2).write.parquet(str(tmp_path / "in" / f"{name}.parquet"))
+    found = stream_job(spark, str(tmp_path / "in"), out_dir=str(tmp_path / "out")).toPandas()
+    assert len(found) and assert_same(found, batch_job(spark, sf001).toPandas()) is None
+
+
+def test_alerts_exist_after_the_first_files_and_late_samples_take_them_back(spark, tmp_path):
+    # Made up for the test: two sessions with gaps; a late file fills that of session 1.
+    def samples(name, rows):
+        full = [{"session_id": s, "seq": q, "timestamp_ns": t * 1_000_000} for s, q, t in rows]
+        table(spark, "imu", full).coalesce(1).write.parquet(str(tmp_path / name))
+        (source,) = (tmp_path / name).glob("part-*.parquet")
+        (tmp_path / "in").mkdir(exist_ok=True)
+        os.link(source, tmp_path / "in" / f"imu_{name}.parquet")
+
+    def alerts():
+        found = stream_jobs.stream_dropout_alerts(spark, str(tmp_path / "in"), out_dir=str(tmp_path / "out"))
+        return sorted(r.session_id for r in found.collect())
+
+    samples("000", [(1, 0, 0), (1, 1, 1), (1, 2, 9), (2, 0, 0), (2, 1, 30)])
+    assert alerts() == [1, 2]
+    samples("001", [(1, 3, 4), (1, 4, 7), (2, 1, 30)])
+    assert alerts() == [2]
