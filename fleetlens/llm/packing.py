@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import functools
 import heapq
 import re
+import struct
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -15,8 +17,8 @@ from pyspark.sql import functions as F
 WINDOW = 4096
 # Windows that are balanced against each other at once.
 WINDOWS_AT_ONCE = 256
-# Words whose ids a task remembers; it starts anew when they are more.
-REMEMBERED_WORDS = 2_000_000
+# Words whose ids a worker remembers; it starts anew when they are more.
+REMEMBERED_WORDS = 500_000
 
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -26,40 +28,51 @@ PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 NOT_SPACE = re.compile("[\x1c-\x1f]")
 
 
+@functools.lru_cache(maxsize=1)
 def word_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
     """A function from a text to its token ids as little-endian unsigned 32-bit
     numbers, equal to the tokenizer's own result for tokenizers that drop white
     space and never join words across it.
 
-    Ids are looked up word by word; a word that is new is encoded once.
+    Ids are looked up word by word; a word that is new is encoded once, plain words
+    by the tokenizer's model alone.  A worker process keeps what it has learned for
+    its next tasks.
     """
-    from tokenizers import Tokenizer, normalizers, pre_tokenizers
+    from tokenizers import Tokenizer, pre_tokenizers
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    alone = Tokenizer.from_str(tokenizer_json)
-    alone.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-    alone.normalizer = normalizers.Lowercase()
+    model, by_bytes = tokenizer.model, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    letters = {ord(c): by_bytes.pre_tokenize_str(c)[0][0] for c in map(chr, range(97, 256)) if PLAIN.fullmatch(c)}
     known: dict[str, bytes] = {}
     parts: dict[str, bytes] = {}
 
     def packed(ids: list[int]) -> bytes:
-        return np.array(ids, "<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def whole(text: str) -> bytes:
         return packed(tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def part(text: str) -> bytes:
+    def by_model(word: str) -> bytes:
+        return packed([t.id for t in model.tokenize(word.translate(letters))])
+
+    plain_words = by_model if all(by_model(w) == whole(w) for w in ("the", "straße", "déjà", "ñandú")) else whole
+
+    def part(text: str, encode: Callable[[str], bytes]) -> bytes:
         ids = parts.get(text)
         if ids is None:
-            ids = parts[text] = whole(text)
+            if len(parts) >= REMEMBERED_WORDS:
+                parts.clear()
+            ids = parts[text] = encode(text)
         return ids
 
     def of(word: str) -> bytes:
         if len(known) >= REMEMBERED_WORDS:
             known.clear()
-            parts.clear()
         plain = PLAIN.fullmatch(word)
-        ids = part(plain[1].lower()) + (part(plain[2]) if plain[2] else b"") if plain else whole(word)
+        if plain:
+            ids = part(plain[1].lower(), plain_words) + (part(plain[2], whole) if plain[2] else b"")
+        else:
+            ids = whole(word)
         known[word] = ids
         return ids
 
