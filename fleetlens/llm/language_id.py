@@ -28,8 +28,8 @@ FAMILY_OF = {lang: family for family, langs in FAMILIES.items() for lang in lang
 # Byte trigrams are hashed into this many features.
 FEATURES = 4096
 # Bounds of the training sample: texts for each language, and for all together.
-TEXTS_PER_LANGUAGE = 1000
-TEXTS_IN_ALL = 6000
+TEXTS_PER_LANGUAGE = 500
+TEXTS_IN_ALL = 4000
 
 # Bytes as classifiers see them: letters in lower case, the rest a space.
 _BYTES = np.full(256, 32, np.uint8)
@@ -88,13 +88,14 @@ def fit_svm(x: np.ndarray, sides: np.ndarray, penalty: float = 1e-3, steps: int
     """Linear support vector machine with squared hinge loss, by accelerated
     gradient descent.  ``sides``: 1 or -1 for each row; both sides weigh the same."""
     share = np.where(sides > 0, 0.5 / max(1, (sides > 0).sum()), 0.5 / max(1, (sides < 0).sum()))
-    rate = 1 / (2 * float((share * ((x**2).sum(axis=1) + 1)).sum()) + penalty)
-    w = ahead = np.zeros(x.shape[1])
+    rate = 1 / (2 * float((share * (np.einsum("ij,ij->i", x, x) + 1)).sum()) + penalty)
+    sides, share = sides.astype(np.float32), share.astype(np.float32)
+    w = ahead = np.zeros(x.shape[1], np.float32)
     b = b_ahead = 0.0
     for t in range(1, steps + 1):
-        slack = np.maximum(0, 1 - sides * (x @ ahead + b_ahead)) * sides * share
-        w_new, b_new = ahead + rate * (2 * (slack @ x) - penalty * ahead), b_ahead + rate * 2 * slack.sum()
-        ahead, b_ahead = w_new + t / (t + 3) * (w_new - w), b_new + t / (t + 3) * (b_new - b)
+        slack = np.maximum(0, 1 - sides * (x @ ahead + np.float32(b_ahead))) * sides * share
+        w_new, b_new = ahead + np.float32(rate) * (2 * (slack @ x) - np.float32(penalty) * ahead), b_ahead + rate * 2 * float(slack.sum())
+        ahead, b_ahead = w_new + np.float32(t / (t + 3)) * (w_new - w), b_new + t / (t + 3) * (b_new - b)
         w, b = w_new, b_new
     return w, b
 
