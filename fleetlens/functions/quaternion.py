@@ -16,6 +16,17 @@ def norm(w: Column, x: Column, y: Column, z: Column) -> Column:
     return F.sqrt(w * w + x * x + y * y + z * z)
 
 
+def product(a: list[Column], b: list[Column]) -> list[Column]:
+    """Hamilton product: the rotation ``b`` followed by ``a``."""
+    (aw, ax, ay, az), (bw, bx, by, bz) = a, b
+    return [
+        aw * bw - ax * bx - ay * by - az * bz,
+        aw * bx + ax * bw + ay * bz - az * by,
+        aw * by - ax * bz + ay * bw + az * bx,
+        aw * bz + ax * by - ay * bx + az * bw,
+    ]
+
+
 def normalize(w: Column, x: Column, y: Column, z: Column, n: Column) -> list[Column]:
     """Unit quaternion of (w, x, y, z) given its norm ``n``; identity when degenerate."""
     degenerate = n < DEGENERATE_NORM

@@ -6,30 +6,34 @@ to one product in the JVM, in parallel over all ticks.  Only the per-tick
 recurrence -- rotate, then blend toward the accelerometer tilt, then
 normalise -- is sequential.  It runs as a grouped pandas scan per session that
 receives the session's tick rows in order as a stream of Arrow batches, so a
-long session never has to fit in memory at once.
+long session never has to fit in memory at once.  It sees and returns only ticks
+with samples; gaps are filled in the JVM.
 """
 
 from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.geometry import finite
-from fleetlens.functions.quaternion import DEGENERATE_NORM, GRAVITY, tilt, tilt_target
-from fleetlens.functions.time import TICK_NS
+from fleetlens.functions.quaternion import DEGENERATE_NORM, GRAVITY, product, tilt, tilt_target
+from fleetlens.functions.time import TICK_NS, block_of, tick_of
+from fleetlens.operators.scans import fill_forward, tick_spine
 from fleetlens.operators.ticks import ACCEL, GYRO, ticked_distinct
 
 # Fixed integration step of the 1 kHz gyro, and the weight kept by the gyro
 # estimate when blending toward the accelerometer tilt each tick.
 IMU_DT = 0.001
 ALPHA = 0.98
+# Ticks per block of the per-session scans (one minute at 10 ms).
+BLOCK_TICKS = 6000
 
 ATTITUDE_SCHEMA = "session_id long, tick long, qw double, qx double, qy double, qz double"
 
@@ -113,18 +117,17 @@ def _normalized(w: float, x: float, y: float, z: float) -> tuple[float, float, f
     return w / n, x / n, y / n, z / n
 
 
-def attitude_scan(alpha: float, fill_gaps: bool, preserve_yaw: bool = False):
-    """Grouped-map function stepping one session's ticks in order.
+def attitude_scan(alpha: float, preserve_yaw: bool = False):
+    """Grouped-map function stepping one group's ticks in order.
 
-    ``alpha`` < 1 blends toward the tilt target after each tick's rotation;
-    ``fill_gaps`` also emits the ticks without samples, which keep the attitude.
+    ``alpha`` < 1 blends toward the tilt target after each tick's rotation.
     Onboard, the target has zero yaw, so heading decays toward zero;
     ``preserve_yaw`` turns the target to the current heading first.
     """
 
     def scan(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         session = int(key[0])
-        q = prev_q = (1.0, 0.0, 0.0, 0.0)
+        q = (1.0, 0.0, 0.0, 0.0)
         last_tick = None
         beta = 1.0 - alpha
         for pdf in batches:
@@ -160,48 +163,64 @@ def attitude_scan(alpha: float, fill_gaps: bool, preserve_yaw: bool = False):
                         alpha * q[3] + beta * tz,
                     )
                 states[i] = q
-            if fill_gaps:
-                # Every tick from the previous batch's last tick on; an empty tick
-                # keeps the state of the last tick with samples before it.
-                first = ticks[0] if last_tick is None else last_tick + 1
-                emit_ticks = np.arange(first, ticks[-1] + 1, dtype=np.int64)
-                before = np.searchsorted(ticks, emit_ticks, side="right")
-                out = np.vstack([np.array([prev_q]), states])[before]
-            else:
-                out, emit_ticks = states, ticks
-            prev_q = q
             last_tick = int(ticks[-1])
             yield pd.DataFrame(
                 {
-                    "session_id": np.full(len(emit_ticks), session, dtype=np.int64),
-                    "tick": emit_ticks,
-                    "qw": out[:, 0],
-                    "qx": out[:, 1],
-                    "qy": out[:, 2],
-                    "qz": out[:, 3],
+                    "session_id": np.full(len(ticks), session, dtype=np.int64),
+                    "tick": ticks,
+                    "qw": states[:, 0],
+                    "qx": states[:, 1],
+                    "qy": states[:, 2],
+                    "qz": states[:, 3],
                 }
             )
 
     return scan
 
 
-def _scan_sessions(inputs: DataFrame, alpha: float, fill_gaps: bool, preserve_yaw: bool = False) -> DataFrame:
-    # Hash by session and sort by tick once: the grouped scan needs exactly this
+def _scan(inputs: DataFrame, keys: Sequence[str], alpha: float, preserve_yaw: bool = False) -> DataFrame:
+    # Hash by group and sort by tick once: the grouped scan needs exactly this
     # clustering and ordering, so no further shuffle or sort is planned, and each
-    # session's rows reach Python in tick order.
-    ordered = inputs.select(*SCAN_COLUMNS).repartition("session_id").sortWithinPartitions("session_id", "tick")
-    return ordered.groupBy("session_id").applyInPandas(attitude_scan(alpha, fill_gaps, preserve_yaw), ATTITUDE_SCHEMA)
+    # group's rows reach Python in tick order.
+    columns = dict.fromkeys([*SCAN_COLUMNS, *keys])
+    ordered = inputs.select(*columns).repartition(*keys).sortWithinPartitions(*keys, "tick")
+    return ordered.groupBy(*keys).applyInPandas(attitude_scan(alpha, preserve_yaw), ATTITUDE_SCHEMA)
 
 
 def attitude_from_ticks(inputs: DataFrame, alpha: float = ALPHA, preserve_yaw: bool = False) -> DataFrame:
-    """Complementary-filter attitude for every tick, from ``tick_inputs`` rows."""
-    return _scan_sessions(inputs, alpha, fill_gaps=True, preserve_yaw=preserve_yaw)
+    """Complementary-filter attitude at each tick with samples, from ``tick_inputs`` rows."""
+    return _scan(inputs, ["session_id"], alpha, preserve_yaw)
 
 
-def integrate_gyro(imu: DataFrame, dt: float = IMU_DT, tick_ns: int = TICK_NS) -> DataFrame:
-    """Attitude from gyro integration alone, at the end of each tick with used samples."""
-    inputs = tick_inputs(imu, dt, tick_ns).where(F.col("used") > 0)
-    return _scan_sessions(inputs, 1.0, fill_gaps=False)
+def integrate_gyro(
+    imu: DataFrame, dt: float = IMU_DT, tick_ns: int = TICK_NS, block_ticks: int = BLOCK_TICKS
+) -> DataFrame:
+    """Attitude from gyro integration alone, at the end of each tick with used samples.
+
+    Rotations compose in any grouping, so a session is integrated in blocks at the
+    same time; the product of all earlier blocks then turns each block into place.
+    """
+    inputs = tick_inputs(imu, dt, tick_ns).where(F.col("used") > 0).withColumn("block", block_of("tick", block_ticks))
+    q = F.struct("qw", "qx", "qy", "qz")
+    whole = Window.partitionBy("session_id", "block")
+    inside = (
+        _scan(inputs, ["session_id", "block"], 1.0)
+        .withColumn("block", block_of("tick", block_ticks))
+        .withColumn("turn", F.max(F.struct("tick", q.alias("q"))).over(whole)["q"])
+    )
+    turns = inside.select("session_id", "block", "turn").dropDuplicates(["session_id", "block"])
+    no_tilt = [F.lit(None).cast("double").alias(c) for c in ("tw", "tx", "ty", "tz")]
+    steps = turns.select(
+        "session_id", F.col("block").alias("tick"), F.lit(1).alias("used"), *[F.col(f"turn.q{c}").alias(f"d{c}") for c in "wxyz"], *no_tilt
+    )
+    upto = _scan(steps, ["session_id"], 1.0).withColumnRenamed("tick", "block")
+    before = F.lag(q).over(Window.partitionBy("session_id").orderBy("block"))
+    starts = upto.select("session_id", "block", before.alias("start"))
+    placed = inside.join(starts, ["session_id", "block"])
+    turned = product([F.col(f"start.q{c}") for c in "wxyz"], [F.col(f"q{c}") for c in "wxyz"])
+    return placed.select(
+        "session_id", "tick", *[F.coalesce(v, F.col(f"q{c}")).alias(f"q{c}") for c, v in zip("wxyz", turned)]
+    )
 
 
 def complementary_filter(
@@ -218,7 +237,12 @@ def complementary_filter(
     As onboard, the tilt target has zero yaw and all four components are
     blended without a sign check, so heading decays toward zero by ``1 - alpha``
     per tick.  ``preserve_yaw``, ``exact_roll`` and ``seed_gravity=False`` give
-    the corrected filter for real trajectories.
+    the corrected filter for real trajectories.  A tick without samples keeps the
+    attitude of the one before.
     """
     inputs = tick_inputs(imu, dt, tick_ns, seed_gravity, exact_roll)
-    return _scan_sessions(inputs, alpha, fill_gaps=True, preserve_yaw=preserve_yaw)
+    states = attitude_from_ticks(inputs, alpha, preserve_yaw).select("session_id", "tick", F.struct("qw", "qx", "qy", "qz").alias("q"))
+    tick = tick_of("timestamp_ns", tick_ns)
+    spine = tick_spine(imu.groupBy("session_id").agg(F.min(tick).alias("lo"), F.max(tick).alias("hi")))
+    every = spine.join(states, ["session_id", "tick"], "left").withColumn("block", block_of("tick", BLOCK_TICKS))
+    return fill_forward(every, ["session_id"], ["tick"], "block", {"q": "q"}).select("session_id", "tick", "q.*")
