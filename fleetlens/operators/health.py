@@ -8,7 +8,7 @@ counters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.time import REPORT_NS, block_of, epoch_micros, floor_div, utc_day
@@ -242,3 +242,42 @@ def fleet_drop_rate_daily(log: DataFrame, reports: DataFrame) -> DataFrame:
     )
     both = F.col("published") + F.col("dropped")
     return agg.withColumn("drop_ratio", F.when(both != 0, F.col("dropped") / both))
+
+
+def firmware_version(firmware: str = "firmware") -> Column:
+    """Release name without build suffix, outer spaces and upper case."""
+    return F.lower(F.trim(F.substring_index(firmware, "+", 1)))
+
+
+def firmware_health_report(log: DataFrame, reports: DataFrame, budget_ns: int = LATENCY_BUDGET_NS) -> DataFrame:
+    """Fusion latency and dropped fused rows by the firmware version that sessions ran.
+
+    A session's version is that of its latest report that names one, else ``unknown``.
+    The log is reduced to one row per session before it meets the reports.
+    """
+    value = F.col("value")
+    latency = F.when(F.col("metric") == "latency_ns", value)
+
+    def fused_total(metric: str) -> Column:
+        return F.coalesce(F.sum(F.when((F.col("stream") == "fused") & (F.col("metric") == metric), value)), F.lit(0))
+
+    per_session = distinct_log(log.select("session_id", "seq", "stream", "metric", "value")).groupBy("session_id").agg(
+        F.count(latency).alias("latency_samples"),
+        F.sum(latency).alias("latency_ns"),
+        F.max(latency).alias("max_ns"),
+        F.count_if(latency > budget_ns).alias("over_budget"),
+        fused_total("published").alias("published"),
+        fused_total("dropped").alias("dropped"),
+    )
+    named = reports.where("firmware is not null").select("session_id", "reported_at", firmware_version().alias("version"))
+    versions = named.groupBy("session_id").agg(F.max_by("version", F.struct("reported_at", "version")).alias("version"))
+    known = per_session.join(versions, "session_id", "left").withColumn("version", F.coalesce("version", F.lit("unknown")))
+    totals = known.groupBy("version").agg(
+        F.count("*").alias("sessions"),
+        F.sum("latency_samples").alias("latency_samples"),
+        (F.sum(F.col("latency_ns").cast("double")) / F.nullif(F.sum("latency_samples"), F.lit(0)) / 1000).alias("mean_latency_us"),
+        (F.max("max_ns") / 1000).alias("max_latency_us"),
+        *[F.sum(c).alias(c) for c in ("over_budget", "published", "dropped")],
+    )
+    both = F.col("published") + F.col("dropped")
+    return totals.withColumn("drop_ratio", F.when(both != 0, F.col("dropped") / both))

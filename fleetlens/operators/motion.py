@@ -188,3 +188,23 @@ def approx_speed_quantiles(fused: DataFrame, accuracy: int = 10_000) -> DataFram
     return agg.select(
         "vehicle_id", "samples", *[F.col("q")[i].alias(n) for i, n in enumerate(("p50_mps", "p90_mps", "p99_mps"))]
     )
+
+
+STATUS_VALUES = ("pos_x", "pos_y", "speed_mps", "rpm", "throttle_pct")
+
+
+def vehicle_status(fused: DataFrame, reports: DataFrame) -> DataFrame:
+    """Each vehicle's newest row by wall clock (then session and file), with ``wall_ns``
+    and ``source_file`` to compare it with other such rows."""
+    state = F.struct("timestamp_ns", "source_file", *STATUS_VALUES)
+    # Within a session the boot clock is one constant, so its last row decides.
+    last = fused.groupBy("vehicle_id", "session_id").agg(F.max_by(state, F.struct("timestamp_ns", "source_file")).alias("s"))
+    timed = with_boot_epoch(last.select("vehicle_id", "session_id", "s.*"), reports)
+    return newest_status(timed.withColumn("wall_ns", F.col("boot_epoch_ns") + F.col("timestamp_ns")))
+
+
+def newest_status(states: DataFrame) -> DataFrame:
+    """The newest of several states of each vehicle, in whatever order they came."""
+    state = F.struct("session_id", "wall_ns", "source_file", *STATUS_VALUES)
+    newest = states.groupBy("vehicle_id").agg(F.max_by(state, F.struct("wall_ns", "session_id", "source_file")).alias("s"))
+    return newest.select("vehicle_id", "s.*")

@@ -94,6 +94,23 @@ a AS (SELECT l.vehicle_id, CAST(make_timestamp((b.boot_epoch_ns + l.timestamp_ns
 SELECT *, CASE WHEN published + dropped <> 0 THEN dropped / (published + dropped) END AS drop_ratio FROM a
 """
 
+FIRMWARE_HEALTH_SQL = f"""
+WITH v AS (SELECT session_id, lower(trim(split_part(firmware, '+', 1), ' ')) AS version, reported_at
+           FROM boot_sessions WHERE firmware IS NOT NULL),
+n AS (SELECT session_id, arg_max(version, (reported_at, version)) AS version FROM v GROUP BY 1),
+l AS (SELECT DISTINCT session_id, seq, stream, metric, value FROM metrics_log),
+m AS (SELECT coalesce(version, 'unknown') AS version, l.*, CASE WHEN metric = 'latency_ns' THEN value END AS latency,
+             CASE WHEN stream = 'fused' THEN value END AS fused
+      FROM l LEFT JOIN n USING (session_id)),
+t AS (SELECT version, count(DISTINCT session_id) AS sessions, count(latency) AS latency_samples,
+             avg(latency) / 1000 AS mean_latency_us, max(latency) / 1000 AS max_latency_us,
+             count(*) FILTER (WHERE latency > 10000000) AS over_budget,
+             coalesce(sum(fused) FILTER (WHERE metric = 'published'), 0) AS published,
+             coalesce(sum(fused) FILTER (WHERE metric = 'dropped'), 0) AS dropped
+      FROM m GROUP BY 1)
+SELECT *, CASE WHEN published + dropped <> 0 THEN dropped / (published + dropped) END AS drop_ratio FROM t
+"""
+
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "metrics_log")
@@ -142,3 +159,8 @@ def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def fleet_drop_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop ratio per vehicle, UTC day and stream."""
     return health.fleet_drop_rate_daily(_log(spark, data_dir), read_table(spark, data_dir, "boot_sessions"))
+
+
+def firmware_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fusion latency and dropped rows by firmware version."""
+    return health.firmware_health_report(_log(spark, data_dir), read_table(spark, data_dir, "boot_sessions"))

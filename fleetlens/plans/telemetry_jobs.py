@@ -150,6 +150,20 @@ QUALIFY row_number() OVER (PARTITION BY session_id, timestamp_ns
                            ORDER BY stamp DESC NULLS LAST, fseq DESC NULLS LAST, source_file DESC) = 1
 """
 
+COMPACTED_DAYS_SQL = f"""
+WITH {BOOT_EPOCH_CTE},
+d AS (SELECT CAST(make_timestamp((coalesce(boot_epoch_ns, 0) + timestamp_ns) // 1000) AS DATE) AS day, session_id, timestamp_ns, source_file
+      FROM fused LEFT JOIN boot USING (session_id))
+SELECT day, count(DISTINCT (session_id, timestamp_ns)) AS rows_written, count(DISTINCT source_file) AS files_before FROM d GROUP BY 1
+"""
+
+VEHICLE_STATUS_SQL = f"""
+WITH {BOOT_EPOCH_CTE},
+w AS (SELECT f.*, coalesce(boot_epoch_ns, 0) + timestamp_ns AS wall FROM fused f LEFT JOIN boot USING (session_id))
+SELECT vehicle_id, session_id, make_timestamp(wall // 1000) AS event_time, pos_x, pos_y, speed_mps, rpm, throttle_pct FROM w
+QUALIFY row_number() OVER (PARTITION BY vehicle_id ORDER BY wall DESC, session_id DESC, source_file DESC) = 1
+"""
+
 
 def _fused(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fused")
@@ -171,6 +185,12 @@ def export_fused_telemetry(spark: SparkSession, data_dir: str, out_dir: str | No
     return files.period_summary(files.read_exported(spark, path))
 
 
+def compact_telemetry_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rewrite the many small uploaded files as few large ones per UTC day."""
+    path = out_dir or new_run_dir(spark, "compact_telemetry_files")
+    return files.compact_by_day(_fused(spark, data_dir), _reports(spark, data_dir), path)
+
+
 def upsert_fused_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the uploads into a telemetry table keyed by session and tick time,
     then merge the same uploads again, which must leave the table unchanged.

@@ -127,6 +127,9 @@ FUSED = _struct(
     ("source_file", S),
 )
 
+# Fused rows of the sessions that also have raw clips.
+CLIP_FUSED = StructType([f for f in FUSED.fields if f.name != "source_file"])
+
 METRICS_LOG = _struct(
     ("session_id", L),
     ("vehicle_id", L),
@@ -144,6 +147,7 @@ SCHEMAS: dict[str, StructType] = {
     "lidar_returns": LIDAR_RETURNS,
     "can_frames": CAN_FRAMES,
     "fused": FUSED,
+    "clip_fused": CLIP_FUSED,
     "metrics_log": METRICS_LOG,
 }
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from fleetlens.functions.time import PERIOD_NS, floor_div
+from fleetlens.functions.time import PERIOD_NS, epoch_micros, floor_div, utc_day
 from fleetlens.operators.diagnostics import file_name_parts
+from fleetlens.operators.registry import with_boot_epoch
 from fleetlens.sources.schemas import FUSED, FUSED_COLUMNS
 from fleetlens.sources.bucketed import merge_into, read_bucketed
+from fleetlens.sources.tables import write_and_read
 
 EXPORT_COLUMNS = ("session_id", "vehicle_id", *FUSED_COLUMNS)
 # Row-group size and codec of exported files, as onboard.
@@ -116,3 +118,50 @@ def upsert_into(spark: SparkSession, table_path: str, uploads: DataFrame, bucket
 def read_merged(spark: SparkSession, table_path: str) -> DataFrame:
     """The merged telemetry table without its bucket column."""
     return read_bucketed(spark, table_path, FUSED)
+
+
+# A compacted day has at most one file more than its rows fill at this size.
+ROWS_PER_FILE = 500_000
+
+
+def compact_by_day(uploads: DataFrame, reports: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Writes the distinct fused rows of many small files as few large ones, in a folder
+    per UTC ``day`` of a new table at ``path``, and reports per day what was done.
+
+    Of copies that differ, the newest upload's is written.  An hour of a session stays in
+    one file, in time order.  The uploads stay as they are.  The written rows are counted
+    and their keys summed up against the input's; a difference fails the job.
+    """
+    spark, key = uploads.sparkSession, ["session_id", "timestamp_ns"]
+
+    def dated(rows: DataFrame) -> DataFrame:
+        return with_boot_epoch(rows, reports).withColumn("day", utc_day(epoch_micros("boot_epoch_ns"))).drop("boot_epoch_ns", "boot_known")
+
+    def totals(rows: DataFrame) -> DataFrame:
+        digest = F.sum(F.xxhash64(*key).cast("decimal(19,0)")).alias("digest")
+        return rows.groupBy("day").agg(F.count("*").alias("rows_written"), digest)
+
+    files_before = (
+        dated(uploads.select(*key, "source_file")).select("day", "source_file").distinct().groupBy("day").agg(F.count("source_file").alias("files_before"))
+    )
+    expected = totals(dated(uploads.select(*key).distinct())).join(files_before, "day")
+    plan = write_and_read(expected, f"{path}/days")
+    file_no = F.pmod(F.xxhash64("session_id", floor_div("timestamp_ns", HOUR_NS)), F.lit(1) + F.floor(F.col("rows_written") / rows_per_file))
+    rows = dated(merge_uploads(None, uploads).select(*EXPORT_COLUMNS)).join(plan.select("day", "rows_written"), "day")
+    placed = rows.withColumn("file_no", file_no).drop("rows_written").repartition("day", "file_no")
+    ordered = placed.sortWithinPartitions("day", "file_no", *key).drop("file_no")
+    ordered.write.mode("errorifexists").partitionBy("day").parquet(f"{path}/rows")
+
+    written = read_compacted(spark, path)
+    wrong = totals(written).join(plan.withColumnsRenamed({"rows_written": "rows", "digest": "sum"}), "day", "full")
+    wrong = wrong.where(~(F.col("rows_written").eqNullSafe(F.col("rows")) & F.col("digest").eqNullSafe(F.col("sum"))))
+    if not wrong.isEmpty():
+        raise RuntimeError(f"the compacted table at {path} does not hold exactly the uploaded rows")
+    files = written.select("day", F.col("_metadata.file_path").alias("file")).distinct().groupBy("day").agg(F.count("*").alias("files_written"))
+    return plan.join(files, "day").select("day", "rows_written", "files_before", "files_written")
+
+
+def read_compacted(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a compacted table with their ``day``."""
+    schema = StructType([*[FUSED[c] for c in EXPORT_COLUMNS], StructField("day", DateType())])
+    return spark.read.schema(schema).parquet(f"{path}/rows")

@@ -22,11 +22,14 @@ from fleetlens.operators import diagnostics, fusion, health, ingest, motion, obd
 from fleetlens.operators.rows import with_reject_reason
 from fleetlens.session import new_run_dir
 from fleetlens.sources import telemetry_files as files
+from fleetlens.sources.bucketed import merge_into
 from fleetlens.sources.schemas import CAN_FRAMES, FUSED, IMU, LIDAR, LIDAR_RETURNS, METRICS_LOG
 from fleetlens.sources.tables import path_status, read_table, read_table_stream
 
 # Partitions of stored rows and reports, by session.
 SESSION_PARTS = 32
+# Partitions of the vehicle status table, by vehicle.
+STATUS_PARTS = 16
 
 Prepare = Callable[[DataFrame], DataFrame]
 
@@ -262,3 +265,28 @@ def stream_fuse_sensor_clips(
     tables = {name: _read(spark, f"{base}/{name}/data", schema) for name, schema in schemas.items()}
     points = fusion.sensor_points(tables["lidar"], tables["lidar_returns"])
     return fusion.fuse(tables["imu"], points, tables["can_frames"])
+
+
+def stream_vehicle_status(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """One current row per vehicle, updated by every micro-batch of fused telemetry.
+
+    A state is replaced only by a newer one, so late, repeated and replayed rows change nothing.
+    """
+    base = out_dir or new_run_dir(spark, "stream_vehicle_status")
+    reports = read_table(spark, data_dir, "boot_sessions")
+    schema = motion.vehicle_status(spark.createDataFrame([], FUSED), reports).schema
+    part = F.pmod(F.xxhash64("vehicle_id"), F.lit(STATUS_PARTS)).cast("int")
+
+    def newest(stored: DataFrame | None, fresh: DataFrame) -> DataFrame:
+        return fresh if stored is None else motion.newest_status(stored.unionByName(fresh))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        merge_into(spark, f"{base}/status", schema, motion.vehicle_status(batch, reports), part, newest)
+
+    stream = read_table_stream(spark, data_dir, "fused", max_files_per_trigger)
+    writer = stream.writeStream.foreachBatch(update).option("checkpointLocation", f"{base}/checkpoint")
+    _finish(writer.trigger(availableNow=True).start())
+    current = _read(spark, f"{base}/status", schema)
+    return current.select("vehicle_id", "session_id", F.timestamp_micros(floor_div("wall_ns", 1000)).alias("event_time"), *motion.STATUS_VALUES)

@@ -14,6 +14,7 @@ DEFAULTS = {
               "omega_z": 0.0, "lin_accel_x": 0.0, "lin_accel_y": 0.0, "lin_accel_z": 0.0, "pos_x": 0.0,
               "pos_y": 0.0, "pos_z": 0.0, "speed_mps": 0.0, "rpm": 0.0, "throttle_pct": 0.0,
               "lidar_density_fwd": 0.0, "source_file": "/up/telemetry_20260301_120000_0001.parquet"},
+    "clip_fused": {"vehicle_id": 1, "qw": 1.0, "qx": 0.0, "qy": 0.0, "qz": 0.0, "pos_x": 0.0, "pos_y": 0.0},
     "metrics_log": {"vehicle_id": 1, "stream": "fused", "metric": "latency_ns", "value": 0},
     "boot_sessions": {"vehicle_id": 1, "boot_epoch_ns": 0, "firmware": "fw", "clock_source": "gps", "unit_serial": "U1"},
 }
