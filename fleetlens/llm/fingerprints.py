@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from fleetlens.llm.tables import WORD_BREAK, stored
 
 SAMPLES = 64
-# Terms are dealt by hash into this many parts (a power of two), and a sample
-# looks at one part only: as many samples for an eighth of the draws.
-PARTS = 8
+# The smallest of a text's values exceeds this many times the reciprocal of its
+# number of words with a chance of exp(-32), about 1e-14.
+FARTHEST = 32.0
 
 # A sample's smallest value is kept as one long: ln(a), moved above 0 and
 # scaled to 40 bits, above 23 bits that name the term and its step.
@@ -21,9 +21,8 @@ LN_SCALE = float(2**32)
 NAME_BITS = 23
 
 
-def _draw(term: Column, ln_weight: Column, k: Column) -> Column:
-    """Sample ``k``'s value for a term: ln(c / (y * exp(r))) and, below it, the name
-    of the term and of its step on the grid."""
+def _numbers(term: Column, k: Column) -> tuple[Column, Column, Column, Column]:
+    """Sample ``k``'s hash of a term, and from it exp(-r), exp(-c) and beta."""
     first = F.xxhash64(term, k)
     second = F.xxhash64(first)
     u1 = F.shiftrightunsigned(first, 32) + F.lit(0.5)
@@ -31,14 +30,34 @@ def _draw(term: Column, ln_weight: Column, k: Column) -> Column:
     u3 = F.shiftrightunsigned(second, 43) + F.lit(0.5)
     u4 = F.shiftrightunsigned(second, 22).bitwiseAND(F.lit(2**21 - 1)) + F.lit(0.5)
     beta = second.bitwiseAND(F.lit(2**22 - 1)) * F.lit(2.0**-22)
-    r = -F.ln(u1 * u2 * F.lit(2.0**-64))
-    ln_c = F.ln(-F.ln(u3 * u4 * F.lit(2.0**-42)))
+    return first, u1 * u2 * F.lit(2.0**-64), u3 * u4 * F.lit(2.0**-42), beta
+
+
+def _draw(term: Column, ln_weight: Column, k: Column) -> Column:
+    """Sample ``k``'s value for a term: ln(c / (y * exp(r))) and, below it, the name
+    of the term and of its step on the grid."""
+    first, exp_r, exp_c, beta = _numbers(term, k)
+    r = -F.ln(exp_r)
+    ln_c = F.ln(-F.ln(exp_c))
     step = F.floor(ln_weight / r + beta)
     ln_a = ln_c - r * (step - beta + F.lit(1.0))
     order = F.floor((ln_a + F.lit(LOWEST_LN)) * F.lit(LN_SCALE))
     return F.shiftleft(order, NAME_BITS).bitwiseOR((first + step).bitwiseAND(F.lit(2**NAME_BITS - 1)))
 
 
+def _can_be_least(term: Column, k: Column, weight: Column, farthest: Column) -> Column:
+    """Whether sample ``k``'s value c / (y * exp(r)) for a term can lie below
+    ``farthest / weight``.
+
+    Takes no logarithm, which is what a draw spends its time on: c is at least
+    1 - exp(-c), and y * exp(r) at most weight * exp(r).  For weight 1 it is
+    exp(r * (1 - beta)), at most 1 + (1 - beta) * (exp(r) - 1).
+    """
+    _, exp_r, exp_c, beta = _numbers(term, k)
+    share = F.when(weight == 1, F.lit(1.0) - beta).otherwise(F.lit(1.0))
+    return exp_r * (F.lit(1.0) - exp_c) < farthest * (exp_r + share * (F.lit(1.0) - exp_r))
+
+
 def fingerprint_texts(
     docs: DataFrame, texts: Sequence[str], keys: Sequence[str] = ("doc_id",), samples: int = SAMPLES
 ) -> DataFrame:
@@ -48,27 +67,32 @@ def fingerprint_texts(
     term draws gamma-distributed r and c and a uniform beta from its hash, and the
     term with the smallest ``c / (y * exp(r))``, where y is its weight rounded down
     on a grid of step r, stands for the text.  Two texts agree in a sample with
-    the probability ``sum(min weights) / sum(max weights)`` over the sample's part
-    of the terms.
+    the probability ``sum(min weights) / sum(max weights)``.  Draws that are too large
+    to be a text's smallest are left out before they are computed in full.
 
-    A sample whose part the text lacks is null; so all are for a text that is null,
-    empty or white space.  Rows
-    with equal keys count as one text that has the words of all of them.  All
-    grouping steps use the partitioning of ``docs`` where that is by some of ``keys``.
+    All samples are null for a text that is null, empty or white space.  Rows with
+    equal keys count as one text that has the words of all of them.  All grouping
+    steps use the partitioning of ``docs`` where that is by some of ``keys``.
     """
     sides = range(len(texts))
     numbered = F.explode(F.array(*[F.struct(F.lit(i).alias("side"), F.col(t).alias("text")) for i, t in enumerate(texts)]))
-    words = docs.select(*keys, numbered.alias("_t")).select(
-        *keys, F.col("_t.side").alias("_side"), F.explode(F.split(F.coalesce("_t.text", F.lit("")), WORD_BREAK)).alias("_word")
+    split = docs.select(*keys, numbered.alias("_t")).select(
+        *keys, F.col("_t.side").alias("_side"), F.split(F.coalesce("_t.text", F.lit("")), WORD_BREAK).alias("_words")
     )
-    terms = words.select(*keys, F.when(F.col("_word") != "", F.xxhash64("_word")).alias("_term"), "_side")
-    weights = terms.groupBy(*keys, "_term").agg(*[F.sum((F.col("_side") == i).cast("long")).alias(f"_n{i}") for i in sides])
-    # One row per draw keeps the generated code small enough to be compiled.
-    rounds = F.explode(F.array(*[F.lit(i) for i in range(0, samples, PARTS)]))
-    part = F.coalesce(F.col("_term").bitwiseAND(F.lit(PARTS - 1)).cast("int"), F.lit(0))
+    words = split.select(*keys, "_side", F.size("_words").alias("_size"), F.explode("_words").alias("_word"))
+    terms = words.select(*keys, F.when(F.col("_word") != "", F.xxhash64("_word")).alias("_term"), "_side", "_size")
+    counts = [F.sum((F.col("_side") == i).cast("long")).alias(f"_n{i}") for i in sides]
+    weights = terms.groupBy(*keys, "_term").agg(*counts, F.min("_size").alias("_size"))
+    # A text has at least these words: the first and the last may be empty.
+    least_words = F.greatest(F.col("_size") - 2, F.lit(1))
+    most = F.array_max(F.array(*[f"_n{i}" for i in sides]))
     lns = [F.ln(f"_n{i}").alias(f"_ln{i}") for i in sides]
-    draws = weights.select(*keys, "_term", part.alias("_part"), *lns).select("*", rounds.alias("_round"))
-    draws = draws.select(*keys, "_term", (F.col("_part") + F.col("_round")).alias("_k"), *[f"_ln{i}" for i in sides])
+    # One row per draw keeps the generated code small enough to be compiled.
+    rounds = F.explode(F.array(*[F.lit(i) for i in range(samples)]))
+    bounded = weights.select(*keys, "_term", *lns, most.alias("_most"), (most * F.lit(FARTHEST) / least_words).alias("_farthest"))
+    draws = bounded.select("*", rounds.alias("_k")).where(
+        F.col("_term").isNull() | _can_be_least(F.col("_term"), F.col("_k"), F.col("_most"), F.col("_farthest"))
+    )
     best = draws.groupBy(*keys, "_k").agg(
         *[F.min(_draw(F.col("_term"), F.when(F.col("_term").isNotNull(), F.col(f"_ln{i}")), F.col("_k"))).alias(f"_s{i}") for i in sides]
     )

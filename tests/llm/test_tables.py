@@ -113,6 +113,18 @@ def test_fingerprints_follow_weighted_jaccard(spark):
     assert fingerprints.fingerprint_texts(docs.limit(0), ["one", "two"]).count() == 0
 
 
+def test_fingerprints_weigh_a_frequent_word(spark, monkeypatch):
+    shared = " ".join(f"w{i}" for i in range(40))
+    rows = [(i, f"{shared} a{i}", f"{shared} a{i}" + f" often{i}" * 5000) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, one string, two string")
+    found = fingerprints.fingerprint_texts(docs, ["one", "two"])
+    near = found.agg(F.avg(fingerprints.likeness(F.col("one"), F.col("two")))).first()[0]
+    assert abs(near - 41 / 5041) < 0.02
+    kept = sorted(found.collect())
+    monkeypatch.setattr(fingerprints, "FARTHEST", 1e30)
+    assert kept == sorted(fingerprints.fingerprint_texts(docs, ["one", "two"]).collect())
+
+
 def test_edited_texts_use_the_next_document(spark, odd):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{odd}/documents.parquet").collect()}
     order = sorted(texts, reverse=True)
