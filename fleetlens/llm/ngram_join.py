@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from fleetlens.llm.batches import text_bytes
+from fleetlens.llm.batches import text_bytes, with_computed
 from fleetlens.llm.components import connected_components
 from fleetlens.llm.tables import stored
 
@@ -86,6 +87,12 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
         first = last
 
 
+def _name(shingles: np.ndarray) -> tuple[int, int]:
+    """Two longs that tell a set from all others."""
+    a, b = _mix(shingles).sum(dtype=np.uint64), _mix(shingles ^ _STEP).sum(dtype=np.uint64)
+    return int(a.view(np.int64)), int(b.view(np.int64))
+
+
 def bands_for(similarity: float) -> tuple[int, int]:
     """Bands and min-hashes in a band: the longest bands that keep to MISS and MIN_HASHES."""
     for rows in range(20, 0, -1):
@@ -119,8 +126,8 @@ def sketch_sets(docs: DataFrame, key: str, text: str, words: int, similarity: fl
             sizes, names, found = [], [[], []], []
             for s in shingle_sets(batch.column(1), words):
                 sizes.append(len(s))
-                names[0].append(int(_mix(s).sum(dtype=np.uint64).view(np.int64)))
-                names[1].append(int(_mix(s ^ _STEP).sum(dtype=np.uint64).view(np.int64)))
+                for column, part in zip(names, _name(s), strict=True):
+                    column.append(part)
                 found.append(_band_hashes(s, bands, rows, a, b) if len(s) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), *[pa.array(n, pa.int64()) for n in names], pa.array(found, pa.list_(pa.int64()))],
@@ -195,41 +202,63 @@ def link_near_duplicates(
     band of min-hashes are gathered into groups, and each group is checked by a blocked
     matrix product (see :func:`linked_rows`), in parallel for every pair of row blocks.
     The pairs of a group are never written out, only links that connect it.
+
+    Rows may repeat a key.  Each is linked by its own text, so a key with several texts
+    can be in several groups, and be the smallest key of more than one.
     """
+    return _linked(docs, key, text, words, similarity).select("id", "n_shingles", "component_id")
+
+
+def _linked(docs: DataFrame, key: str, text: str, words: int, similarity: float) -> DataFrame:
+    """The rows of :func:`link_near_duplicates` with the names of their sets and
+    ``stays``: whether key and set are those that stand for the group."""
     sketches = stored(sketch_sets(docs, key, text, words, similarity), "shingle_sketches")
-    sets = sketches.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("id").alias("node"))
-    sets = stored(sets, "shingle_sets")
-    nodes = sketches.join(sets, ["set_a", "set_b"]).where("id = node").dropDuplicates(["node"])
+    sets = sketches.where("n_shingles > 0 and id is not null").groupBy("set_a", "set_b").agg(F.min("id").alias("first"))
+    sets = stored(sets.withColumn("node", F.monotonically_increasing_id()), "shingle_sets")
+    nodes = sketches.join(sets, ["set_a", "set_b"]).where("id = first").dropDuplicates(["node"])
     banded = nodes.select("node", F.explode("bands").alias("band"))
     heads = banded.groupBy("band").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1")
     near = banded.join(heads, "band").where("node <> head").select(F.col("node").alias("a"), F.col("head").alias("b"))
     groups = connected_components(near)
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / ROW_BLOCK).cast("int").alias("blocks"))
-    members = stored(groups.join(sizes, "component"), "shingle_groups")
+    members = stored(groups.join(sizes, "component").join(sets, "node"), "shingle_groups")
     links = connected_components(_checked(docs, members, key, text, words, similarity))
-    links = links.withColumnRenamed("component", "component_id")
-    ends = sets.join(links, "node", "left").select("set_a", "set_b", F.coalesce("component_id", "node").alias("component_id"))
-    own = F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "id")).otherwise(F.col("id"))
-    return sketches.join(ends, ["set_a", "set_b"], "left").select("id", "n_shingles", own.alias("component_id"))
+    ends = stored(sets.join(links, "node", "left").withColumn("component", F.coalesce("component", "node")), "shingle_components")
+    heads = ends.groupBy("component").agg(F.min(F.struct("first", "node")).alias("head"))
+    ends = ends.join(heads, "component").select(
+        "set_a", "set_b", F.col("head.first").alias("component_id"), (F.col("node") == F.col("head.node")).alias("is_head")
+    )
+    own = F.coalesce("component_id", "id")
+    stays = F.coalesce(F.col("is_head") & (F.col("id") == F.col("component_id")), F.lit(True))
+    found = sketches.drop("bands").join(ends, ["set_a", "set_b"], "left")
+    return found.select("id", "n_shingles", "set_a", "set_b", own.alias("component_id"), stays.alias("stays"))
 
 
 def _checked(docs: DataFrame, members: DataFrame, key: str, text: str, words: int, similarity: float) -> DataFrame:
     """Links (``a``, ``b``) that the matrix product finds inside the groups of ``members``."""
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
-            packed = [s.tobytes() for s in shingle_sets(batch.column("text"), words)]
-            kept = [batch.column(c) for c in ("component", "node", "blocks")]
+            nodes, names = batch.column("node").to_pylist(), zip(batch.column("set_a").to_pylist(), batch.column("set_b").to_pylist(), strict=True)
+            rows, packed = [], []
+            for i, (node, name, s) in enumerate(zip(nodes, names, shingle_sets(batch.column("text"), words), strict=True)):
+                # Other texts and further copies under the same key are left out.
+                if node not in seen and _name(s) == name:
+                    seen.add(node)
+                    rows.append(i)
+                    packed.append(s.tobytes())
+            kept = [batch.column(c).take(pa.array(rows, pa.int64())) for c in ("component", "node", "blocks")]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(packed, pa.binary())], names=["component", "node", "blocks", "set"])
 
     def product(table: pa.Table) -> pa.Table:
-        ids = table.column("node").to_numpy()
-        sets = [np.frombuffer(s.as_py(), np.uint64) for s in table.column("set")]
+        ids, rows = np.unique(table.column("node").to_numpy(), return_index=True)
+        sets = [np.frombuffer(table.column("set")[i].as_py(), np.uint64) for i in rows.tolist()]
         pairs = np.array(linked_rows(sets, similarity), np.int64).reshape(-1, 2)
         return pa.table({"a": pa.array(ids[pairs[:, 0]], pa.int64()), "b": pa.array(ids[pairs[:, 1]], pa.int64())})
 
-    texts = docs.select(F.col(key).cast("long").alias("node"), F.col(text).alias("text"))
-    found = texts.join(members, "node").select("component", "node", "blocks", "text")
+    texts = docs.select(F.col(key).cast("long").alias("first"), F.col(text).alias("text"))
+    found = texts.join(members, "first").select("component", "node", "blocks", "set_a", "set_b", "text")
     found = found.mapInArrow(to_sets, "component long, node long, blocks int, set binary")
     mine = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -239,8 +268,25 @@ def _checked(docs: DataFrame, members: DataFrame, key: str, text: str, words: in
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS, similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` without near duplicates: of each group of linked documents the one with
-    the smallest key stays, and so do documents without words."""
-    linked = link_near_duplicates(docs, key, text, words, similarity)
-    gone = stored(linked.where("id <> component_id").select(F.col("id").alias(key)).distinct(), "near_duplicates")
-    return docs.join(gone, key, "left_anti")
+    """``docs`` without near duplicates: of each group of linked documents one row with
+    the smallest key stays.  Documents without words stay too, one row for each key.
+
+    Keys that several rows have are looked at text by text: each of their texts stays
+    or goes with its own group.  Rows without a key stay.
+    """
+    rows = stored(_linked(docs, key, text, words, similarity), "near_duplicates")
+    keys = rows.groupBy(F.col("id").alias(key)).agg(F.count("*").alias("_n"), F.max("stays").alias("_stays"))
+    keys = stored(keys.where("_n > 1 or not _stays"), "near_duplicate_keys")
+    alone = docs.join(keys, key, "left_anti")
+
+    def names(texts: list[str]) -> list[list[int]]:
+        found = [_name(s) for s in shingle_sets(pa.array(texts, pa.string()), words)]
+        return [[a for a, _ in found], [b for _, b in found]]
+
+    repeated = keys.where("_n > 1 and _stays").select(key)
+    wanted = rows.where("stays").select(F.col("id").alias(key), F.col("set_a").alias("_set_a"), F.col("set_b").alias("_set_b"))
+    wanted = wanted.join(repeated, key, "left_semi").distinct()
+    named = with_computed(docs.join(repeated, key, "left_semi"), text, {"_set_a": LongType(), "_set_b": LongType()}, lambda: names)
+    by = [key, "_set_a", "_set_b"]
+    one = named.join(wanted, by, "left_semi").groupBy(*by).agg(F.min_by(F.struct(*docs.columns), F.coalesce(text, F.lit(""))).alias("_row"))
+    return alone.select(*docs.columns).union(one.select("_row.*"))

@@ -70,6 +70,21 @@ def test_links_are_those_of_all_pairs(spark, near_copies, words, per_cent):
     assert ngram_join.link_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_repeated_keys_keep_one_row_of_each_text(spark):
+    """Rows made up for the test: key 2 has three texts, keys 1, 4 and 7 repeat a row."""
+    rng = random.Random(4)
+    a, b, c, d = ([f"{name}{i}" for i in range(200)] for name in "abcd")
+    near = {name: " ".join([*words[:-1], "other"]) for name, words in (("a", a), ("b", b), ("c", c))}
+    a, b, c, d = map(" ".join, (a, b, c, d))
+    rows = [(1, a), (1, a), (2, near["a"]), (2, b), (2, c), (3, near["b"]), (4, near["c"]), (4, near["c"]), (5, d), (6, ""), (7, None), (7, None)]
+    rng.shuffle(rows)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = Counter((r.id, r.component_id) for r in ngram_join.link_near_duplicates(docs).collect())
+    assert found == {(1, 1): 2, (2, 1): 1, (2, 2): 2, (3, 2): 1, (4, 2): 2, (5, 5): 1, (6, 6): 1, (7, 7): 2}
+    kept = Counter((r.doc_id, r.text) for r in ngram_join.keep_one_of_each(docs).collect())
+    assert kept == Counter([(1, a), (2, b), (2, c), (5, d), (6, ""), (7, None)])
+
+
 def test_large_groups_are_checked_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "ROW_BLOCK", 8)
     monkeypatch.setattr(ngram_join, "COLUMN_BLOCK", 50)
