@@ -118,16 +118,17 @@ def train_language_model(
 
     The classifiers are fitted on the driver, on a sample of whole texts drawn by
     their hash: about ``per_language`` of each language and ``TEXTS_IN_ALL`` of all.
+    Copies of a text count once.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not counts:
         return None
     wanted = min(per_language, max(1, TEXTS_IN_ALL // len(counts)))
     part = F.lit(0.0)
     for name, n in counts.items():
         part = F.when(F.col("lang") == name, F.lit(wanted / n)).otherwise(part)
-    drawn = rows.where(uniform(F.col("text")) < part).limit(2 * TEXTS_IN_ALL)
+    drawn = rows.where(uniform(F.col("text")) < part).distinct()
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
