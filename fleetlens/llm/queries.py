@@ -17,12 +17,15 @@ from fleetlens.llm import (
     mixing,
     ngram_join,
     packing,
+    periodic_runs,
     personal_data,
     sharding,
     topk_search,
+    warc_archive,
     wordpiece_counts,
 )
 from fleetlens.llm.tables import read_corpus_table, stored
+from fleetlens.session import new_run_dir
 
 SHARDS = 24
 
@@ -140,6 +143,37 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All web pages written to archives and read back: what became of each payload."""
+    archives = warc_archive.write_archives(read_corpus_table(spark, data_dir, "pages"), new_run_dir(spark, "warc"))
+    return warc_archive.read_archives(archives).select(
+        F.col("record").cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
+
+
+def digest_of_runs(docs: DataFrame) -> DataFrame:
+    """Per document: its number of periodic runs, the longest one, and digests of all
+    runs and of the text with each run cut down to its first period."""
+    found = periodic_runs.find_periodic_runs(docs.select("doc_id", "text"))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    longest = F.expr("array_min(transform(runs, r -> struct(-r.length as n, r.start as start, r.period as period)))")
+    length = -F.col("longest.n")
+    return periodic_runs.collapse_runs(found).withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        length.alias("length"),
+        "longest.period",
+        F.expr("-1000 * longest.n div longest.period").alias("exponent_milli"),
+        F.sha2(F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise("")), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
 def _fold(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
 

@@ -33,3 +33,11 @@ def uniform(*keys: Column) -> Column:
 def ascii_lower(text: Column) -> Column:
     """Lower-cases A-Z and leaves every other character alone."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def spare_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores behind it until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
