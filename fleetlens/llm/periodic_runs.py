@@ -34,18 +34,23 @@ def repeating_anchors(words: np.ndarray) -> Iterator[tuple[int, int]]:
     """Octaves and anchors whose tiles may hold part of a run.
 
     Octave P has the periods from P up to 2P.  A run of such a period repeats itself
-    over 3P words or more, so it covers the P words behind some multiple of 2P: the
-    anchor.  These words then stand again one period later, which fingerprints of P
-    words show.  Fingerprints of 2P words come from two of P words.
+    over 3P words or more, so it covers the P words behind some multiple of 2P, the
+    anchor, and the P words before or after these.  All of them then stand again one
+    period later, which fingerprints of P words show.  Fingerprints of 2P words come
+    from two of P words.
     """
     prints, octave = words.astype(np.uint64) + np.uint64(1), 1
     while len(words) >= max(LEAST_WORDS, LEAST_REPEATS * octave):
         rows = -(-len(prints) // (2 * octave))
-        table = np.zeros(rows * 2 * octave, np.uint64)
-        table[: len(prints)] = prints
-        table = table.reshape(rows, 2 * octave)
-        again = (table[:, octave:] == table[:, :1]).any(axis=1) & (table[:, 0] != 0)
-        yield from ((octave, int(row) * 2 * octave) for row in np.flatnonzero(again))
+        padded = np.zeros((rows + 2) * 2 * octave, np.uint64)  # no fingerprint is 0
+        padded[: len(prints)] = prints
+        table = padded[: rows * 2 * octave].reshape(rows, 2 * octave)
+        row, lag = np.nonzero(table[:, octave:] == table[:, :1])
+        if len(row):
+            anchor, lag = row * 2 * octave, lag + octave
+            again = [(padded[at] == padded[at + lag]) & (padded[at] != 0) for at in (anchor, anchor + octave, np.maximum(anchor - octave, 0))]
+            found = anchor[again[0] & (again[1] | again[2])]
+            yield from ((octave, int(a)) for a in np.unique(found))
         mixed = (prints[:-octave] ^ (prints[:-octave] >> np.uint64(29))) * _MIX + prints[octave:]
         prints, octave = (mixed ^ (mixed >> np.uint64(32))) * _MIX | np.uint64(1), 2 * octave
 
