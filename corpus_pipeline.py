@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm import language_id, mixing, ngram_join, personal_data, queries
-from fleetlens.llm.tables import read_corpus_table, stored
+from fleetlens.llm.tables import read_corpus_table, spare_name, stored
 
 
 def label_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Sets ``lang`` to the language of the text; texts without one (null, or without
     any letter) go."""
-    found = language_id.identify_languages(docs, language_id.train_language_model(docs))
-    kept = found.where(F.col("lang_pred") != language_id.UNDETERMINED)
-    return kept.select(*[F.col("lang_pred").alias(c) if c == "lang" else F.col(c) for c in docs.columns])
+    language, sureness = spare_name(docs, "lang_pred"), spare_name(docs, "score")
+    found = language_id.identify_languages(docs, language_id.train_language_model(docs), language=language, sureness=sureness)
+    kept = found.where(F.col(language) != language_id.UNDETERMINED)
+    return kept.select(*[F.col(language).alias(c) if c == "lang" else F.col(c) for c in docs.columns])
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeats and shuffles documents so that all sources have equal shares."""
-    return mixing.mix_sources(docs).select(*docs.columns)
+    return mixing.mix_sources(docs, number=spare_name(docs, "copy")).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

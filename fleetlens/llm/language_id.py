@@ -149,8 +149,11 @@ def train_language_model(
     return LanguageModel(family, inside)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
-    """Adds ``lang_pred`` and ``score`` (0 to 1: how sure the closest decision was).
+def identify_languages(
+    docs: DataFrame, model: LanguageModel | None, text: str = "text", language: str = "lang_pred", sureness: str = "score"
+) -> DataFrame:
+    """Adds the ``language`` and its ``sureness`` (0 to 1: how sure the closest decision
+    was), in place of columns of these names.
 
     A text's trigrams are scored by all classifiers in one pass over its bytes.  The
     family is decided first, and then only languages of that family compete.  A
@@ -188,4 +191,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text: str =
 
         return compute
 
-    return with_computed(docs, text, {"lang_pred": StringType(), "score": DoubleType()}, start)
+    return with_computed(docs, text, {language: StringType(), sureness: DoubleType()}, start)

@@ -17,8 +17,9 @@ END = ""
 # text are among them.  All others take a join by word.
 FREQUENT_WORDS = 100_000
 LONGEST_FREQUENT = 32
-# Chance that a word ends after a piece; rank from which piece weights fall; and
+# Share of the text's end among all tokens; chance that a word ends after a piece; rank from which piece weights fall; and
 # the weight of a character that no piece has, against the lightest piece.
+TEXT_ENDS = 0.01
 WORD_ENDS = 0.5
 RANK_SHIFT = 50.0
 UNKNOWN = 1e-3
@@ -45,7 +46,8 @@ def piece_chances(scores: Mapping[str, float]) -> tuple[dict[str, float], dict[s
 
 
 def word_scorer(scores: Mapping[str, float]) -> Callable[[str], float]:
-    """A function from a word to its log chance over all its segmentations.
+    """A function from a token to its log chance: that of a word over all its
+    segmentations, or that of the end.  The chances of all tokens sum to 1.
 
     ``forward[j]`` is the log chance of all ways to reach character j; each piece that
     ends there adds its own to that of the place where it starts.
@@ -54,7 +56,11 @@ def word_scorer(scores: Mapping[str, float]) -> Callable[[str], float]:
     longest = max(map(len, [*first, *inner]), default=1)
     goes_on, ends = math.log(1 - WORD_ENDS), math.log(WORD_ENDS)
 
+    words = math.log(1 - TEXT_ENDS)
+
     def score(word: str) -> float:
+        if word == END:
+            return math.log(TEXT_ENDS)
         forward = [0.0]
         for j in range(1, len(word) + 1):
             ways = []
@@ -66,7 +72,7 @@ def word_scorer(scores: Mapping[str, float]) -> Callable[[str], float]:
                     ways.append(forward[i] + chance + (goes_on if i else 0.0))
             best = max(ways)
             forward.append(best if len(ways) == 1 else best + math.log(sum(math.exp(w - best) for w in ways)))
-        return forward[-1] + ends
+        return forward[-1] + ends + words
 
     return score
 
@@ -101,7 +107,7 @@ def learn_words(docs: DataFrame, training: Column, text: str, scores: Mapping[st
         spread = distinct + 1
         for batch in batches:
             words, seen = batch.column("lower").to_pylist(), batch.column("seen").to_pylist()
-            pieces = [score(w) if w else math.log(WORD_ENDS) for w in words]
+            pieces = [score(w) for w in words]
             model = [
                 math.log10((c + spread * math.exp(p)) / (total + spread)) if c or p > -600 else (p + math.log(spread / (total + spread))) / math.log(10)
                 for c, p in zip(seen, pieces, strict=True)

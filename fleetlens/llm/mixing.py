@@ -59,13 +59,14 @@ def mix_sources(
     seed: int = 0,
     key: str = "doc_id",
     source: str = "source",
+    number: str = "copy",
 ) -> DataFrame:
     """Repeats each document as often as a Poisson draw says and shuffles all copies.
 
     The draw's mean is its source's rate (see :func:`replication_rates`) and its
     randomness a hash of ``key`` and ``seed``: a rerun gives the same mixture, and
     documents can be drawn anywhere, without a look at others.  Returns the
-    columns of ``docs`` and ``copy`` (from 1; replaces a column of that name).
+    columns of ``docs`` and the copy's ``number`` (from 1; replaces a column of that name).
     Rows with equal keys are repeated equally often.  An empty table stays empty.
     """
     draws = F.greatest(F.ceil(F.col("rate") / MAX_RATE), F.lit(1)).cast("int")
@@ -73,7 +74,7 @@ def mix_sources(
         F.col("source").alias("_source"), draws.alias("_draws"), poisson_table(F.col("rate") / draws).alias("_table")
     )
     rates = stored(rates, "replication_rates")
-    columns = [F.col(f"_row.{c}").alias(c) for c in docs.columns if c != "copy"]
+    columns = [F.col(f"_row.{c}").alias(c) for c in docs.columns if c != number]
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("_row"), docs[source].alias("_of"))
 
     def copies_of(total: Column, draw: Column) -> Column:
@@ -82,7 +83,7 @@ def mix_sources(
 
     copies = F.aggregate(F.sequence(F.lit(1), F.col("_draws")), F.lit(0), copies_of)
     counted = rows.join(rates, rows["_of"].eqNullSafe(rates["_source"])).select("_row", copies.alias("_copies"))
-    repeated = counted.where("_copies > 0").select("_row", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy"))
-    place = F.xxhash64(F.col(f"_row.{key}"), F.col("copy"), F.lit(seed + 1))
+    repeated = counted.where("_copies > 0").select("_row", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+    place = F.xxhash64(F.col(f"_row.{key}"), F.col("_copy"), F.lit(seed + 1))
     shuffled = repeated.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place")
-    return shuffled.select(*columns, "copy")
+    return shuffled.select(*columns, F.col("_copy").alias(number))

@@ -7,13 +7,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from fleetlens.llm.batches import text_bytes, with_computed
 from fleetlens.llm.components import connected_components
-from fleetlens.llm.tables import stored
+from fleetlens.llm.tables import filtered_joins, stored
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -100,7 +100,7 @@ def bands_for(similarity: float) -> tuple[int, int]:
         bands = 1 if chance >= 1 else math.ceil(math.log(MISS) / math.log1p(-chance))
         if bands * rows <= MIN_HASHES:
             return bands, rows
-    return MIN_HASHES, 1
+    raise ValueError(f"{MIN_HASHES} min-hashes cannot find pairs of similarity {similarity}")
 
 
 def _band_hashes(shingles: np.ndarray, bands: int, rows: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -200,7 +200,8 @@ def link_near_duplicates(
 
     Equal sets count as one from the start, so copies cost nothing.  Sets that share a
     band of min-hashes are gathered into groups, and each group is checked by a blocked
-    matrix product (see :func:`linked_rows`), in parallel for every pair of row blocks.
+    matrix product (see :func:`linked_rows`), in parallel for every pair of row blocks
+    whose set sizes allow a link.
     The pairs of a group are never written out, only links that connect it.
 
     Rows may repeat a key.  Each is linked by its own text, so a key with several texts
@@ -213,17 +214,18 @@ def _linked(docs: DataFrame, key: str, text: str, words: int, similarity: float)
     """The rows of :func:`link_near_duplicates` with the names of their sets and
     ``stays``: whether key and set are those that stand for the group."""
     sketches = stored(sketch_sets(docs, key, text, words, similarity), "shingle_sketches")
-    sets = sketches.where("n_shingles > 0 and id is not null").groupBy("set_a", "set_b").agg(F.min("id").alias("first"))
+    sets = sketches.where("n_shingles > 0 and id is not null").groupBy("set_a", "set_b").agg(
+        F.min("id").alias("first"), F.any_value("n_shingles").alias("n_shingles")
+    )
     sets = stored(sets.withColumn("node", F.monotonically_increasing_id()), "shingle_sets")
-    nodes = sketches.join(sets, ["set_a", "set_b"]).where("id = first").dropDuplicates(["node"])
+    nodes = sketches.join(sets.drop("n_shingles"), ["set_a", "set_b"]).where("id = first").dropDuplicates(["node"])
     banded = nodes.select("node", F.explode("bands").alias("band"))
     heads = banded.groupBy("band").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1")
     near = banded.join(heads, "band").where("node <> head").select(F.col("node").alias("a"), F.col("head").alias("b"))
-    groups = connected_components(near)
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / ROW_BLOCK).cast("int").alias("blocks"))
-    members = stored(groups.join(sizes, "component").join(sets, "node"), "shingle_groups")
-    links = connected_components(_checked(docs, members, key, text, words, similarity))
-    ends = stored(sets.join(links, "node", "left").withColumn("component", F.coalesce("component", "node")), "shingle_components")
+    members = _dealt_by_size(connected_components(near).join(sets, "node"), similarity)
+    with filtered_joins(docs.sparkSession):
+        links = connected_components(_checked(docs, members, key, text, words, similarity))
+    ends = stored(sets.drop("n_shingles").join(links, "node", "left").withColumn("component", F.coalesce("component", "node")), "shingle_components")
     heads = ends.groupBy("component").agg(F.min(F.struct("first", "node")).alias("head"))
     ends = ends.join(heads, "component").select(
         "set_a", "set_b", F.col("head.first").alias("component_id"), (F.col("node") == F.col("head.node")).alias("is_head")
@@ -234,8 +236,44 @@ def _linked(docs: DataFrame, key: str, text: str, words: int, similarity: float)
     return found.select("id", "n_shingles", "set_a", "set_b", own.alias("component_id"), stays.alias("stays"))
 
 
+def _dealt_by_size(groups: DataFrame, similarity: float) -> DataFrame:
+    """Adds what a set of a large group needs to meet those that it can be linked with.
+
+    Two sets reach the similarity only if their sizes do, so sets are dealt to layers
+    whose sizes grow by that ratio, and meet those of their own ``layer`` and of the
+    two next to it.  ``below``, ``blocks`` and ``above`` are the row blocks of the three.
+    A group that fits into one block is a single layer.
+    """
+    step = max(-math.log(similarity) * (1 + 1e-9), 1e-6)
+    layer = F.floor(F.log("n_shingles") / step).cast("int")
+    groups = groups.withColumn("layer", layer)
+    whole, order = Window.partitionBy("component"), Window.partitionBy("component").orderBy("layer")
+    counts = groups.groupBy("component", "layer").agg(F.count("*").alias("n")).withColumn("total", F.sum("n").over(whole))
+    for name, back in (("below", 1), ("above", -1)):
+        near = F.struct(F.lag("layer", back).over(order).alias("layer"), F.lag("n", back).over(order).alias("n"))
+        counts = counts.withColumn(name, near)
+
+    def blocks(n: Column) -> Column:
+        return F.ceil(n / ROW_BLOCK).cast("int")
+
+    def neighbour(name: str, layer: Column) -> Column:
+        return blocks(F.when(F.col(name)["layer"] == layer, F.col(name)["n"]).otherwise(0)).alias(name)
+
+    own = F.col("layer")
+    counts = counts.select("component", "layer", "total", blocks(F.col("n")).alias("blocks"), neighbour("below", own - 1), neighbour("above", own + 1))
+    small = F.col("total") <= ROW_BLOCK
+    dealt = groups.join(counts, ["component", "layer"])
+    alone = {"layer": 0, "below": 0, "blocks": 1, "above": 0}
+    sizes = [F.when(small, value).otherwise(F.col(c)).alias(c) for c, value in alone.items()]
+    return stored(dealt.select("component", "node", "first", "set_a", "set_b", *sizes), "shingle_groups")
+
+
 def _checked(docs: DataFrame, members: DataFrame, key: str, text: str, words: int, similarity: float) -> DataFrame:
-    """Links (``a``, ``b``) that the matrix product finds inside the groups of ``members``."""
+    """Links (``a``, ``b``) that the matrix product finds inside the groups of ``members``.
+
+    Only texts of members are shuffled: a Bloom filter of their keys stops most others.
+    """
+    dealt = ["component", "node", "layer", "below", "blocks", "above"]
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
@@ -248,8 +286,8 @@ def _checked(docs: DataFrame, members: DataFrame, key: str, text: str, words: in
                     seen.add(node)
                     rows.append(i)
                     packed.append(s.tobytes())
-            kept = [batch.column(c).take(pa.array(rows, pa.int64())) for c in ("component", "node", "blocks")]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(packed, pa.binary())], names=["component", "node", "blocks", "set"])
+            kept = [batch.column(c).take(pa.array(rows, pa.int64())) for c in dealt]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(packed, pa.binary())], names=[*dealt, "set"])
 
     def product(table: pa.Table) -> pa.Table:
         ids, rows = np.unique(table.column("node").to_numpy(), return_index=True)
@@ -258,13 +296,18 @@ def _checked(docs: DataFrame, members: DataFrame, key: str, text: str, words: in
         return pa.table({"a": pa.array(ids[pairs[:, 0]], pa.int64()), "b": pa.array(ids[pairs[:, 1]], pa.int64())})
 
     texts = docs.select(F.col(key).cast("long").alias("first"), F.col(text).alias("text"))
-    found = texts.join(members, "first").select("component", "node", "blocks", "set_a", "set_b", "text")
-    found = found.mapInArrow(to_sets, "component long, node long, blocks int, set binary")
+    found = texts.join(members.where("blocks > 0"), "first").select(*dealt, "set_a", "set_b", "text")
+    found = found.mapInArrow(to_sets, "component long, node long, layer int, below int, blocks int, above int, set binary")
     mine = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    tasks = found.select("component", "node", "set", mine.alias("mine"), other.alias("other"))
-    tasks = tasks.select("component", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "node", "set")
-    return tasks.groupBy("component", "i", "j").applyInArrow(product, "a long, b long")
+
+    # One task for each pair of blocks, of the same layer or of neighbouring ones.
+    met = F.expr("""concat(
+        transform(sequence(0, blocks - 1), b -> struct(layer as low, least(mine, b) as i, layer as high, greatest(mine, b) as j)),
+        if(above > 0, transform(sequence(0, above - 1), b -> struct(layer as low, mine as i, layer + 1 as high, b as j)), array()),
+        if(below > 0, transform(sequence(0, below - 1), b -> struct(layer - 1 as low, b as i, layer as high, mine as j)), array())
+    )""")
+    tasks = found.withColumn("mine", mine).select("component", "node", "set", F.explode(met).alias("task"))
+    return tasks.select("component", "task.*", "node", "set").groupBy("component", "low", "i", "high", "j").applyInArrow(product, "a long, b long")
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS, similarity: float = SIMILARITY) -> DataFrame:

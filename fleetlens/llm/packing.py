@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 WINDOW = 4096
 # Windows that are balanced against each other at once.
 WINDOWS_AT_ONCE = 256
-# Words whose ids a worker remembers; it starts anew when they are more.
-REMEMBERED_WORDS = 500_000
+# Words whose ids a worker remembers: the first it meets, among which are all frequent ones.
+REMEMBERED_WORDS = 100_000
 
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -60,20 +60,19 @@ def word_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
     def part(text: str, encode: Callable[[str], bytes]) -> bytes:
         ids = parts.get(text)
         if ids is None:
-            if len(parts) >= REMEMBERED_WORDS:
-                parts.clear()
-            ids = parts[text] = encode(text)
+            ids = encode(text)
+            if len(parts) < REMEMBERED_WORDS:
+                parts[text] = ids
         return ids
 
     def of(word: str) -> bytes:
-        if len(known) >= REMEMBERED_WORDS:
-            known.clear()
         plain = PLAIN.fullmatch(word)
         if plain:
             ids = part(plain[1].lower(), plain_words) + (part(plain[2], whole) if plain[2] else b"")
         else:
             ids = whole(word)
-        known[word] = ids
+        if len(known) < REMEMBERED_WORDS:
+            known[word] = ids
         return ids
 
     def encode(text: str) -> bytes:

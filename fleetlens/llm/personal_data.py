@@ -78,7 +78,7 @@ def span_finder() -> Callable[[str], list[Span]]:
                 if last >= done["ip"]:
                     match = IP.match(text, last)
                     if match:
-                        take("ip", last, match.end(), all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in match.groups()))
+                        take("ip", last, match.end(), all(len(p) <= 3 and int(p or 0) <= 255 for p in (p.lstrip("0") for p in match.groups())))
                     else:
                         done["ip"] = DIGITS.match(text, last).end()
             elif word == "@":

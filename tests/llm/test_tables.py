@@ -1,6 +1,7 @@
 """Operators over whole tables against brute force on small, made-up rows."""
 
 import hashlib
+import itertools
 import math
 import random
 import re
@@ -70,6 +71,26 @@ def test_links_are_those_of_all_pairs(spark, near_copies, words, per_cent):
     assert ngram_join.link_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_large_groups_meet_by_size(spark, monkeypatch):
+    """A made-up chain of texts, each half like the next, between families of copies of
+    growing size; with blocks of 8 sets and without broadcasts."""
+    monkeypatch.setattr(ngram_join, "ROW_BLOCK", 8)
+    rng, texts = random.Random(8), []
+    for step in range(40):
+        words = [f"w{i}" for i in range(60 * step, 60 * step + 120 + 10 * step)]
+        texts += [_edited(rng, words, rng.choice([0.002, 0.01, 0.03])) for _ in range(5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = [_shingles(t, 3) for t in texts]
+    links = [(a, b) for b in range(len(sets)) for a in range(b) if 10 * len(sets[a] & sets[b]) >= 8 * len(sets[a] | sets[b])]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = ngram_join.link_near_duplicates(docs, words=3, similarity=0.8).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert {r.id: r.component_id for r in found} == _components(links, range(len(texts)))
+
+
 def test_repeated_keys_keep_one_row_of_each_text(spark):
     """Rows made up for the test: key 2 has three texts, keys 1, 4 and 7 repeat a row."""
     rng = random.Random(4)
@@ -225,7 +246,7 @@ def _all_segmentations(word, first, inner, unknown):
         for n, part in enumerate(parts):
             known = (inner if n else first).get(part, unknown if len(part) == 1 else None)
             chance *= 0.0 if known is None else math.exp(known) * (1 - lattice_scores.WORD_ENDS if n else 1)
-        total += chance
+        total += chance * (1 - lattice_scores.TEXT_ENDS)
     return math.log(total)
 
 
@@ -237,6 +258,13 @@ def test_lattice_sums_over_all_segmentations():
         assert abs(score(word) - _all_segmentations(word, *chances)) < 1e-9
 
 
+def test_chances_of_all_tokens_sum_to_one(monkeypatch):
+    monkeypatch.setattr(lattice_scores, "UNKNOWN", 1e-9)  # next to nothing for words with other letters
+    score = lattice_scores.word_scorer({"▁a": -1.0, "▁ab": -2.0, "▁b": -7.0, "a": -3.0, "b": -4.0, "ba": -5.0})
+    words = ["".join(w) for n in range(1, 14) for w in itertools.product("ab", repeat=n)]
+    assert abs(sum(math.exp(score(w)) for w in ["", *words]) - 1) < 3e-3
+
+
 def test_text_scores(spark, monkeypatch):
     monkeypatch.setattr(lattice_scores, "FREQUENT_WORDS", 3)
     rows = [(0, "the cat The dog"), (1, "the bird"), (2, None), (3, "zebra the cat"), (4, ""), (5, "y" * 40)]
