@@ -30,6 +30,18 @@ def path_status(spark: SparkSession, path: str) -> str | None:
     return "folder" if store.getFileStatus(target).isDirectory() else "file"
 
 
+def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Batch scan of all files that :func:`read_table_stream` takes for one table."""
+    reader, folder = spark.read.schema(SCHEMAS[name]), table_path(data_dir, name)
+    if path_status(spark, folder) == "folder":
+        return reader.parquet(folder)
+    return reader.option("pathGlobFilter", _file_names(name)).parquet(data_dir)
+
+
+def _file_names(name: str) -> str:
+    return f"{name}{{,_[0-9]*}}.parquet"
+
+
 def read_table_stream(
     spark: SparkSession,
     data_dir: str,
@@ -48,7 +60,7 @@ def read_table_stream(
     folder = table_path(data_dir, name)
     if path_status(spark, folder) == "folder":
         return reader.parquet(folder)
-    return reader.option("pathGlobFilter", f"{name}{{,_[0-9]*}}.parquet").parquet(data_dir)
+    return reader.option("pathGlobFilter", _file_names(name)).parquet(data_dir)
 
 
 def write_and_read(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), **options: str) -> DataFrame:

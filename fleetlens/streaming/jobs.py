@@ -20,17 +20,24 @@ from pyspark.sql.types import StructType
 from fleetlens.functions.time import PERIOD_NS, floor_div
 from fleetlens.operators import diagnostics, fusion, health, ingest, motion, obd
 from fleetlens.operators.rows import with_reject_reason
-from fleetlens.session import new_run_dir
+from fleetlens.session import new_run_dir, settings
 from fleetlens.sources import telemetry_files as files
 from fleetlens.sources.bucketed import merge_into
-from fleetlens.sources.schemas import CAN_FRAMES, FUSED, IMU, LIDAR, LIDAR_RETURNS, METRICS_LOG
-from fleetlens.sources.tables import path_status, read_table, read_table_stream
+from fleetlens.sources.schemas import CAN_FRAMES, FUSED, IMU, METRICS_LOG
+from fleetlens.sources.tables import path_status, read_landed, read_table, read_table_stream
+from fleetlens.streaming import live_fusion
 
 # Partitions of stored rows and reports, by session.
 SESSION_PARTS = 32
 # Partitions of the vehicle status table, by vehicle.
 STATUS_PARTS = 16
 
+# Per-session state needs this store.  Without new files a run ends, rather than wait for timers.
+LIVE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 Prepare = Callable[[DataFrame], DataFrame]
 
 
@@ -249,22 +256,39 @@ def stream_sudden_acceleration(
 
 
 def stream_fuse_sensor_clips(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    lateness_ns: int = live_fusion.LATENESS_NS,
+    idle_ms: int = live_fusion.IDLE_MS,
 ) -> DataFrame:
-    """Fused rows per tick over continuously ingested IMU, LiDAR and CAN clips.
+    """Fused rows per tick while IMU, LiDAR and CAN clips arrive.
 
-    One streaming query per sensor table keeps its distinct rows; the fusion,
-    whose attitude and held signals depend on every earlier tick of the
-    session, is then computed over those tables, so a late row lands in its own
-    tick exactly as in batch.
+    Each micro-batch appends the ticks that it finishes to ``data``; nothing fused before
+    is fused again.  Rows that come after their tick has ended are rare.  Their
+    sessions are fused anew from the landed files when the result is read, so it always
+    equals the batch fusion of all files.
     """
     base = out_dir or new_run_dir(spark, "stream_fuse_sensor_clips")
-    schemas = {"imu": IMU, "lidar": LIDAR, "lidar_returns": LIDAR_RETURNS, "can_frames": CAN_FRAMES}
-    identity = ["session_id", "seq"]
-    _finish(*[_start(spark, data_dir, n, f"{base}/{n}", identity, max_files_per_trigger=max_files_per_trigger) for n in schemas])
-    tables = {name: _read(spark, f"{base}/{name}/data", schema) for name, schema in schemas.items()}
-    points = fusion.sensor_points(tables["lidar"], tables["lidar_returns"])
-    return fusion.fuse(tables["imu"], points, tables["can_frames"])
+    names = ("imu", "lidar", "lidar_returns", "can_frames")
+    rows = live_fusion.sensor_rows(*[read_table_stream(spark, data_dir, n, max_files_per_trigger) for n in names])
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        writer = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{base}/data")
+
+    with settings(spark, LIVE_STATE):
+        live = live_fusion.fuse_live(rows, lateness_ns, idle_ms).writeStream.outputMode("update").foreachBatch(append)
+        _finish(live.option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
+    found = _read(spark, f"{base}/data", StructType.fromDDL(live_fusion.OUTPUT).add("batch_id", "long"))
+    columns = ["session_id", "vehicle_id", "timestamp_ns", *[F.col(c).cast(t).alias(c) for c, t in fusion.FUSED_TYPES.items()]]
+    current, late = live_fusion.current_ticks(found).select(*columns), found.where("is_late").select("session_id").distinct()
+    if late.isEmpty():
+        return current
+    again = {n: read_landed(spark, data_dir, n).join(late, "session_id", "left_semi") for n in names}
+    fused = fusion.fuse(again["imu"], fusion.sensor_points(again["lidar"], again["lidar_returns"]), again["can_frames"])
+    return current.join(late, "session_id", "left_anti").union(fused)
 
 
 def stream_vehicle_status(

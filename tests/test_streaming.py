@@ -131,3 +131,56 @@ def test_alerts_exist_after_the_first_files_and_late_samples_take_them_back(spar
     assert alerts() == [1, 2]
     samples("001", [(1, 3, 4), (1, 4, 7), (2, 1, 30)])
     assert alerts() == [2]
+
+
+def _deliver(spark, folder, number, tables):
+    """Lands one file of each table; ``tables`` maps names to made-up rows."""
+    folder.mkdir(exist_ok=True)
+    for name in ("imu", "lidar", "lidar_returns", "can_frames"):
+        staged = folder.parent / f"{name}_{number}"
+        table(spark, name, tables.get(name, [])).coalesce(1).write.parquet(str(staged))
+        (source,) = staged.glob("part-*.parquet")
+        os.link(source, folder / f"{name}_{number:03d}.parquet")
+
+
+def _drive(session, start_ms, end_ms):
+    """Made-up sensor rows of one session: turning, with a speed response and some points each 100 ms."""
+    ms = range(start_ms, end_ms)
+    speed = bytes([3, 0x41, 0x0D, 36, 0, 0, 0, 0])
+    return {
+        "imu": [{"session_id": session, "seq": t, "timestamp_ns": t * 1_000_000, "gyro_z": 0.5, "accel_x": 0.3} for t in ms],
+        "lidar": [{"session_id": session, "seq": t, "timestamp_ns": t * 1_000_000, "x": 5.0} for t in ms if t % 100 < 3],
+        "can_frames": [{"session_id": session, "seq": t, "timestamp_ns": t * 1_000_000, "data": speed} for t in ms if t % 100 == 7],
+    }
+
+
+def _batch_fusion(spark, drives):
+    t = {n: table(spark, n, [r for d in drives for r in d.get(n, [])]) for n in ("imu", "lidar", "lidar_returns", "can_frames")}
+    return fuse(t["imu"], sensor_points(t["lidar"], t["lidar_returns"]), t["can_frames"])
+
+
+def test_live_fusion_finishes_each_tick_once(spark, tmp_path):
+    drives = [_drive(1, 0, 900), _drive(1, 880, 1700), {**_drive(2, 0, 300)}]
+    found = None
+    for number, drive in enumerate(drives):
+        _deliver(spark, tmp_path / "in", number, drive)
+        found = stream_jobs.stream_fuse_sensor_clips(
+            spark, str(tmp_path / "in"), out_dir=str(tmp_path / "out"), lateness_ns=200_000_000, idle_ms=2000
+        )
+    assert_same(found.toPandas(), _batch_fusion(spark, drives).toPandas())
+    rows = spark.read.parquet(str(tmp_path / "out" / "data")).where("session_id = 1").collect()
+    assert not any(r.is_late for r in rows)
+    final = {r.timestamp_ns // 10_000_000 - 1: r.batch_id for r in rows if r.is_final}
+    assert len(final) == sum(r.is_final for r in rows) == 170
+    # The last 200 ms of a run stay open; the silent session is ended by its timer.
+    assert [sum(b == batch for b in final.values()) for batch in range(3)] == [69, 80, 21]
+    assert min(r.timestamp_ns for r in rows if r.batch_id == 1) == 700_000_000
+
+
+def test_live_fusion_fuses_sessions_with_very_late_rows_again(spark, tmp_path):
+    first, late = _drive(1, 0, 1500), {"imu": [{"session_id": 1, "seq": 9000, "timestamp_ns": 15_500_000, "gyro_z": -9.0}]}
+    found = None
+    for number, rows in enumerate([first, late]):
+        _deliver(spark, tmp_path / "in", number, rows)
+        found = stream_jobs.stream_fuse_sensor_clips(spark, str(tmp_path / "in"), out_dir=str(tmp_path / "out"), lateness_ns=200_000_000)
+    assert_same(found.toPandas(), _batch_fusion(spark, [first, late]).toPandas())
