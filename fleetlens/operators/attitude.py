@@ -4,10 +4,9 @@ The gyro steps inside a tick compose by quaternion product, which is
 associative, and normalising only rescales; so each tick's rotation is reduced
 to one product in the JVM, in parallel over all ticks.  Only the per-tick
 recurrence -- rotate, then blend toward the accelerometer tilt, then
-normalise -- is sequential.  It runs as a grouped pandas scan per session that
-receives the session's tick rows in order as a stream of Arrow batches, so a
-long session never has to fit in memory at once.  It sees and returns only ticks
-with samples; gaps are filled in the JVM.
+normalise -- is sequential.  It runs as a grouped pandas scan per block of a
+session that receives the block's tick rows in order as a stream of Arrow batches.
+It sees and returns only ticks with samples; gaps are filled in the JVM.
 """
 
 from __future__ import annotations
@@ -27,6 +26,8 @@ from fleetlens.functions.quaternion import DEGENERATE_NORM, GRAVITY, product, ti
 from fleetlens.functions.time import TICK_NS, block_of, tick_of
 from fleetlens.operators.scans import fill_forward, tick_spine
 from fleetlens.operators.ticks import ACCEL, GYRO, ticked_distinct
+from fleetlens.session import new_run_dir
+from fleetlens.sources.tables import write_and_read
 
 # Fixed integration step of the 1 kHz gyro, and the weight kept by the gyro
 # estimate when blending toward the accelerometer tilt each tick.
@@ -35,6 +36,9 @@ ALPHA = 0.98
 # Ticks per block of the per-session scans (one minute at 10 ms).
 BLOCK_TICKS = 6000
 
+# How far the attitudes of two blocks may lie apart at their border.
+BORDER_TOLERANCE = 1e-12
+
 ATTITUDE_SCHEMA = "session_id long, tick long, qw double, qx double, qy double, qz double"
 
 # The per-session scan is shipped to Python workers by value, so executors need
@@ -187,9 +191,70 @@ def _scan(inputs: DataFrame, keys: Sequence[str], alpha: float, preserve_yaw: bo
     return ordered.groupBy(*keys).applyInPandas(attitude_scan(alpha, preserve_yaw), ATTITUDE_SCHEMA)
 
 
-def attitude_from_ticks(inputs: DataFrame, alpha: float = ALPHA, preserve_yaw: bool = False) -> DataFrame:
-    """Complementary-filter attitude at each tick with samples, from ``tick_inputs`` rows."""
-    return _scan(inputs, ["session_id"], alpha, preserve_yaw)
+def _block_scan(alpha: float):
+    scan = attitude_scan(alpha)
+
+    def run(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for states in scan(key, batches):
+            yield states.assign(block=int(key[1]))
+
+    return run
+
+
+def attitude_from_ticks(
+    inputs: DataFrame, alpha: float = ALPHA, preserve_yaw: bool = False, block_ticks: int = BLOCK_TICKS
+) -> DataFrame:
+    """Complementary-filter attitude at each tick with samples, from ``tick_inputs`` rows.
+
+    Each tick forgets a little of its past, so all blocks of a session are stepped at the
+    same time: a block starts early enough for its state at the border to be right
+    whatever it started from.  Borders are then compared with the end of the block
+    before.  Where they differ, after a gap or a start upside down, the block is stepped
+    again from that end, until all borders agree.  With ``preserve_yaw`` the heading is
+    never forgotten, and a session is one scan.
+    """
+    if preserve_yaw or alpha >= 1:
+        return _scan(inputs, ["session_id"], alpha, preserve_yaw)
+    early = min(block_ticks, math.ceil(math.log(BORDER_TOLERANCE / 100) / math.log(alpha)))
+    keys, q = ["session_id", "block"], F.struct("qw", "qx", "qy", "qz")
+    steps = inputs.select(*SCAN_COLUMNS).withColumn("own", block_of("tick", block_ticks))
+    is_early = (F.col("own") + 1) * block_ticks - F.col("tick") <= early
+    blocks = F.when(is_early, F.array("own", F.col("own") + 1)).otherwise(F.array("own"))
+    todo, rounds, borders = steps.withColumn("block", F.explode(blocks)), [], None
+    while True:
+        ordered = todo.select(*SCAN_COLUMNS, "block").repartition(*keys).sortWithinPartitions(*keys, "tick")
+        scanned = ordered.groupBy(*keys).applyInPandas(_block_scan(alpha), f"{ATTITUDE_SCHEMA}, block long")
+        scanned = scanned.withColumn("round", F.lit(len(rounds)))
+        rounds.append(write_and_read(scanned, new_run_dir(inputs.sparkSession, "attitude")))
+        inside = F.col("tick") >= F.col("block") * block_ticks
+        ends = rounds[-1].groupBy(*keys, "round").agg(
+            F.max_by(F.when(~inside, q), F.when(~inside, F.col("tick"))).alias("start"),
+            F.max_by(F.when(inside, q), F.when(inside, F.col("tick"))).alias("end"),
+        )
+        ends = ends.where("end is not null")
+        if borders is not None:
+            ends = borders.drop("before").join(ends, keys, "left_anti").unionByName(ends)
+        before = F.lag("end").over(Window.partitionBy("session_id").orderBy("block"))
+        borders = write_and_read(ends.withColumn("before", before), new_run_dir(inputs.sparkSession, "attitude_borders"))
+        apart = F.greatest(*[F.abs(F.col(f"start.{c}") - F.col(f"before.{c}")) for c in ("qw", "qx", "qy", "qz")])
+        wrong = borders.where(F.col("before").isNotNull() & (F.coalesce(apart, F.lit(1.0)) > BORDER_TOLERANCE))
+        if wrong.isEmpty():
+            break
+        begin = wrong.select(
+            "session_id",
+            "block",
+            (F.col("block") * block_ticks - 1).alias("tick"),
+            F.lit(1).cast("long").alias("used"),
+            *[F.col(f"before.q{c}").alias(f"d{c}") for c in "wxyz"],
+        )
+        again = steps.withColumnRenamed("own", "block").join(wrong.select(*keys), keys, "left_semi")
+        todo = again.unionByName(begin, allowMissingColumns=True)
+    found = rounds[0]
+    if len(rounds) > 1:
+        for more in rounds[1:]:
+            found = found.unionByName(more)
+        found = found.join(borders.select(*keys, "round"), [*keys, "round"], "left_semi")
+    return found.where(F.col("tick") >= F.col("block") * block_ticks).select("session_id", "tick", "qw", "qx", "qy", "qz")
 
 
 def integrate_gyro(
