@@ -9,15 +9,23 @@ from pyspark.sql import functions as F
 from fleetlens.functions import can
 from fleetlens.functions.geometry import SECTOR_Z_MAX, SECTOR_Z_MIN, finite, is_no_return
 from fleetlens.functions.quaternion import yaw
-from fleetlens.functions.time import NS_PER_S, TICK_NS, block_of, floor_div
+from fleetlens.functions.time import NS_PER_S, TICK_NS, block_of, floor_div, tick_of
 from fleetlens.operators.fusion import FUSED_TYPES, fused_values
+from fleetlens.operators.obd import decode_obd
 from fleetlens.operators.rows import distinct_rows
-from fleetlens.operators.scans import fill_forward, previous_value
+from fleetlens.operators.scans import fill_forward, previous_value, tick_spine
+from fleetlens.operators.ticks import ticked_distinct
 
 # Blocks of the ordered scans within a session: a minute, or a second for LiDAR.
 SCAN_BLOCK_NS = 60 * NS_PER_S
 # Identifiers reserved for diagnostic requests and responses.
 DIAGNOSTIC_IDS = (0x7DF, 0x7EF)
+# Clock offsets: the largest lag looked at, the pairs that it needs, how close correlations
+# tie, and the ticks of a block in which speeds are held.
+MOST_LAG_TICKS = 20
+LEAST_PAIRS = 20
+TIED = 1e-6
+HELD_BLOCK_TICKS = 6000
 
 
 def _is_speed_response() -> Column:
@@ -136,3 +144,44 @@ def fused_deviation(uploaded: DataFrame, imu: DataFrame, lidar: DataFrame, frame
     return both.groupBy("session_id").agg(
         F.count("*").alias("uploaded"), F.count("found").alias("compared"), *[F.avg(F.when(finite(d), d)).alias(c) for c, d in off.items()]
     )
+
+
+def clock_offsets(imu: DataFrame, frames: DataFrame, fused: DataFrame, most: int = MOST_LAG_TICKS, tick_ns: int = TICK_NS) -> DataFrame:
+    """By how many ticks fused rotation rate and speed lag behind the raw sensors.
+
+    For every lag within ``most`` ticks either way, raw values are correlated with the fused
+    ones that many ticks later; the lag of the greatest correlation wins (on ties the
+    nearest to 0, then the negative one).  Lags with fewer than 20 pairs or a constant
+    side do not count.
+    """
+    keys = ["session_id", "tick"]
+    rows = distinct_rows(fused.select("session_id", "timestamp_ns", "omega_z", "speed_mps"), ("session_id", "timestamp_ns"))
+    means = rows.groupBy("session_id", (tick_of("timestamp_ns", tick_ns) - 1).alias("tick")).agg(
+        F.avg(F.col("omega_z").cast("double")).alias("gyro"),
+        F.avg(F.when(F.col("speed_mps") > 0, F.col("speed_mps").cast("double"))).alias("speed"),
+    )
+    samples = ticked_distinct(imu, ["session_id", "seq", "timestamp_ns", "gyro_z"], tick_ns).where(finite("gyro_z"))
+    gyro = samples.groupBy(*keys).agg(F.avg(F.col("gyro_z").cast("double")).alias("raw")).withColumn("signal", F.lit("gyro"))
+    speeds = decode_obd(frames).where(F.col("speed_mps") > 0).withColumn("tick", tick_of("timestamp_ns", tick_ns))
+    heard = speeds.groupBy(*keys).agg(F.max_by("speed_mps", F.struct("timestamp_ns", "seq")).alias("heard"))
+    bounds = means.groupBy("session_id").agg((F.min("tick") - most).alias("lo"), (F.max("tick") + most).alias("hi"))
+    every = tick_spine(bounds).unionByName(heard, allowMissingColumns=True).groupBy(*keys).agg(F.max("heard").alias("heard"))
+    held = fill_forward(every.withColumn("block", block_of("tick", HELD_BLOCK_TICKS)), ["session_id"], ["tick"], "block", {"raw": "heard"})
+    raw = gyro.unionByName(held.where("raw is not null").select(*keys, "raw", F.lit("speed").alias("signal")))
+    values = F.explode(F.array(*[F.struct(F.lit(s).alias("signal"), F.col(s).alias("value")) for s in ("gyro", "speed")]))
+    later = means.select(*keys, values.alias("v")).where("v.value is not null")
+    lags = F.explode(F.sequence(F.lit(-most), F.lit(most)))
+    later = later.select("session_id", F.col("tick").alias("at"), "v.*", lags.alias("lag"))
+    pairs = later.withColumn("tick", F.col("at") - F.col("lag")).join(raw, [*keys, "signal"])
+    by_lag = pairs.groupBy("session_id", "signal", "lag").agg(
+        F.covar_pop("raw", "value").alias("common"),
+        (F.stddev_pop("raw") * F.stddev_pop("value")).alias("spread"),
+        F.count(F.lit(1)).alias("n"),
+        ((F.min("raw") < F.max("raw")) & (F.min("value") < F.max("value"))).alias("varies"),
+    )
+    by_lag = by_lag.where((F.col("n") >= LEAST_PAIRS) & F.col("varies")).withColumn("r", F.try_divide("common", "spread"))
+    found = by_lag.groupBy("session_id", "signal").agg(
+        F.max("r").alias("top"), F.collect_list(F.struct(F.abs("lag").alias("far"), "lag", "r")).alias("lags")
+    )
+    best = F.array_min(F.filter("lags", lambda x: x["r"] >= F.col("top") - TIED))
+    return found.select("session_id", "signal", best["lag"].cast("int").alias("lag_ticks"), best["r"].alias("correlation"))

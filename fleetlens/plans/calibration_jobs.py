@@ -37,6 +37,28 @@ SELECT vehicle_id, can_id, byte_no, count(*) AS frames,
 FROM v GROUP BY 1, 2, 3
 """
 
+CLOCK_OFFSETS_SQL = f"""
+WITH f AS (SELECT session_id, timestamp_ns // 10000000 - 1 AS tick, avg(omega_z::DOUBLE) AS gyro,
+                  avg(speed_mps::DOUBLE) FILTER (WHERE speed_mps > 0) AS speed
+           FROM (SELECT DISTINCT * FROM clip_fused) GROUP BY 1, 2),
+g AS (SELECT session_id, timestamp_ns // 10000000 AS tick, avg(gyro_z::DOUBLE) AS raw
+      FROM (SELECT DISTINCT * FROM imu) WHERE isfinite(gyro_z) GROUP BY 1, 2),
+s AS (SELECT session_id, timestamp_ns // 10000000 AS tick, arg_max({byte_at(3)}, (timestamp_ns, seq)) AS raw
+      FROM (SELECT DISTINCT * FROM can_frames) WHERE {_IS_SPEED} AND {byte_at(3)} > 0 GROUP BY 1, 2),
+n AS (SELECT unnest(range(-20, 21))::INTEGER AS lag),
+p AS (SELECT f.session_id, 'gyro' AS signal, lag, raw, gyro AS fused
+      FROM f, n JOIN g ON g.session_id = f.session_id AND g.tick = f.tick - lag WHERE gyro IS NOT NULL
+      UNION ALL
+      SELECT f.session_id, 'speed', lag, raw, speed
+      FROM (SELECT *, tick - lag AS k FROM f, n WHERE speed IS NOT NULL) f
+      ASOF JOIN s ON s.session_id = f.session_id AND s.tick <= f.k),
+c AS (SELECT session_id, signal, lag, corr(raw, fused) AS r FROM p GROUP BY 1, 2, 3
+      HAVING count(*) >= 20 AND min(raw) < max(raw) AND min(fused) < max(fused)),
+t AS (SELECT *, max(r) OVER (PARTITION BY session_id, signal) AS top FROM c)
+SELECT session_id, signal, arg_min(lag, (abs(lag), lag)) AS lag_ticks, arg_min(r, (abs(lag), lag)) AS correlation
+FROM t WHERE r >= top - 1e-6 GROUP BY 1, 2
+"""
+
 OBSTACLE_MAP_SQL = """
 WITH p AS (SELECT DISTINCT session_id, seq, timestamp_ns, x, y FROM lidar
            WHERE isfinite(x) AND isfinite(y) AND isfinite(z) AND z > -1 AND z < 2 AND NOT (x = 0 AND y = 0 AND z = 0)),
@@ -69,3 +91,8 @@ def fused_vs_recomputed(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each session's uploaded fused rows stray from rows recomputed from its clips."""
     tables = [read_table(spark, data_dir, n) for n in ("clip_fused", "imu", "lidar", "can_frames")]
     return calibration.fused_deviation(*tables)
+
+
+def sensor_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how many ticks fused rotation rate and speed lag behind the raw sensors, per session."""
+    return calibration.clock_offsets(*[read_table(spark, data_dir, name) for name in ("imu", "can_frames", "clip_fused")])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import frames
+from fleetlens.operators import frames, obstacles
 from fleetlens.session import new_run_dir
 from fleetlens.sources.tables import read_table, write_and_read
 
@@ -107,3 +107,8 @@ def point_cloud_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def imu_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-frame mean rotation rate and its drift."""
     return frames.imu_drift(read_table(spark, data_dir, "imu"))
+
+
+def lidar_obstacles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Separate obstacles of each LiDAR frame with their size and distance."""
+    return obstacles.lidar_obstacles(read_table(spark, data_dir, "lidar"))

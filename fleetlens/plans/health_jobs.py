@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import health
+from fleetlens.operators import health, latency_history
 from fleetlens.plans.sql_snippets import BOOT_EPOCH_CTE
+from fleetlens.session import new_run_dir
 from fleetlens.sources.tables import read_table
 
 _LOG = "(SELECT DISTINCT * FROM metrics_log)"
@@ -52,6 +53,23 @@ SELECT session_id, stream, arg_max(value, (timestamp_ns, seq)) AS depth, max(tim
 FROM {_LOG} WHERE metric = 'depth' AND value IS NOT NULL GROUP BY 1, 2
 """
 
+LATENCY_SHIFT_SQL = f"""
+WITH {BOOT_EPOCH_CTE},
+v AS (SELECT vehicle_id, session_id, seq, value, boot_epoch_ns + timestamp_ns AS wall_ns
+      FROM {_LOG} JOIN boot USING (session_id) WHERE metric = 'latency_ns' AND value IS NOT NULL),
+r AS (SELECT *, count(*) OVER (PARTITION BY vehicle_id) + 1 - count(*) OVER (PARTITION BY vehicle_id, value)
+                - 2 * rank() OVER (PARTITION BY vehicle_id ORDER BY value) + 1 AS higher FROM v),
+s AS (SELECT vehicle_id, row_number() OVER w AS before, count(*) OVER p AS samples, lead(wall_ns) OVER w AS next_ns,
+             sum(higher) OVER w AS u, sum(value) OVER w AS sum_before, sum(value) OVER p AS total
+      FROM r WINDOW p AS (PARTITION BY vehicle_id), w AS (PARTITION BY vehicle_id ORDER BY wall_ns, session_id, seq
+                                                          ROWS UNBOUNDED PRECEDING))
+SELECT vehicle_id, samples, before, make_timestamp(next_ns // 1000) AS shifted_at,
+       (u / (before * (samples - before)))::DOUBLE AS strength, sum_before / before / 1000 AS mean_before_us,
+       (total - sum_before) / (samples - before) / 1000 AS mean_after_us
+FROM s WHERE before < samples
+QUALIFY row_number() OVER (PARTITION BY vehicle_id ORDER BY abs(u) DESC, before) = 1
+"""
+
 QUEUE_DEPTH_REPORT_SQL = f"""
 SELECT session_id, stream, count(*) AS samples, avg(value) AS mean_depth, max(value) AS max_depth,
        arg_max(value, (timestamp_ns, seq)) AS last_depth
@@ -164,3 +182,21 @@ def fleet_drop_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def firmware_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fusion latency and dropped rows by firmware version."""
     return health.firmware_health_report(_log(spark, data_dir), read_table(spark, data_dir, "boot_sessions"))
+
+
+def add_latency_days(spark: SparkSession, data_dir: str, days_dir: str) -> DataFrame:
+    """Adds the daily latency summaries of newly uploaded sessions to those in ``days_dir``
+    and returns all of them.  Stored summaries are not changed, and older logs not read."""
+    days = latency_history.daily_latency(read_table(spark, data_dir, "metrics_log"), read_table(spark, data_dir, "boot_sessions"))
+    days.coalesce(1).write.mode("append").parquet(days_dir)
+    return spark.read.schema(days.schema).parquet(days_dir)
+
+
+def latency_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fleet's latency percentiles by day, week and month, from stored daily summaries."""
+    return latency_history.latency_by_period(add_latency_days(spark, data_dir, new_run_dir(spark, "latency_days")))
+
+
+def latency_shift_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Since when each vehicle's fusion latency has been lastingly higher or lower."""
+    return latency_history.latency_shift(read_table(spark, data_dir, "metrics_log"), read_table(spark, data_dir, "boot_sessions"))

@@ -51,6 +51,8 @@ CASES = [
     (health_jobs.latest_gauges, health_jobs.LATEST_GAUGES_SQL),
     (health_jobs.latency_percentiles, health_jobs.LATENCY_PERCENTILES_SQL),
     (health_jobs.queue_depth_report, health_jobs.QUEUE_DEPTH_REPORT_SQL),
+    (health_jobs.latency_shift_by_vehicle, health_jobs.LATENCY_SHIFT_SQL),
+    (calibration_jobs.sensor_clock_offsets, calibration_jobs.CLOCK_OFFSETS_SQL),
     (health_jobs.delivery_summary, health_jobs.DELIVERY_SUMMARY_SQL),
     (health_jobs.fleet_drop_rate_daily, health_jobs.FLEET_DROP_RATE_DAILY_SQL),
     (quality_jobs.sensor_dropouts, quality_jobs.SENSOR_DROPOUTS_SQL),
