@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.operators import diagnostics, motion, registry
 from fleetlens.plans.sql_snippets import BOOT_EPOCH_CTE
@@ -213,12 +214,12 @@ def merge_session_registry(spark: SparkSession, data_dir: str, out_dir: str | No
     number of reports depend on them.
     """
     path = out_dir or new_run_dir(spark, "merge_session_registry")
-    reports, bucket = _reports(spark, data_dir), registry.registry_bucket()
+    reports, key = _reports(spark, data_dir), F.xxhash64("session_id")
 
     def all_distinct(known: DataFrame | None, new: DataFrame) -> DataFrame:
         return (new if known is None else known.unionByName(new)).dropDuplicates()
 
-    merge_into(spark, f"{path}/reports", BOOT_SESSIONS, reports, bucket, all_distinct)
+    merge_into(spark, f"{path}/reports", BOOT_SESSIONS, reports, key, registry.REGISTRY_BUCKETS, all_distinct)
     touched = reports.select("session_id").distinct()
     known = read_bucketed(spark, f"{path}/reports", BOOT_SESSIONS)
     rows = registry.merge_session_registry(known.join(touched, "session_id", "left_semi"))
@@ -226,7 +227,7 @@ def merge_session_registry(spark: SparkSession, data_dir: str, out_dir: str | No
     def newest(old: DataFrame | None, new: DataFrame) -> DataFrame:
         return new if old is None else old.join(touched, "session_id", "left_anti").unionByName(new)
 
-    merge_into(spark, f"{path}/registry", rows.schema, rows, bucket, newest)
+    merge_into(spark, f"{path}/registry", rows.schema, rows, key, registry.REGISTRY_BUCKETS, newest)
     return read_bucketed(spark, f"{path}/registry", rows.schema)
 
 

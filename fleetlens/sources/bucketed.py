@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlens.sources.tables import path_status
@@ -20,21 +21,27 @@ def merge_into(
     path: str,
     schema: StructType,
     rows: DataFrame,
-    bucket: Column,
+    key: Column,
+    buckets: int,
     merge: Callable[[DataFrame | None, DataFrame], DataFrame],
 ) -> None:
     """Replaces the buckets that ``rows`` touch by ``merge(existing rows, rows)``.
 
-    ``bucket`` must depend only on columns that ``merge`` keeps.  Other buckets are
-    neither read nor written, and a bucket is written by one task, so a merge makes
-    one file for each bucket it touches.  Only a table that is not there yet counts as
+    Rows are dealt to ``buckets`` buckets by ``key``, a hash of columns that ``merge``
+    keeps.  Other buckets are neither read nor written; adaptive execution gives a large
+    bucket several tasks.  The number of buckets is part of the table's layout, and a
+    merge with another number fails.  To change it, merge the table's rows into a new
+    one.  Only a table that is not there yet counts as
     empty; any error in reading it fails the merge before anything is replaced.  New
     files are staged and moved in when all are complete; a driver lost in the middle of
     those moves leaves some buckets merged, and running the merge again completes it.
     """
-    existing = None
+    existing, bucket = None, F.pmod(key, F.lit(buckets)).cast("int")
     if path_status(spark, path) is not None:
+        stored = spark.read.schema(StructType([*schema.fields]).add("buckets", "integer").add("bucket", "integer")).parquet(path)
+        if not stored.where(F.col("buckets") != buckets).isEmpty():
+            raise ValueError(f"the table at {path} does not have {buckets} buckets")
         touched = rows.select(bucket.alias("bucket")).distinct()
-        existing = spark.read.schema(schema).parquet(path).join(touched, "bucket", "left_semi").select(*schema.fieldNames())
-    merged = merge(existing, rows).withColumn("bucket", bucket).repartition("bucket")
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+        existing = stored.join(touched, "bucket", "left_semi").select(*schema.fieldNames())
+    merged = merge(existing, rows).withColumns({"buckets": F.lit(buckets), "bucket": bucket}).hint("rebalance", "bucket")
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("buckets", "bucket").parquet(path)

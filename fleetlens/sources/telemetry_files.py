@@ -105,14 +105,11 @@ MERGE_BUCKETS = 64
 HOUR_NS = 3_600_000_000_000
 
 
-def merge_bucket(buckets: int = MERGE_BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64("session_id", floor_div("timestamp_ns", HOUR_NS)), F.lit(buckets)).cast("int")
-
-
 def upsert_into(spark: SparkSession, table_path: str, uploads: DataFrame, buckets: int = MERGE_BUCKETS) -> None:
     """Merge uploads into the bucketed telemetry table at ``table_path``; merging the
     same uploads again leaves it as it is (see :func:`merge_into`)."""
-    merge_into(spark, table_path, FUSED, uploads.select(*FUSED.fieldNames()), merge_bucket(buckets), merge_uploads)
+    hour = F.xxhash64("session_id", floor_div("timestamp_ns", HOUR_NS))
+    merge_into(spark, table_path, FUSED, uploads.select(*FUSED.fieldNames()), hour, buckets, merge_uploads)
 
 
 def read_merged(spark: SparkSession, table_path: str) -> DataFrame:

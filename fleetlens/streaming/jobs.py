@@ -301,13 +301,12 @@ def stream_vehicle_status(
     base = out_dir or new_run_dir(spark, "stream_vehicle_status")
     reports = read_table(spark, data_dir, "boot_sessions")
     schema = motion.vehicle_status(spark.createDataFrame([], FUSED), reports).schema
-    part = F.pmod(F.xxhash64("vehicle_id"), F.lit(STATUS_PARTS)).cast("int")
 
     def newest(stored: DataFrame | None, fresh: DataFrame) -> DataFrame:
         return fresh if stored is None else motion.newest_status(stored.unionByName(fresh))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        merge_into(spark, f"{base}/status", schema, motion.vehicle_status(batch, reports), part, newest)
+        merge_into(spark, f"{base}/status", schema, motion.vehicle_status(batch, reports), F.xxhash64("vehicle_id"), STATUS_PARTS, newest)
 
     stream = read_table_stream(spark, data_dir, "fused", max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(update).option("checkpointLocation", f"{base}/checkpoint")

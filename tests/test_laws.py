@@ -74,6 +74,21 @@ def test_partial_merges_equal_one_merge(spark, sf001, tmp_path):
     _same_rows(read_merged(spark, table), merge_uploads(None, fused))
 
 
+def test_a_merged_table_keeps_its_number_of_buckets(spark, sf001, tmp_path):
+    from fleetlens.sources.telemetry_files import merge_uploads, read_merged, upsert_into
+
+    fused = read_table(spark, sf001, "fused")
+    small, large = str(tmp_path / "small"), str(tmp_path / "large")
+    upsert_into(spark, small, fused.limit(0), buckets=4)
+    upsert_into(spark, small, fused, buckets=4)
+    with pytest.raises(ValueError, match="does not have 100 buckets"):
+        upsert_into(spark, small, fused.limit(5), buckets=100)
+    upsert_into(spark, large, read_merged(spark, small), buckets=100)
+    upsert_into(spark, large, fused.limit(5), buckets=100)
+    for table in (small, large):
+        _same_rows(read_merged(spark, table), merge_uploads(None, fused))
+
+
 def test_written_tables_read_back_when_empty(spark, sf001, tmp_path):
     import shutil
 
@@ -89,12 +104,14 @@ def test_written_tables_read_back_when_empty(spark, sf001, tmp_path):
 
 
 def test_a_merge_keeps_rows_of_a_table_without_a_column(spark, sf001, tmp_path):
-    from fleetlens.sources.telemetry_files import merge_bucket, read_merged, upsert_into
+    from fleetlens.sources.telemetry_files import MERGE_BUCKETS, read_merged, upsert_into
 
     fused = read_table(spark, sf001, "fused")
-    old = fused.dropDuplicates(["session_id", "timestamp_ns"]).drop("rpm").withColumn("bucket", merge_bucket())
+    old = fused.dropDuplicates(["session_id", "timestamp_ns"]).drop("rpm")
+    bucket = F.expr(f"pmod(xxhash64(session_id, timestamp_ns div 3600000000000), {MERGE_BUCKETS})")
+    old = old.withColumns({"buckets": F.lit(MERGE_BUCKETS), "bucket": bucket})
     table = str(tmp_path / "table")
-    old.write.partitionBy("bucket").parquet(table)
+    old.write.partitionBy("buckets", "bucket").parquet(table)
     upsert_into(spark, table, fused.limit(50))
     assert read_merged(spark, table).count() == old.count()
 
@@ -103,11 +120,11 @@ def test_a_merge_fails_on_a_table_that_cannot_be_read(spark, sf001, tmp_path):
     from fleetlens.sources.telemetry_files import upsert_into
 
     table = tmp_path / "table"
-    (table / "bucket=0").mkdir(parents=True)
-    (table / "bucket=0" / "part-0.parquet").write_text("made up for the test: no Parquet file")
+    (table / "buckets=64" / "bucket=0").mkdir(parents=True)
+    (table / "buckets=64" / "bucket=0" / "part-0.parquet").write_text("made up for the test: no Parquet file")
     with pytest.raises(Exception, match="(?i)parquet|bucket"):
         upsert_into(spark, str(table), read_table(spark, sf001, "fused"))
-    assert (table / "bucket=0" / "part-0.parquet").exists()
+    assert (table / "buckets=64" / "bucket=0" / "part-0.parquet").exists()
 
 
 def test_registry_takes_newer_reports(spark, sf001, tmp_path):
