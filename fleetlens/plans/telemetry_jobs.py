@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators import diagnostics, motion, registry
+from fleetlens.operators import diagnostics, incidents, motion, registry
 from fleetlens.plans.sql_snippets import BOOT_EPOCH_CTE
 from fleetlens.session import new_run_dir
 from fleetlens.sources import telemetry_files as files
 from fleetlens.sources.bucketed import merge_into, read_bucketed
 from fleetlens.sources.schemas import BOOT_SESSIONS
-from fleetlens.sources.tables import read_table, table_path
+from fleetlens.sources.tables import read_table, table_path, write_and_read
 
 _FUSED_TICKS = "(SELECT * FROM fused QUALIFY row_number() OVER (PARTITION BY session_id, timestamp_ns) = 1)"
 _FUSED_ROWS = "(SELECT * FROM fused QUALIFY row_number() OVER (PARTITION BY session_id, timestamp_ns, source_file) = 1)"
@@ -93,6 +93,20 @@ SELECT session_id, ep::INTEGER AS episode_no, min(timestamp_ns) AS start_ns, max
 FROM e WHERE hot GROUP BY 1, 2
 """
 
+# The recordings without the recorded values.
+INCIDENT_ROWS_SQL = """
+WITH h AS (SELECT session_id, timestamp_ns, any_value(sqrt(lin_accel_x::DOUBLE ^ 2 + lin_accel_y::DOUBLE ^ 2)) AS h
+           FROM clip_fused GROUP BY 1, 2),
+f AS (SELECT *, isfinite(h) AND h > 3.0 AS hot, row_number() OVER (PARTITION BY session_id ORDER BY timestamp_ns) AS n FROM h),
+g AS (SELECT *, n - row_number() OVER (PARTITION BY session_id ORDER BY timestamp_ns) AS run FROM f WHERE hot),
+e AS (SELECT session_id, min(timestamp_ns) AS start_ns, max(timestamp_ns) AS end_ns, max(h) AS peak FROM g GROUP BY session_id, run),
+r AS (SELECT DISTINCT 'imu' AS stream, session_id, seq, timestamp_ns FROM imu
+      UNION ALL SELECT DISTINCT 'lidar', session_id, seq, timestamp_ns FROM lidar
+      UNION ALL SELECT DISTINCT 'can_frames', session_id, seq, timestamp_ns FROM can_frames)
+SELECT e.session_id, start_ns, end_ns, peak, stream, seq, timestamp_ns
+FROM e JOIN r ON r.session_id = e.session_id AND timestamp_ns BETWEEN start_ns - 1000000000 AND end_ns + 1000000000
+"""
+
 QUAT_YAW_SQL = f"""
 WITH a AS (SELECT session_id, timestamp_ns, source_file,
                   atan2(2 * (qw::DOUBLE * qz + qx::DOUBLE * qy), 1 - 2 * (qy::DOUBLE * qy + qz::DOUBLE * qz)) AS yaw
@@ -291,3 +305,13 @@ def upload_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.upload_file_inventory(_fused(spark, data_dir))
 
 
+
+
+def incident_recordings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raw sensor rows around each sudden acceleration of a clip, written with a folder per incident."""
+    sensors = {name: read_table(spark, data_dir, name) for name in ("imu", "lidar", "can_frames")}
+    rows = incidents.incident_recordings(read_table(spark, data_dir, "clip_fused"), sensors)
+    incident = ("session_id", "start_ns")
+    ordered = rows.repartition(*incident).sortWithinPartitions(*incident, "stream", "timestamp_ns", "seq")
+    path = out_dir or new_run_dir(spark, "incident_recordings")
+    return write_and_read(ordered, path, partition_by=incident).select(*rows.columns)
