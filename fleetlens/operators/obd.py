@@ -40,9 +40,8 @@ def filter_obd_responses(frames: DataFrame) -> DataFrame:
 
 def filter_can_ids(frames: DataFrame, ids: Iterable[int]) -> DataFrame:
     """Frames whose identifier (without flags) is on the allow-list."""
-    allowed = frames.sparkSession.createDataFrame([(i,) for i in sorted({int(i) for i in ids})], "can_id long")
     masked = frames.select(*FRAME_COLUMNS).withColumn("can_id", can.base_id("can_id"))
-    kept = masked.join(allowed, "can_id", "left_semi").select(*FRAME_COLUMNS)
+    kept = masked.where(F.col("can_id").isin(sorted({int(i) for i in ids})))
     return distinct_rows(kept, ("session_id", "seq"))
 
 
