@@ -33,12 +33,11 @@ def _is_speed_response() -> Column:
     return can.is_positive_response() & (F.col("pid") == can.PID_SPEED)
 
 
-def gyro_bias(imu: DataFrame, frames: DataFrame, block_ns: int = SCAN_BLOCK_NS) -> DataFrame:
-    """Mean rotation rate per vehicle over samples taken while it stood still.
+def samples_at_rest(imu: DataFrame, frames: DataFrame, block_ns: int = SCAN_BLOCK_NS) -> DataFrame:
+    """Distinct IMU samples of finite rotation rate, and whether the vehicle stood ``still``.
 
-    A sample counts when the speed responses around it, the last one at or before its
-    time and the first one after it, both read zero.  Samples without a response on
-    either side and samples with a non-finite rate are left out.
+    It did when the speed responses around a sample, the last one at or before its time and
+    the first one after it, both read zero; ``still`` is null before the first response.
     """
     speeds = can.obd_fields(frames).where(_is_speed_response()).select(
         "session_id", "seq", "timestamp_ns", F.col("a").alias("speed")
@@ -55,7 +54,17 @@ def gyro_bias(imu: DataFrame, frames: DataFrame, block_ns: int = SCAN_BLOCK_NS)
     stacked = marks.unionByName(samples.withColumn("kind", F.lit(1)), allowMissingColumns=True)
     stacked = stacked.withColumn("block", block_of("timestamp_ns", block_ns))
     known = fill_forward(stacked, ["session_id"], ["timestamp_ns", "kind", "seq"], "block", {"still": "still"})
-    per_session = known.where("kind = 1 and still").groupBy("vehicle_id", "session_id").agg(
+    return known.where("kind = 1").select("session_id", "vehicle_id", "seq", "timestamp_ns", "block", *rates, "still")
+
+
+def gyro_bias(imu: DataFrame, frames: DataFrame, block_ns: int = SCAN_BLOCK_NS) -> DataFrame:
+    """Mean rotation rate per vehicle over samples taken while it stood still.
+
+    Samples without a speed response on either side and samples with a non-finite rate
+    are left out.
+    """
+    rates = [f"gyro_{a}" for a in "xyz"]
+    per_session = samples_at_rest(imu, frames, block_ns).where("still").groupBy("vehicle_id", "session_id").agg(
         F.count("*").alias("samples"), *[F.sum(F.col(c).cast("double")).alias(c) for c in rates]
     )
     return per_session.groupBy("vehicle_id").agg(

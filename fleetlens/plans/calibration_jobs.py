@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import calibration
+from fleetlens.operators import calibration, gyro_noise, lidar_mount
 from fleetlens.plans.sql_snippets import byte_at
 from fleetlens.session import new_run_dir
 from fleetlens.sources.tables import read_table, write_and_read
@@ -59,6 +59,31 @@ SELECT session_id, signal, arg_min(lag, (abs(lag), lag)) AS lag_ticks, arg_min(r
 FROM t WHERE r >= top - 1e-6 GROUP BY 1, 2
 """
 
+GYRO_NOISE_SQL = f"""
+WITH RECURSIVE s AS (SELECT DISTINCT session_id, seq, timestamp_ns, {byte_at(3)} AS speed FROM can_frames WHERE {_IS_SPEED}),
+p AS (SELECT session_id, timestamp_ns, lead(timestamp_ns) OVER w AS next_ns, speed = 0 AND lead(speed) OVER w = 0 AS still
+      FROM s WINDOW w AS (PARTITION BY session_id ORDER BY timestamp_ns, seq)),
+i AS (SELECT DISTINCT session_id, seq, timestamp_ns, gyro_x::DOUBLE AS x, gyro_y::DOUBLE AS y, gyro_z::DOUBLE AS z
+      FROM imu WHERE isfinite(gyro_x) AND isfinite(gyro_y) AND isfinite(gyro_z)),
+q AS (SELECT i.*, coalesce(p.still, false) AS still
+      FROM i LEFT JOIN p ON i.session_id = p.session_id AND i.timestamp_ns >= p.timestamp_ns AND i.timestamp_ns < p.next_ns),
+g AS (SELECT *, CASE WHEN lag(still) OVER w THEN timestamp_ns - lag(timestamp_ns) OVER w END AS gap
+      FROM q WINDOW w AS (PARTITION BY session_id ORDER BY timestamp_ns, seq)),
+r AS (SELECT *, sum(CASE WHEN gap <= 10000000 THEN 0 ELSE 1 END) OVER (PARTITION BY session_id ORDER BY timestamp_ns, seq) AS run
+      FROM g WHERE still),
+n AS (SELECT *, row_number() OVER w AS k, sum(x) OVER w AS sx, sum(y) OVER w AS sy, sum(z) OVER w AS sz
+      FROM r WINDOW w AS (PARTITION BY session_id, run ORDER BY timestamp_ns, seq)),
+t AS (SELECT session_id, avg(gap) / 1e9 AS spacing_s FROM n WHERE k > 1 GROUP BY 1),
+c AS (SELECT session_id, run, k, sx, sy, sz FROM n UNION ALL SELECT DISTINCT session_id, run, 0, 0, 0, 0 FROM n),
+m AS (SELECT 1::BIGINT AS m UNION ALL SELECT 2 * m FROM m WHERE 4 * m <= (SELECT max(k) FROM n)),
+d AS (SELECT a.session_id, m, (c2.sx - 2 * b.sx + a.sx) / m AS x, (c2.sy - 2 * b.sy + a.sy) / m AS y, (c2.sz - 2 * b.sz + a.sz) / m AS z
+      FROM c a, m JOIN c b ON b.session_id = a.session_id AND b.run = a.run AND b.k = a.k + m
+      JOIN c c2 ON c2.session_id = a.session_id AND c2.run = a.run AND c2.k = a.k + 2 * m)
+SELECT session_id, m, count(*) AS windows, m * any_value(spacing_s) AS tau_s,
+       sqrt(avg(x * x) / 2) AS adev_x, sqrt(avg(y * y) / 2) AS adev_y, sqrt(avg(z * z) / 2) AS adev_z
+FROM d JOIN t USING (session_id) GROUP BY 1, 2
+"""
+
 OBSTACLE_MAP_SQL = """
 WITH p AS (SELECT DISTINCT session_id, seq, timestamp_ns, x, y FROM lidar
            WHERE isfinite(x) AND isfinite(y) AND isfinite(z) AND z > -1 AND z < 2 AND NOT (x = 0 AND y = 0 AND z = 0)),
@@ -96,3 +121,13 @@ def fused_vs_recomputed(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how many ticks fused rotation rate and speed lag behind the raw sensors, per session."""
     return calibration.clock_offsets(*[read_table(spark, data_dir, name) for name in ("imu", "can_frames", "clip_fused")])
+
+
+def gyro_noise_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gyro noise of each session at standstill by averaging time (Allan deviation)."""
+    return gyro_noise.allan_deviation(read_table(spark, data_dir, "imu"), read_table(spark, data_dir, "can_frames"))
+
+
+def lidar_mount_calibration(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Mounting height and tilt of each session's LiDAR from the ground it sees."""
+    return lidar_mount.ground_planes(read_table(spark, data_dir, "lidar"), work_dir or new_run_dir(spark, "lidar_mount_calibration"))

@@ -140,6 +140,18 @@ METRICS_LOG = _struct(
     ("value", L),
 )
 
+# Positions of whole drives, about one every 25 m, on the axes of their depot.
+DRIVE_TRACKS = _struct(
+    ("session_id", L),
+    ("vehicle_id", L),
+    ("depot_id", L),
+    ("seq", L),
+    ("timestamp_ns", L),
+    ("recorded_at", TimestampType()),
+    ("pos_x", F64),
+    ("pos_y", F64),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "boot_sessions": BOOT_SESSIONS,
     "imu": IMU,
@@ -149,6 +161,7 @@ SCHEMAS: dict[str, StructType] = {
     "fused": FUSED,
     "clip_fused": CLIP_FUSED,
     "metrics_log": METRICS_LOG,
+    "drive_tracks": DRIVE_TRACKS,
 }
 
 # Columns that identify one recorded row: copies of a row share them.

@@ -16,6 +16,7 @@ DEFAULTS = {
               "lidar_density_fwd": 0.0, "source_file": "/up/telemetry_20260301_120000_0001.parquet"},
     "clip_fused": {"vehicle_id": 1, "qw": 1.0, "qx": 0.0, "qy": 0.0, "qz": 0.0, "pos_x": 0.0, "pos_y": 0.0},
     "metrics_log": {"vehicle_id": 1, "stream": "fused", "metric": "latency_ns", "value": 0},
+    "drive_tracks": {"vehicle_id": 1, "depot_id": 1, "recorded_at": None, "pos_x": 0.0, "pos_y": 0.0},
     "boot_sessions": {"vehicle_id": 1, "boot_epoch_ns": 0, "firmware": "fw", "clock_source": "gps", "unit_serial": "U1"},
 }
 

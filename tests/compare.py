@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("boot_sessions", "imu", "lidar", "lidar_returns", "can_frames", "fused", "clip_fused", "metrics_log")
+TABLES = ("boot_sessions", "imu", "lidar", "lidar_returns", "can_frames", "fused", "clip_fused", "metrics_log", "drive_tracks")
 
 
 def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:

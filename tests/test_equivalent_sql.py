@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from fleetlens.plans import calibration_jobs, frame_jobs, health_jobs, ingest_jobs, obd_jobs, quality_jobs, telemetry_jobs, tick_jobs
+from fleetlens.plans import calibration_jobs, frame_jobs, health_jobs, ingest_jobs, obd_jobs, quality_jobs, telemetry_jobs, tick_jobs, track_jobs
 from fleetlens.streaming import jobs as stream_jobs
 from tests.compare import assert_same, duckdb_result
 
@@ -66,8 +66,10 @@ CASES = [
     (frame_jobs.imu_drift, frame_jobs.IMU_DRIFT_SQL),
     (health_jobs.firmware_health_report, health_jobs.FIRMWARE_HEALTH_SQL),
     (calibration_jobs.gyro_bias_calibration, calibration_jobs.GYRO_BIAS_SQL),
+    (calibration_jobs.gyro_noise_by_time, calibration_jobs.GYRO_NOISE_SQL),
     (calibration_jobs.can_signal_search, calibration_jobs.CAN_SIGNAL_SEARCH_SQL),
     (calibration_jobs.obstacle_map, calibration_jobs.OBSTACLE_MAP_SQL),
+    (track_jobs.tracks_by_place, track_jobs.DISTINCT_TRACK_ROWS_SQL),
     (stream_jobs.stream_vehicle_status, telemetry_jobs.VEHICLE_STATUS_SQL),
     (stream_jobs.stream_decode_obd, obd_jobs.DECODED_OBD_SIGNALS_SQL),
     (stream_jobs.stream_ingest_imu_log, ingest_jobs.CLEAN_IMU_SQL),
