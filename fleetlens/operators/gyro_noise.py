@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.time import NS_PER_S
 from fleetlens.operators.calibration import samples_at_rest
 from fleetlens.operators.scans import previous_value, running_sum
+from fleetlens.sources.tables import write_and_read
 
 # Samples of a run follow each other within this time.
 LONGEST_GAP_NS = 10_000_000
@@ -45,18 +46,19 @@ def _squares(level: Column, ahead: int, further: int, window: Window) -> Column:
     return F.struct(level.cast("long").alias("m"), *[(d * d).alias(s) for s, d in zip(SUMS, diffs)])
 
 
-def allan_deviation(imu: DataFrame, frames: DataFrame, short_levels: int = SHORT_LEVELS, block: int = BLOCK_SAMPLES) -> DataFrame:
+def allan_deviation(imu: DataFrame, frames: DataFrame, work_dir: str, short_levels: int = SHORT_LEVELS, block: int = BLOCK_SAMPLES) -> DataFrame:
     """Allan deviation of each session's rotation rates over m = 1, 2, 4, ... samples.
 
     Counts every pair of neighbouring stretches of m samples inside a run at standstill,
     overlaps included.  Means come from running sums: short stretches look ahead within
     blocks of a run; for a long one, only every m-th sum matters, so the sums are dealt by
     their place modulo m.  No task so needs a whole run, however long a vehicle stood.
+    The running sums are written to ``work_dir``, as they are read four times.
     """
     longest_short = 1 << short_levels
     if 2 * longest_short > block:
         raise ValueError("a block must hold the longest of the short windows")
-    sums = runs_at_rest(samples_at_rest(imu, frames))
+    sums = write_and_read(runs_at_rest(samples_at_rest(imu, frames)), f"{work_dir}/sums")
     own = F.floor(F.col("k") / block)
     reaches_back = (F.col("k") % block < 2 * longest_short) & (F.col("k") >= block)
     parts = F.when(reaches_back, F.array(own, own - 1)).otherwise(F.array(own))

@@ -123,9 +123,10 @@ def sensor_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.clock_offsets(*[read_table(spark, data_dir, name) for name in ("imu", "can_frames", "clip_fused")])
 
 
-def gyro_noise_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def gyro_noise_by_time(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Gyro noise of each session at standstill by averaging time (Allan deviation)."""
-    return gyro_noise.allan_deviation(read_table(spark, data_dir, "imu"), read_table(spark, data_dir, "can_frames"))
+    imu, frames = read_table(spark, data_dir, "imu"), read_table(spark, data_dir, "can_frames")
+    return gyro_noise.allan_deviation(imu, frames, work_dir or new_run_dir(spark, "gyro_noise_by_time"))
 
 
 def lidar_mount_calibration(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
