@@ -17,8 +17,6 @@ EXPORT_COLUMNS = ("session_id", "vehicle_id", *FUSED_COLUMNS)
 # Row-group size and codec of exported files, as onboard.
 ROWS_PER_GROUP = 1000
 COMPRESSION = "snappy"
-# A write makes at most this many files for each period.
-FILES_PER_PERIOD = 8
 
 
 def read_fused_telemetry(spark: SparkSession, path: str) -> DataFrame:
@@ -45,7 +43,7 @@ def write_telemetry(
     sub-folder per ``period`` of uptime, schema embedded, with row groups of at
     most ``rows_per_group`` rows.  Any write error fails the job."""
     out = df.select(*EXPORT_COLUMNS).withColumn("period", floor_div("timestamp_ns", period_ns))
-    out = by_period_files(out)
+    out = in_sorted_ranges(out, "period", "session_id", "timestamp_ns")
     (
         out.write.mode(mode)
         .option("compression", compression)
@@ -55,11 +53,13 @@ def write_telemetry(
     )
 
 
-def by_period_files(rows: DataFrame) -> DataFrame:
-    """Rows with a ``period``, dealt so that a write partitioned by it makes at most
-    FILES_PER_PERIOD time-ordered files for each, however many sessions and tasks there are."""
-    file = F.pmod(F.xxhash64("session_id"), F.lit(FILES_PER_PERIOD))
-    return rows.repartition("period", file).sortWithinPartitions("period", "session_id", "timestamp_ns")
+def in_sorted_ranges(rows: DataFrame, *columns: str) -> DataFrame:
+    """Rows sorted by ``columns`` and cut into ranges of about equal size, one for each writer.
+
+    A folder per value of the first columns so gets as many files as its rows need: small
+    ones a single file, and a large one, such as the first minute of every session, many.
+    """
+    return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
 
 
 def read_exported(spark: SparkSession, path: str) -> DataFrame:

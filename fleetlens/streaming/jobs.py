@@ -65,10 +65,8 @@ def add_new_rows(
         touched = batch.select(*partitions).distinct()
         known = stored.join(touched, [*partitions], "left_semi").select(*identity)
         rows = rows.join(known, [*identity], "left_anti").select(*batch.columns)
-    # Bounds the files that a batch adds to a partition, and keeps them in time order.
-    file = F.pmod(F.xxhash64("session_id"), F.lit(files.FILES_PER_PERIOD))
-    rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long")).repartition(*partitions, file)
-    writer = rows.sortWithinPartitions(*partitions, *identity).write.mode("overwrite").options(**(options or {}))
+    rows = files.in_sorted_ranges(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), *partitions, *identity)
+    writer = rows.write.mode("overwrite").options(**(options or {}))
     writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partitions, "batch_id").parquet(path)
 
 

@@ -140,11 +140,22 @@ def test_registry_takes_newer_reports(spark, sf001, tmp_path):
     assert_same(found.toPandas(), merge_session_registry(reports).toPandas())
 
 
-def test_exports_make_few_files(spark, tmp_path):
+def test_number_of_exported_files_follows_the_rows(spark, tmp_path):
+    from fleetlens.session import settings
     from fleetlens.sources import telemetry_files as files
 
     columns = [f"cast(0 as {FUSED[c].dataType.simpleString()}) as {c}" for c in files.EXPORT_COLUMNS if c not in ("session_id", "timestamp_ns")]
-    rows = spark.range(0, 20_000, 1, 40).selectExpr("id % 500 as session_id", "(id div 500) * 3000000000 as timestamp_ns", *columns)
-    files.write_telemetry(rows, str(tmp_path / "out"))
-    for folder in (tmp_path / "out").glob("period=*"):
-        assert 0 < len(list(folder.glob("*.parquet"))) <= files.FILES_PER_PERIOD
+    # 500 sessions, each with 39 ticks in the first minute; only the first one drives on.
+    rows = spark.range(0, 19_540, 1, 40).selectExpr(
+        "if(id < 19500, id % 500, 0) as session_id", "if(id < 19500, id div 500, id - 13500) * 10000000 as timestamp_ns", *columns
+    )
+
+    def written(name):
+        files.write_telemetry(rows, str(tmp_path / name))
+        assert files.read_exported(spark, str(tmp_path / name)).count() == 19_540
+        return [len(list((tmp_path / name / f"period={p}").glob("*.parquet"))) for p in (0, 1)]
+
+    assert written("small") == [1, 1]
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        first, second = written("large")
+    assert first >= 4 and second == 1
