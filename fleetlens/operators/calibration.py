@@ -3,7 +3,7 @@ obstacle maps, and uploaded fused rows against recomputed ones."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import can
@@ -21,11 +21,11 @@ SCAN_BLOCK_NS = 60 * NS_PER_S
 # Identifiers reserved for diagnostic requests and responses.
 DIAGNOSTIC_IDS = (0x7DF, 0x7EF)
 # Clock offsets: the largest lag looked at, the pairs that it needs, how close correlations
-# tie, and the ticks of a block in which speeds are held.
+# tie, and the ticks of a block in which speeds are held and values paired.
 MOST_LAG_TICKS = 20
 LEAST_PAIRS = 20
 TIED = 1e-6
-HELD_BLOCK_TICKS = 6000
+BLOCK_TICKS = 6000
 
 
 def _is_speed_response() -> Column:
@@ -175,13 +175,19 @@ def clock_offsets(imu: DataFrame, frames: DataFrame, fused: DataFrame, most: int
     heard = speeds.groupBy(*keys).agg(F.max_by("speed_mps", F.struct("timestamp_ns", "seq")).alias("heard"))
     bounds = means.groupBy("session_id").agg((F.min("tick") - most).alias("lo"), (F.max("tick") + most).alias("hi"))
     every = tick_spine(bounds).unionByName(heard, allowMissingColumns=True).groupBy(*keys).agg(F.max("heard").alias("heard"))
-    held = fill_forward(every.withColumn("block", block_of("tick", HELD_BLOCK_TICKS)), ["session_id"], ["tick"], "block", {"raw": "heard"})
+    held = fill_forward(every.withColumn("block", block_of("tick", BLOCK_TICKS)), ["session_id"], ["tick"], "block", {"raw": "heard"})
     raw = gyro.unionByName(held.where("raw is not null").select(*keys, "raw", F.lit("speed").alias("signal")))
     values = F.explode(F.array(*[F.struct(F.lit(s).alias("signal"), F.col(s).alias("value")) for s in ("gyro", "speed")]))
-    later = means.select(*keys, values.alias("v")).where("v.value is not null")
-    lags = F.explode(F.sequence(F.lit(-most), F.lit(most)))
-    later = later.select("session_id", F.col("tick").alias("at"), "v.*", lags.alias("lag"))
-    pairs = later.withColumn("tick", F.col("at") - F.col("lag")).join(raw, [*keys, "signal"])
+    later = means.select(*keys, values.alias("v")).where("v.value is not null").select(*keys, "v.*")
+    # Raw values near the border of a block of ticks go to each block whose fused values they meet.
+    reached = F.explode(F.sequence(*[block_of(F.col("tick") + far, BLOCK_TICKS) for far in (-most, most)]))
+    both = later.withColumn("block", block_of("tick", BLOCK_TICKS)).unionByName(raw.withColumn("block", reached), allowMissingColumns=True)
+    around = Window.partitionBy("session_id", "signal", "block").orderBy("tick").rangeBetween(-most, most)
+    near = F.collect_list(F.when(F.col("raw").isNotNull(), F.struct("tick", "raw"))).over(around)
+    met = both.where("session_id is not null and tick is not null").withColumn("near", near).where("value is not null")
+    pairs = met.select("session_id", "signal", "tick", "value", F.explode("near").alias("r")).select(
+        "session_id", "signal", "value", "r.raw", (F.col("tick") - F.col("r.tick")).cast("int").alias("lag")
+    )
     by_lag = pairs.groupBy("session_id", "signal", "lag").agg(
         F.covar_pop("raw", "value").alias("common"),
         (F.stddev_pop("raw") * F.stddev_pop("value")).alias("spread"),

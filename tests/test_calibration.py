@@ -10,6 +10,7 @@ import pytest
 from fleetlens.operators import calibration
 from fleetlens.operators.fusion import FUSED_TYPES
 from fleetlens.plans import calibration_jobs, telemetry_jobs
+from fleetlens.session import settings
 from fleetlens.sources import telemetry_files as files
 from fleetlens.sources.tables import read_table
 from fleetlens.streaming.jobs import stream_vehicle_status
@@ -116,6 +117,29 @@ def test_obstacle_is_placed_by_the_next_pose(spark):
     assert tuple(cell) == (1, 15, -1, 1, 1)
 
 
+def test_clock_offsets_of_a_long_drive_fit_small_broadcasts(spark, tmp_path):
+    """Every pair of both signals counts, and no step sends all lags of all ticks to each task."""
+    ticks, lags, rng = 20_000, {"gyro": 3, "speed": -2}, np.random.default_rng(5)
+    raw = {"gyro": rng.normal(size=ticks).astype("float32"), "speed": rng.integers(1, 256, ticks)}
+    fused = {s: (np.roll(raw[s], lag) + rng.random(ticks) + (s == "speed")).astype("float32") for s, lag in lags.items()}
+    tables = {
+        "imu": [{"seq": k, "timestamp_ns": k * 10_000_000, "gyro_z": float(v)} for k, v in enumerate(raw["gyro"])],
+        "can_frames": [{"seq": k, "timestamp_ns": k * 10_000_000, "data": bytes([3, 0x41, 0x0D, v])} for k, v in enumerate(raw["speed"])],
+        "clip_fused": [
+            {"timestamp_ns": (k + 1) * 10_000_000, "omega_z": float(g), "speed_mps": float(v)} for k, (g, v) in enumerate(zip(*fused.values()))
+        ],
+    }
+    for name, rows in tables.items():
+        table(spark, name, rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    with settings(spark, {"spark.sql.maxBroadcastTableSize": "128m"}):
+        got = {r.signal: r for r in calibration_jobs.sensor_clock_offsets(spark, str(tmp_path)).collect()}
+    assert {s: r.lag_ticks for s, r in got.items()} == lags
+    # The last speed is held after the last frame, so ticks beyond it pair too.
+    pairs = {"gyro": (raw["gyro"][:-3], fused["gyro"][3:]), "speed": (np.append(raw["speed"][2:], [raw["speed"][-1]] * 2), fused["speed"])}
+    for signal, (a, b) in pairs.items():
+        assert got[signal].correlation == pytest.approx(np.corrcoef(a.astype(float), b.astype(float))[0, 1], rel=1e-9), signal
+
+
 def test_older_rows_never_replace_a_vehicle_state(spark, tmp_path):
     landing, out = str(tmp_path / "in"), str(tmp_path / "out")
     table(spark, "boot_sessions", [{"session_id": 2, "boot_epoch_ns": 1_000_000}]).write.parquet(f"{landing}/boot_sessions.parquet")
